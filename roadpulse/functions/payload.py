@@ -10,7 +10,7 @@ from roadpulse.schema import PAYLOAD_SCHEMA, READING_FIELDS
 _WHOLE_NUMBER = r"^[0-9]+$"
 
 
-def decode_messages(records: DataFrame) -> DataFrame:
+def decode_messages(records: DataFrame, carry: dict[str, Column] | None = None) -> DataFrame:
     """Decode message records into the ten reading texts, keeping record coordinates.
 
     Output: ``topic, partition, offset, ingest_time, is_object``, the ten texts
@@ -22,6 +22,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
     read).
     """
     text = F.col("value").cast("string")
+    carry = carry or {}
     parsed = records.select(
         "topic",
         "partition",
@@ -29,13 +30,14 @@ def decode_messages(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("ingest_time"),
         F.json_object_keys(text).isNotNull().alias("is_object"),
         F.from_json(text, PAYLOAD_SCHEMA).alias("_payload"),
+        *[c.alias(n) for n, c in carry.items()],
     )
     fields = [
         F.when(F.col("is_object"), F.nullif(F.col("_payload")[f], F.lit(""))).alias(f) for f in READING_FIELDS
     ]
     ts = F.col("_payload")["ts"]
     send_ts = F.when(F.col("is_object") & ts.rlike(_WHOLE_NUMBER), ts.try_cast("bigint")).alias("send_ts")
-    return parsed.select("topic", "partition", "offset", "ingest_time", "is_object", *fields, send_ts)
+    return parsed.select("topic", "partition", "offset", "ingest_time", "is_object", *fields, send_ts, *carry)
 
 
 def encode_reading_json(send_seconds: Column) -> Column:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions import finite, format_batch_time, is_present
+from roadpulse.functions import finite, format_batch_time, is_present, utc_date
 from roadpulse.operators.dictionary import dictionary_size, lookup_index
 
 # Categorical features and the dictionary input column and source text behind each.
@@ -77,7 +77,13 @@ def indexer_entries(category_index: DataFrame, indexer_id: str) -> DataFrame:
     return category_index.filter(F.col("indexer_id") == indexer_id).select("input_col", "label", "label_index")
 
 
-def with_model_features(typed: DataFrame, model: SpeedModel, category_index: DataFrame, handle_invalid: str | None = None) -> DataFrame:
+def with_model_features(
+    typed: DataFrame,
+    model: SpeedModel,
+    category_index: DataFrame,
+    handle_invalid: str | None = None,
+    sizes: dict[str, int] | None = None,
+) -> DataFrame:
     """Typed readings with the model's categorical features looked up and invalid rows dropped.
 
     Categorical features are joined from the model's dictionary under its
@@ -86,17 +92,47 @@ def with_model_features(typed: DataFrame, model: SpeedModel, category_index: Dat
     """
     rule = handle_invalid or model.handle_invalid
     entries = indexer_entries(category_index, model.indexer_id)
+    sizes = sizes if sizes is not None else dictionary_sizes(model, category_index)
     out = typed
     for name in model.feature_cols:
         if name in CATEGORICAL_FEATURES:
             input_col, source = CATEGORICAL_FEATURES[name]
-            out = lookup_index(out, entries, input_col, source(), name, rule, dictionary_size(entries, input_col))
+            out = lookup_index(out, entries, input_col, source(), name, rule, sizes[input_col])
     present = F.lit(True)
     for name in model.feature_cols:
         present = present & is_present(F.col(name).cast("double"))
     return out.filter(present)
 
 
+def dictionary_sizes(model: SpeedModel, category_index: DataFrame) -> dict[str, int]:
+    """Label counts of the dictionaries a model uses (one small aggregate)."""
+    wanted = [CATEGORICAL_FEATURES[n][0] for n in model.feature_cols if n in CATEGORICAL_FEATURES]
+    if not wanted:
+        return {}
+    rows = (
+        indexer_entries(category_index, model.indexer_id)
+        .filter(F.col("input_col").isin(*wanted))
+        .groupBy("input_col")
+        .count()
+        .collect()
+    )
+    found = {r["input_col"]: r["count"] for r in rows}
+    return {w: found.get(w, 0) for w in wanted}
+
+
+class PreparedModel:
+    """A saved model with its dictionary sizes read once, for repeated scoring (for example per micro-batch)."""
+
+    def __init__(self, model: SpeedModel, category_index: DataFrame):
+        self.model = model
+        self.category_index = category_index
+        self.sizes = dictionary_sizes(model, category_index)
+
+    def score(self, typed_records: DataFrame) -> DataFrame:
+        feats = with_model_features(typed_records, self.model, self.category_index, sizes=self.sizes)
+        return feats.select(*RECORD_SCORE_COLUMNS, self.model.prediction().alias("prediction"))
+
+
 def score_speed(typed: DataFrame, model: SpeedModel, category_index: DataFrame) -> DataFrame:
     """One predicted speed per usable reading: time, vehicle, class, speed and prediction."""
     feats = with_model_features(typed, model, category_index)
@@ -105,6 +141,30 @@ def score_speed(typed: DataFrame, model: SpeedModel, category_index: DataFrame)
     )
 
 
+RECORD_SCORE_COLUMNS = (
+    "topic",
+    "partition",
+    "offset",
+    "ingest_time",
+    "reading_time",
+    "vehicle_id",
+    "vehicle_type",
+    "latitude",
+    "longitude",
+    "speed_kmh",
+    "acceleration",
+    "distance",
+    "odometer",
+    "pos",
+)
+
+
+def score_records(typed_records: DataFrame, model: SpeedModel, category_index: DataFrame) -> DataFrame:
+    """Score typed message records, keeping coordinates, record time and measures."""
+    feats = with_model_features(typed_records, model, category_index)
+    return feats.select(*RECORD_SCORE_COLUMNS, model.prediction().alias("prediction"))
+
+
 def model_feature_lists(typed: DataFrame, model: SpeedModel, category_index: DataFrame) -> DataFrame:
     """Raw and scaled feature lists of each usable reading, exactly as scoring sees them."""
     feats = with_model_features(typed, model, category_index)
@@ -175,3 +235,49 @@ def model_evaluation(scored: DataFrame, models: DataFrame) -> DataFrame:
     return ids.join(stats, "model_id", "left").select(
         "model_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "rmse", "mae", "r2"
     )
+
+
+def congestion_confusion(scored: DataFrame, models: DataFrame, threshold: float = 15.0) -> DataFrame:
+    """Per model: predicted (prediction < threshold) against actual congestion, as counts and accuracy."""
+    pred = F.col("prediction") < F.lit(threshold)
+    actual = F.col("speed_kmh") < F.lit(threshold)
+
+    def count_if(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+
+    stats = scored.groupBy("model_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        count_if(pred & actual).alias("true_pos"),
+        count_if(pred & ~actual).alias("false_pos"),
+        count_if(~pred & actual).alias("false_neg"),
+        count_if(~pred & ~actual).alias("true_neg"),
+    )
+    counts = ["true_pos", "false_pos", "false_neg", "true_neg"]
+    return models.select("model_id").join(stats, "model_id", "left").select(
+        "model_id",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+        F.when(F.col("rows") > 0, (F.col("true_pos") + F.col("true_neg")) / F.col("rows")).alias("accuracy"),
+    )
+
+
+def residuals_by(scored: DataFrame, group: Column) -> DataFrame:
+    """rows, bias (mean p - y), rmse and mae per model and group."""
+    e = F.col("prediction") - F.col("speed_kmh")
+    return scored.groupBy("model_id", group).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(e).alias("bias"),
+        F.sqrt(F.avg(e * e)).alias("rmse"),
+        F.avg(F.abs(e)).alias("mae"),
+    )
+
+
+def daily_error(scored: DataFrame) -> DataFrame:
+    """rows, rmse, mae and congested share per model and UTC day of reading time."""
+    e = F.col("prediction") - F.col("speed_kmh")
+    return scored.groupBy("model_id", utc_date(F.col("reading_time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sqrt(F.avg(e * e)).alias("rmse"),
+        F.avg(F.abs(e)).alias("mae"),
+        F.avg(F.when(F.col("speed_kmh") < 15, 1.0).otherwise(0.0)).alias("congested_share"),
+    )

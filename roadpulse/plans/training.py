@@ -14,20 +14,14 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.functions import finite
 from roadpulse.operators.dictionary import default_dictionary_inputs, fit_dictionaries, lookup_index
-from roadpulse.operators.features import (
-    DEFAULT_FEATURES,
-    check_features,
-    fit_minmax,
-    fit_std_scaler,
-    assemble_features,
-)
+from roadpulse.operators.features import check_features, fit_std_scaler
 from roadpulse.operators.prepare import complete_readings
 from roadpulse.operators.sampling import train_test_split
 from roadpulse.plans.artefacts import new_version, save_table, write_manifest
@@ -78,19 +72,32 @@ def _regression(settings: RegressionSettings) -> LinearRegression:
 
 
 def split_metrics(predictions: DataFrame) -> DataFrame:
-    """rows, rmse, mae and r2 (1 - SSE/SST) per split."""
-    y = F.col("speed_kmh")
+    """rows, rmse, mae and r2 (1 - SSE/SST) per split.
+
+    ``rows`` counts every row of the split; the error metrics use the rows
+    whose speed and prediction are finite (an infinite speed has no finite
+    error).
+    """
+    ok = finite(F.col("speed_kmh")).isNotNull() & finite(F.col("prediction")).isNotNull()
+    y = F.when(ok, F.col("speed_kmh"))
     e = y - F.col("prediction")
-    n = F.count(F.lit(1))
-    sst = F.var_pop(y) * n
+    sst = F.var_pop(y) * F.count(y)
     return predictions.groupBy("split").agg(
-        n.alias("rows"),
+        F.count(F.lit(1)).alias("rows"),
         F.sqrt(F.avg(e * e)).alias("rmse"),
         F.avg(F.abs(e)).alias("mae"),
         F.when(sst > 0, F.lit(1.0) - F.sum(e * e) / sst).alias("r2"),
     )
 
 
+def finite_rows(features, label: str = "speed_kmh"):
+    """Rows a fit can use: finite label and finite features."""
+    ok = finite(F.col(label)).isNotNull()
+    for j in range(len(features)):
+        ok = ok & finite(F.col("features")[j]).isNotNull()
+    return ok
+
+
 @dataclass
 class SpeedTraining:
     """Result of a speed-model training run."""
@@ -137,7 +144,9 @@ def train_speed_model(
 
     Dictionaries are fitted on all complete rows; with ``split`` the rows are
     divided train/test, otherwise every row trains.  Features are divided by
-    their sample standard deviation on the training rows.  The artefact
+    their sample standard deviation on the training rows.  Rows with an
+    infinite speed or feature cannot enter a least-squares fit; they are
+    left out of fitting and of the error metrics but counted in ``rows``.  The artefact
     folder holds the dictionaries, the model row (weights, intercept,
     divisors) and the Spark ML model.
     """
@@ -154,10 +163,10 @@ def train_speed_model(
         assembled = indexed.select(
             "split", "speed_kmh", F.array(*[F.col(c).cast("double") for c in features]).alias("features")
         ).persist(StorageLevel.MEMORY_AND_DISK)
-        train = assembled.filter(F.col("split") == "train")
+        train = assembled.filter((F.col("split") == "train") & finite_rows(features))
         scaler = fit_std_scaler(train, features)
         scaled = scaler.transform(assembled).withColumn("_vec", array_to_vector("scaled"))
-        lr_model = _regression(settings).fit(scaled.filter(F.col("split") == "train"))
+        lr_model = _regression(settings).fit(scaled.filter((F.col("split") == "train") & finite_rows(features)))
         predictions = lr_model.transform(scaled)
         metrics = split_metrics(predictions)
         metrics = metrics.select(

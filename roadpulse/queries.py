@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions import format_batch_time, format_stream_time, parse_reading_time, parse_reading_time_lenient
-from roadpulse.operators import aggregates, approx, prepare, sampling, sequences
+from roadpulse.operators import aggregates, approx, messages, points, prepare, sampling, scoring, sequences
 from roadpulse.operators.dictionary import fit_dictionaries, indexer_entries_for, lookup_index, unseen_labels
 from roadpulse.operators.features import (
     DEFAULT_FEATURES,
@@ -24,8 +24,12 @@ from roadpulse.operators.features import (
     scaler_table,
 )
 from roadpulse.schema import TYPED_COLUMNS
-from roadpulse.session import table_path
-from roadpulse.sources import read_category_index, read_raw_readings
+from roadpulse.plans import classifier, jobs, training
+from roadpulse.session import new_work_dir, table_path
+from roadpulse.sources import read_category_index, read_messages, read_raw_readings, read_series_points, read_speed_models
+from roadpulse.streaming import delivery
+from roadpulse.streaming import jobs as sjobs
+from roadpulse.streaming.source import message_stream
 
 DEFAULT_INDEXER = "idx-20240228"
 DEFAULT_MODEL = "spd-20240229-a"
@@ -242,3 +246,292 @@ def minmax_scaler_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features rescaled into [0, 1] by the fitted minima and maxima."""
     assembled = assemble(spark, data_dir)
     return fit_minmax(assembled, DEFAULT_FEATURES).transform(assembled)
+
+
+def approx_ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 99th percentile delivery delay per day of record time."""
+    return approx.ingest_lag_quantiles(messages.ingest_messages(_records(spark, data_dir)))
+
+
+def unseen_categories(spark: SparkSession, data_dir: str, indexer_id: str = DEFAULT_INDEXER) -> DataFrame:
+    """Vehicle and class texts of readings and messages that a saved dictionary lacks."""
+    stream_typed = messages.ingest_messages(_records(spark, data_dir))
+    return unseen_labels(_typed(spark, data_dir), stream_typed, _entries(spark, data_dir, indexer_id))
+
+
+# --- messages ------------------------------------------------------------------------
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_messages(spark, table_path(data_dir, "messages"))
+
+
+def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message bytes decoded into the ten reading texts."""
+    return messages.parse_messages(_records(spark, data_dir))
+
+
+def messages_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record decoded and typed (the batch form of the ingest stream)."""
+    return messages.ingest_messages(_records(spark, data_dir))
+
+
+def messages_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that cannot be scored, with the reason and raw text."""
+    return messages.message_rejects(_records(spark, data_dir))
+
+
+def messages_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First record of each distinct reading, with copies."""
+    return messages.dedup_messages(_records(spark, data_dir))
+
+
+def replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle: records, distinct readings, repeats and the longest repeat delay."""
+    return messages.replay_report(_records(spark, data_dir))
+
+
+def ingest_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per delivery-delay bucket."""
+    return messages.ingest_lag_histogram(messages.ingest_messages(_records(spark, data_dir)))
+
+
+# --- saved speed models ----------------------------------------------------------------
+
+
+def _models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_speed_models(spark, table_path(data_dir, "speed_models"))
+
+
+def _category_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_category_index(spark, table_path(data_dir, "category_index"))
+
+
+def batch_speed_scoring(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Predicted speed of every usable reading under a saved model."""
+    model = scoring.load_speed_model(_models(spark, data_dir), model_id)
+    return scoring.score_speed(_typed(spark, data_dir), model, _category_index(spark, data_dir))
+
+
+def model_features(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Raw and scaled feature lists of each usable reading under a saved model."""
+    model = scoring.load_speed_model(_models(spark, data_dir), model_id)
+    return scoring.model_feature_lists(_typed(spark, data_dir), model, _category_index(spark, data_dir))
+
+
+def _all_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = scoring.load_all_speed_models(_models(spark, data_dir))
+    return scoring.score_all_models(_complete(spark, data_dir), models, _category_index(spark, data_dir))
+
+
+def speed_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """rows, rmse, mae and r2 of every saved model on complete readings."""
+    return scoring.model_evaluation(_all_model_scores(spark, data_dir), _models(spark, data_dir))
+
+
+def congestion_accuracy_of_speed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved model judged as a congestion detector (prediction below 15 km/h)."""
+    scored = _all_model_scores(spark, data_dir)
+    return scoring.congestion_confusion(scored, _models(spark, data_dir))
+
+
+def speed_model_residuals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bias, rmse and mae of each saved model per vehicle class."""
+    return scoring.residuals_by(_all_model_scores(spark, data_dir), F.col("vehicle_type").alias("vehicle_type"))
+
+
+def daily_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """rmse, mae and congested share of each saved model per UTC day."""
+    return scoring.daily_error(_all_model_scores(spark, data_dir))
+
+
+# --- points ------------------------------------------------------------------------------
+
+
+def _scored_records(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    model = scoring.load_speed_model(_models(spark, data_dir), model_id)
+    prepared = scoring.PreparedModel(model, _category_index(spark, data_dir))
+    return prepared.score(messages.ingest_messages(_records(spark, data_dir)))
+
+
+def encode_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time-series points of the scored messages."""
+    return points.encode_points(_scored_records(spark, data_dir))
+
+
+def point_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line-protocol text of every point with a field."""
+    return points.line_protocol(points.encode_points(_scored_records(spark, data_dir)))
+
+
+def point_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bucket after merging the points of the scored messages."""
+    new = points.encode_points(_scored_records(spark, data_dir), with_ingest_time=True)
+    return points.upsert_points(read_series_points(spark, table_path(data_dir, "series_points")), new)
+
+
+def unwritten_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point identities of scored messages missing from the bucket."""
+    new = points.encode_points(_scored_records(spark, data_dir), with_ingest_time=True)
+    return points.unwritten_points(new, read_series_points(spark, table_path(data_dir, "series_points")))
+
+
+# --- training ------------------------------------------------------------------------------
+
+
+def train_speed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the speed regression; metrics for both splits."""
+    artefacts = new_work_dir(spark, "speed-model")
+    return training.train_speed_model(_raw(spark, data_dir), artefacts).metrics
+
+
+def speed_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights and intercept of the speed regression fitted on all complete readings."""
+    artefacts = new_work_dir(spark, "speed-model-fit")
+    fit = training.train_speed_model(_raw(spark, data_dir), artefacts, split=False)
+    row = fit.model_row.first()
+    rows = [(j, name, float(w)) for j, (name, w) in enumerate(zip(row["feature_cols"], row["weights"]))]
+    rows.append((-1, "intercept", float(row["intercept"])))
+    return spark.createDataFrame(rows, "position int, feature_name string, weight double")
+
+
+def train_congestion_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the multinomial congestion classifier; accuracy on both splits."""
+    artefacts = new_work_dir(spark, "congestion-model")
+    return classifier.train_congestion_classifier(_raw(spark, data_dir), artefacts).metrics
+
+
+def congestion_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priors and weights of multinomial naive Bayes on unit-scaled readings."""
+    rows, params = classifier.fit_congestion_model(_raw(spark, data_dir), new_work_dir(spark, "congestion-nb"))
+    return classifier.congestion_model_table(rows, params)
+
+
+def congestion_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Congestion probability and class of each unit-scaled reading."""
+    rows, params = classifier.fit_congestion_model(_raw(spark, data_dir))
+    return classifier.predict_congestion(rows, params)
+
+
+def congestion_gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save Gaussian naive Bayes; accuracy on both splits."""
+    artefacts = new_work_dir(spark, "congestion-gaussian")
+    return classifier.train_gaussian_classifier(_raw(spark, data_dir), artefacts).metrics
+
+
+# --- write jobs ------------------------------------------------------------------------------
+
+
+def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the readings file into a typed table and a quarantine table; returns the typed table."""
+    out = new_work_dir(spark, "readings-ingest")
+    report = jobs.ingest_readings(_raw(spark, data_dir), f"{out}/typed", f"{out}/quarantine")
+    return spark.read.parquet(report.typed_table)
+
+
+def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the readings as JSON messages (to a folder standing in for the topic); returns them."""
+    out = new_work_dir(spark, "published")
+    jobs.publish_messages(jobs.build_messages(_raw(spark, data_dir)), folder=out)
+    return spark.read.parquet(out)
+
+
+# --- streaming jobs ---------------------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return message_stream(spark, folder=data_dir.rstrip("/"), file_glob="messages.parquet")
+
+
+def messages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into a typed table with a checkpoint; returns the table."""
+    out = new_work_dir(spark, "messages-ingest")
+    sjobs.ingest_stream(_stream(spark, data_dir), f"{out}/table", f"{out}/checkpoint").wait()
+    return spark.read.parquet(f"{out}/table")
+
+
+def archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every raw record by UTC record date; returns the archive read back."""
+    out = new_work_dir(spark, "archive")
+    sjobs.archive_stream(_stream(spark, data_dir), f"{out}/archive", f"{out}/checkpoint").wait()
+    return sjobs.read_archive(spark, f"{out}/archive")
+
+
+def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First sighting of each distinct reading on the stream."""
+    out = new_work_dir(spark, "stream-dedup")
+    job = sjobs.dedup_stream(_stream(spark, data_dir), out, f"{out}/checkpoint").wait()
+    return sjobs.read_dedup(spark, out, job.logs["firsts"].schema)
+
+
+def stream_congestion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Congestion counts per two-second window from the deduplicated stream."""
+    out = new_work_dir(spark, "stream-windows")
+    job = sjobs.congestion_window_stream(_stream(spark, data_dir), out, f"{out}/checkpoint").wait()
+    return sjobs.read_congestion_windows(spark, out, job.logs["windows"].schema)
+
+
+def stream_vehicle_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last known position of every vehicle from the stream."""
+    out = new_work_dir(spark, "stream-latest")
+    job = sjobs.latest_position_stream(_stream(spark, data_dir), out, f"{out}/checkpoint").wait()
+    return sjobs.read_latest_positions(spark, out, job.logs["latest"].schema)
+
+
+def stream_model_error_windows(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Live error of the default saved model per minute of reading time."""
+    out = new_work_dir(spark, "stream-model-error")
+    model = scoring.load_speed_model(_models(spark, data_dir), model_id)
+    job = sjobs.model_error_stream(
+        _stream(spark, data_dir), model, _category_index(spark, data_dir), out, f"{out}/checkpoint"
+    ).wait()
+    return sjobs.read_model_error_windows(spark, out, job.logs["errors"].schema)
+
+
+def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-vehicle sessions from the deduplicated stream."""
+    out = new_work_dir(spark, "stream-sessions")
+    job = sjobs.session_stream(_stream(spark, data_dir), out, f"{out}/checkpoint").wait()
+    return sjobs.read_sessions(spark, out, job.logs["segments"].schema)
+
+
+def stream_ingest_lag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery delay per minute of record time."""
+    out = new_work_dir(spark, "stream-lag")
+    job = sjobs.lag_window_stream(_stream(spark, data_dir), out, f"{out}/checkpoint").wait()
+    return sjobs.read_lag_windows(spark, out, job.logs["lag"].schema)
+
+
+def stream_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile speed per minute from the deduplicated stream."""
+    out = new_work_dir(spark, "stream-quantiles")
+    job = sjobs.speed_quantile_stream(_stream(spark, data_dir), out, f"{out}/checkpoint").wait()
+    return sjobs.read_speed_quantiles(spark, out, job.logs["quantiles"].schema)
+
+
+def stream_speed_scoring(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Score the stream with the default saved model; returns the scored records."""
+    out = new_work_dir(spark, "stream-scoring")
+    model = scoring.load_speed_model(_models(spark, data_dir), model_id)
+    job = sjobs.scoring_stream(
+        _stream(spark, data_dir), model, _category_index(spark, data_dir), out, f"{out}/checkpoint"
+    ).wait()
+    return sjobs.read_scored(spark, job)
+
+
+def point_sink_delivery(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Score the stream and deliver its points in batches per task; returns the delivery receipts.
+
+    The service here is a shared folder storing each request under its key.
+    """
+    out = new_work_dir(spark, "stream-delivery")
+    sender = delivery.FolderSender(f"{out}/endpoint")
+    model = scoring.load_speed_model(_models(spark, data_dir), model_id)
+
+    def deliver(batch_points: DataFrame, batch_id: int) -> DataFrame:
+        return delivery.deliver_points(batch_points, batch_id, sender)
+
+    job = sjobs.scoring_stream(
+        _stream(spark, data_dir), model, _category_index(spark, data_dir), out, f"{out}/checkpoint", deliver=deliver
+    ).wait()
+    return job.logs["receipts"].read(spark).drop("batch_id")
