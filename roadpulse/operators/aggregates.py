@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions import finite, floor_to_micros, utc_date, utc_hour
+from roadpulse.operators.prepare import COMPLETE_READINGS_SQL as _COMPLETE
+from roadpulse.operators.prepare import TYPED_READINGS_SQL as _TYPED
 from roadpulse.schema import READING_FIELDS
 
 _MICROS_PER_SECOND = 1_000_000
@@ -142,3 +144,47 @@ def vehicle_daily_distance(complete: DataFrame) -> DataFrame:
         (F.max(odometer) - F.min(odometer)).alias("odometer_span"),
     )
     return agg
+
+
+# --- DuckDB reference SQL (views named after the tables) ---------------------------------
+
+_FINITE_SPEED = "CASE WHEN isfinite(speed_kmh) THEN speed_kmh END"
+
+CONGESTION_RATE_BY_TYPE_SQL = f"""SELECT vehicle_type, count(*) AS rows, sum(congested) AS congested_rows,
+  sum(congested) / count(*) AS congested_share, avg({_FINITE_SPEED}) AS mean_speed
+FROM ({_COMPLETE}) GROUP BY vehicle_type"""
+
+CONGESTION_BY_HOUR_SQL = f"""SELECT hour(reading_time) AS hour, count(*) AS rows, sum(congested) AS congested_rows,
+  sum(congested) / count(*) AS congested_share, avg({_FINITE_SPEED}) AS mean_speed
+FROM ({_COMPLETE}) GROUP BY 1"""
+
+CONGESTION_WINDOWS_SQL = f"""SELECT make_timestamp(w) AS window_start, make_timestamp(w + 2000000) AS window_end,
+  count(*) AS rows, sum(congested) AS congested_rows, avg({_FINITE_SPEED}) AS mean_speed
+FROM (SELECT *, epoch_us(reading_time) - (epoch_us(reading_time) % 2000000) AS w FROM ({_COMPLETE})) GROUP BY w"""
+
+VEHICLE_SPEED_PROFILE_SQL = f"""SELECT vehicle_id, count(*) AS readings, avg({_FINITE_SPEED}) AS mean_speed,
+  min({_FINITE_SPEED}) AS min_speed, max({_FINITE_SPEED}) AS max_speed, sum(congested) / count(*) AS congested_share,
+  min(reading_time) AS first_time, max(reading_time) AS last_time
+FROM ({_COMPLETE}) GROUP BY vehicle_id"""
+
+VEHICLE_LATEST_POSITION_SQL = f"""SELECT vehicle_id, reading_time, vehicle_type, latitude, longitude, speed_kmh, odometer
+FROM (SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY reading_time DESC, odometer DESC,
+  speed_kmh DESC, latitude DESC, longitude DESC, vehicle_type DESC) AS rn FROM ({_COMPLETE})) WHERE rn = 1"""
+
+VEHICLE_TYPE_CONFLICTS_SQL = f"""SELECT vehicle_id, list(vehicle_type ORDER BY vehicle_type) AS types,
+  list(n ORDER BY vehicle_type) AS counts
+FROM (SELECT vehicle_id, vehicle_type, count(*) AS n FROM ({_TYPED})
+      WHERE vehicle_id IS NOT NULL AND vehicle_type IS NOT NULL GROUP BY ALL)
+GROUP BY vehicle_id HAVING count(*) >= 2"""
+
+DUPLICATE_READINGS_SQL = """SELECT "timestamp", id, "type", latitude, longitude, speed_kmh, acceleration, distance, odometer, pos,
+  count(*) AS copies FROM readings GROUP BY ALL HAVING count(*) > 1"""
+
+SPEED_GRID_CELLS_SQL = f"""SELECT CAST(floor(latitude / 0.01) AS BIGINT) AS cell_lat, CAST(floor(longitude / 0.01) AS BIGINT) AS cell_lon,
+  hour(reading_time) AS hour, count(*) AS rows, sum(congested) / count(*) AS congested_share, avg({_FINITE_SPEED}) AS mean_speed
+FROM ({_COMPLETE}) WHERE isfinite(latitude) AND isfinite(longitude) GROUP BY 1, 2, 3"""
+
+VEHICLE_DAILY_DISTANCE_SQL = f"""SELECT vehicle_id, CAST(reading_time AS DATE) AS day, count(*) AS readings,
+  coalesce(sum(distance) FILTER (WHERE isfinite(distance) AND distance >= 0), 0) AS distance_sum,
+  max(odometer) FILTER (WHERE isfinite(odometer)) - min(odometer) FILTER (WHERE isfinite(odometer)) AS odometer_span
+FROM ({_COMPLETE}) GROUP BY 1, 2"""

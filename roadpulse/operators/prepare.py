@@ -171,3 +171,95 @@ def describe_readings(complete: DataFrame) -> DataFrame:
     return row.select(F.inline("s")).select(
         "column_name", F.col("count").cast("bigint"), "mean", "stddev", "min", "max"
     )
+
+
+# --- DuckDB reference SQL ---------------------------------------------------------------
+# The same typing written for DuckDB over a ``readings`` view; times come out
+# as naive UTC timestamps.  Used by the tests to check the Spark plans.
+
+_DUCK_TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+_DUCK_NUMBER = (
+    r"CASE WHEN regexp_full_match(" + _DUCK_TRIM + r", '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity') "
+    r"THEN TRY_CAST(" + _DUCK_TRIM + r" AS DOUBLE) END"
+)
+_DUCK_STRICT_TIME = (
+    r"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{{1,3}}(Z|[+-][0-9]{{2}}:[0-9]{{2}})') "
+    r"THEN make_timestamp(epoch_us(TRY_CAST(substr({c}, 1, 10) || ' ' || substr({c}, 12, 8) || '.' "
+    r"|| rpad(regexp_extract({c}, '\.([0-9]{{1,3}})', 1), 3, '0') "
+    r"|| replace(regexp_extract({c}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', 1), 'Z', '+00:00') AS TIMESTAMPTZ))) END"
+)
+
+
+def duck_number(column: str) -> str:
+    """DuckDB expression typing a text column as :func:`parse_number` does."""
+    return _DUCK_NUMBER.format(c=column)
+
+
+def duck_strict_time(column: str) -> str:
+    """DuckDB expression parsing a text column as :func:`parse_reading_time` does (naive UTC)."""
+    return _DUCK_STRICT_TIME.format(c=column)
+
+
+def duck_typed(source: str, keep: str = "") -> str:
+    """DuckDB SELECT typing the ten text columns of ``source`` (plus ``keep`` columns)."""
+    measures = ",\n  ".join(f"{duck_number(m)} AS {m}" for m in MEASURES)
+    present = " AND ".join(
+        ["reading_time IS NOT NULL", "vehicle_id IS NOT NULL", "vehicle_type IS NOT NULL"]
+        + [f"({m} IS NOT NULL AND NOT isnan({m}))" for m in MEASURES]
+    )
+    extra = f"{keep}, " if keep else ""
+    return f"""SELECT *, CASE WHEN speed_kmh < 15 THEN 1 ELSE 0 END AS congested, ({present}) AS complete
+FROM (SELECT {extra}{duck_strict_time('"timestamp"')} AS reading_time,
+  NULLIF(id, '') AS vehicle_id,
+  NULLIF("type", '') AS vehicle_type,
+  {measures}
+  FROM {source})"""
+
+
+TYPED_READINGS_SQL = duck_typed("readings")
+COMPLETE_READINGS_SQL = f"SELECT * EXCLUDE (complete) FROM ({TYPED_READINGS_SQL}) WHERE complete"
+
+CAST_MEASURES_SQL = "SELECT id, " + ", ".join(f"{duck_number(m)} AS {m}" for m in MEASURES) + " FROM readings"
+
+CONGESTION_LABEL_SQL = f"""SELECT speed_text, speed_kmh, CASE WHEN speed_kmh < 15 THEN 1 ELSE 0 END AS congested
+FROM (SELECT speed_kmh AS speed_text, {duck_number('speed_kmh')} AS speed_kmh FROM readings)"""
+
+DROP_INCOMPLETE_SQL = COMPLETE_READINGS_SQL
+
+READINGS_REJECTS_SQL = f"""SELECT "timestamp", id, "type", latitude, longitude, speed_kmh, acceleration, distance, odometer, pos,
+  list_filter([
+    CASE WHEN t_reading_time IS NULL THEN 'timestamp' END,
+    CASE WHEN t_vehicle_id IS NULL THEN 'id' END,
+    CASE WHEN t_vehicle_type IS NULL THEN 'type' END,
+    {", ".join(f"CASE WHEN t_{m} IS NULL OR isnan(t_{m}) THEN '{m}' END" for m in MEASURES)}
+  ], lambda x: x IS NOT NULL) AS problems
+FROM (SELECT r.*, {duck_strict_time('"timestamp"')} AS t_reading_time, NULLIF(id, '') AS t_vehicle_id,
+        NULLIF("type", '') AS t_vehicle_type, {", ".join(f"{duck_number(m)} AS t_{m}" for m in MEASURES)}
+      FROM readings r)
+WHERE NOT (t_reading_time IS NOT NULL AND t_vehicle_id IS NOT NULL AND t_vehicle_type IS NOT NULL
+  AND {" AND ".join(f"t_{m} IS NOT NULL AND NOT isnan(t_{m})" for m in MEASURES)})"""
+
+DESCRIBE_READINGS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}::DOUBLE) AS mean,
+  CASE WHEN count({c}) >= 2 THEN stddev_samp({c}::DOUBLE) END AS stddev, min({c}::DOUBLE) AS min, max({c}::DOUBLE) AS max
+FROM ({COMPLETE_READINGS_SQL})"""
+    for c in DESCRIBED_COLUMNS
+)
+
+READING_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS column_name, count(*) AS rows,
+  count(*) FILTER (WHERE {f} IS NULL OR {f} = '') AS missing,
+  count(*) FILTER (WHERE {f} IS NOT NULL AND {f} <> '' AND {typed} IS NULL) AS unparseable,
+  count(*) FILTER (WHERE {nonfinite}) AS non_finite,
+  count(*) FILTER (WHERE regexp_matches({f}, '^\\s|\\s$')) AS padded,
+  count(DISTINCT {f}) AS distinct_values
+FROM readings"""
+    for f, typed, nonfinite in [
+        ('"timestamp"', duck_strict_time('"timestamp"'), "false"),
+        ("id", "id", "false"),
+        ('"type"', '"type"', "false"),
+        *[(m, duck_number(m), f"isinf({duck_number(m)}) OR isnan({duck_number(m)})") for m in MEASURES],
+    ]
+).replace("'\"timestamp\"' AS column_name", "'timestamp' AS column_name").replace(
+    "'\"type\"' AS column_name", "'type' AS column_name"
+)
