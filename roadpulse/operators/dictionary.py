@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions import format_batch_time
+from roadpulse.operators.prepare import COMPLETE_READINGS_SQL as _COMPLETE
+from roadpulse.operators.prepare import TYPED_READINGS_SQL as _TYPED
 from roadpulse.session import checkpoint_root
 
 HANDLE_INVALID = ("keep", "skip", "error")
@@ -154,3 +156,22 @@ def unseen_labels(batch: DataFrame, stream: DataFrame, dictionary: DataFrame) ->
     )
     known = dictionary.select("input_col", "label")
     return counts.join(known, ["input_col", "label"], "left_anti")
+
+
+# --- DuckDB reference SQL (views named after the tables) ---------------------------------
+
+INDEX_FIT_SQL = f"""SELECT input_col, label,
+  CAST(row_number() OVER (PARTITION BY input_col ORDER BY frequency DESC, label) - 1 AS INTEGER) AS label_index, frequency
+FROM (SELECT input_col, label, count(*) AS frequency FROM (
+  SELECT 'id' AS input_col, vehicle_id AS label FROM ({_COMPLETE})
+  UNION ALL SELECT 'type', vehicle_type FROM ({_COMPLETE})
+  UNION ALL SELECT 'timestamp', strftime(reading_time, '%m-%d-%Y %H:%M:%S') FROM ({_COMPLETE}))
+  GROUP BY ALL)"""
+
+INDEX_APPLY_SQL = f"""WITH ci AS (SELECT * FROM category_index WHERE indexer_id = 'idx-20240228')
+SELECT t.reading_time, t.vehicle_id, t.vehicle_type,
+  CAST(coalesce(i.label_index, (SELECT count(*) FROM ci WHERE input_col = 'id')) AS DOUBLE) AS id_num,
+  CAST(coalesce(y.label_index, (SELECT count(*) FROM ci WHERE input_col = 'type')) AS DOUBLE) AS type_num
+FROM ({_TYPED}) t
+LEFT JOIN ci i ON i.input_col = 'id' AND i.label = t.vehicle_id
+LEFT JOIN ci y ON y.input_col = 'type' AND y.label = t.vehicle_type"""

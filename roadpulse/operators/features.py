@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions import is_present
+from roadpulse.operators.prepare import TYPED_READINGS_SQL as _TYPED
 
 DEFAULT_FEATURES = ("latitude", "longitude", "acceleration", "distance", "pos")
 TARGET = "speed_kmh"
@@ -136,3 +137,23 @@ def minmax_table(assembled: DataFrame, names, input_col: str = "features") -> Da
         for j, name in enumerate(names)
     ]
     return assembled.agg(F.array(*structs).alias("s")).select(F.inline("s"))
+
+
+# --- DuckDB reference SQL (views named after the tables) ---------------------------------
+
+_ASSEMBLED = f"""SELECT reading_time, vehicle_id, vehicle_type, [latitude, longitude, acceleration, distance, pos] AS features
+FROM ({_TYPED}) WHERE {" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in DEFAULT_FEATURES)}"""
+
+ASSEMBLE_FEATURES_SQL = _ASSEMBLED
+
+SCALER_FIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT {j} AS position, '{c}' AS feature_name,
+  CASE WHEN count(*) < 2 THEN 0.0 ELSE stddev_samp(features[{j + 1}]) END AS stddev FROM ({_ASSEMBLED})"""
+    for j, c in enumerate(DEFAULT_FEATURES)
+)
+
+MINMAX_SCALER_FIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT {j} AS position, '{c}' AS feature_name, min(features[{j + 1}]) AS min, max(features[{j + 1}]) AS max
+FROM ({_ASSEMBLED})"""
+    for j, c in enumerate(DEFAULT_FEATURES)
+)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.payload import decode_messages
-from roadpulse.operators.prepare import completeness, congestion_flag, typed_fields
+from roadpulse.operators.prepare import completeness, congestion_flag, duck_typed, typed_fields
 from roadpulse.schema import READING_FIELDS, TYPED_COLUMNS
 
 COORDINATES = ("topic", "partition", "offset")
@@ -143,3 +143,60 @@ def ingest_lag_histogram(typed_records: DataFrame) -> DataFrame:
     return joined.select(
         "bucket", "records", F.when(total > 0, F.col("records") / total).alias("share"), "ord"
     ).orderBy("ord").drop("ord")
+
+
+# --- DuckDB reference SQL (views named after the tables) ---------------------------------
+
+_DUCK_FIELD = "NULLIF(json_extract_string(vj, '$.{k}'), '') AS \"{k}\""
+
+DECODED_MESSAGES_SQL = f"""SELECT topic, "partition", "offset", ingest_time, is_object,
+  {", ".join(_DUCK_FIELD.format(k=k) for k in READING_FIELDS)},
+  CASE WHEN regexp_full_match(json_extract_string(vj, '$.ts'), '[0-9]+')
+       THEN TRY_CAST(json_extract_string(vj, '$.ts') AS BIGINT) END AS send_ts, v AS raw_text
+FROM (SELECT *, CASE WHEN is_object THEN v END AS vj FROM (
+      SELECT *, coalesce(json_type(CASE WHEN v <> '' AND json_valid(v) THEN v END) = 'OBJECT', false) AS is_object
+      FROM (SELECT topic, "partition", "offset", make_timestamp(epoch_us("timestamp")) AS ingest_time,
+              decode(value) AS v FROM messages)))"""
+
+PARSE_MESSAGES_SQL = f"""SELECT topic, "partition", "offset", is_object, {", ".join(f'"{k}"' for k in READING_FIELDS)}
+FROM ({DECODED_MESSAGES_SQL})"""
+
+TYPED_MESSAGES_SQL = duck_typed(f"({DECODED_MESSAGES_SQL})", keep='topic, "partition", "offset", ingest_time, send_ts')
+
+MESSAGES_INGEST_SQL = TYPED_MESSAGES_SQL
+
+MESSAGES_REJECTS_SQL = f"""SELECT topic, "partition", "offset", ingest_time,
+  CASE WHEN raw_text IS NULL OR raw_text = '' THEN 'no_value' WHEN NOT is_object THEN 'malformed'
+       WHEN NOT complete THEN 'incomplete' END AS reason, raw_text
+FROM ({duck_typed(f"({DECODED_MESSAGES_SQL})", keep='topic, "partition", "offset", ingest_time, is_object, raw_text')})
+WHERE raw_text IS NULL OR raw_text = '' OR NOT is_object OR NOT complete"""
+
+_IDENTITY = ", ".join(f'"{k}"' for k in READING_FIELDS)
+
+_FIRST_SIGHTINGS = f"""SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_IDENTITY} ORDER BY ingest_time, "partition", "offset") AS rn,
+    count(*) OVER (PARTITION BY {_IDENTITY}) AS copies
+  FROM ({DECODED_MESSAGES_SQL}) WHERE is_object) WHERE rn = 1"""
+
+MESSAGES_DEDUP_SQL = f"""SELECT topic, "partition", "offset", ingest_time, reading_time, vehicle_id, vehicle_type,
+  latitude, longitude, speed_kmh, acceleration, distance, odometer, pos, copies
+FROM ({duck_typed(f"({_FIRST_SIGHTINGS})", keep='topic, "partition", "offset", ingest_time, copies')})"""
+
+STREAM_DEDUP_MESSAGES_SQL = f"""SELECT topic, "partition", "offset", ingest_time, reading_time, vehicle_id, vehicle_type,
+  latitude, longitude, speed_kmh, acceleration, distance, odometer, pos, congested
+FROM ({duck_typed(f"({_FIRST_SIGHTINGS})", keep='topic, "partition", "offset", ingest_time')})"""
+
+REPLAY_REPORT_SQL = f"""SELECT vehicle_id, sum(n) AS records, count(*) AS readings, sum(n) - count(*) AS repeats,
+  CASE WHEN sum(n) > count(*) THEN max(delay) ELSE 0.0 END AS max_delay_s
+FROM (SELECT id AS vehicle_id, count(*) AS n,
+        (epoch_us(max(ingest_time)) - epoch_us(min(ingest_time))) / 1e6 AS delay
+      FROM ({DECODED_MESSAGES_SQL}) WHERE is_object GROUP BY {_IDENTITY})
+GROUP BY vehicle_id"""
+
+INGEST_LAG_HISTOGRAM_SQL = f"""WITH lags AS (
+  SELECT epoch_us(ingest_time) - epoch_us(reading_time) AS lag FROM ({TYPED_MESSAGES_SQL}) WHERE reading_time IS NOT NULL),
+b AS (SELECT * FROM (VALUES ('negative', -9e18, 0), ('0-1s', 0, 1e6), ('1-10s', 1e6, 1e7), ('10s-1min', 1e7, 6e7),
+        ('1-10min', 6e7, 6e8), ('10min-1h', 6e8, 3.6e9), ('1h+', 3.6e9, 9e18)) t(bucket, lo, hi))
+SELECT bucket, count(lag) AS records,
+  CASE WHEN (SELECT count(*) FROM lags) > 0 THEN count(lag) / (SELECT count(*) FROM lags) END AS share
+FROM b LEFT JOIN lags ON lag >= lo AND lag < hi GROUP BY bucket"""

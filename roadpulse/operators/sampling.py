@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.operators.prepare import COMPLETE_READINGS_SQL as _COMPLETE
+
 # Copies of one row generated by one task at most.
 COPY_CHUNK = 100_000
 
@@ -64,3 +66,10 @@ def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFr
 def preview(df: DataFrame, order: list[str], n: int = 20) -> DataFrame:
     """The first ``n`` rows by the given ascending order (a distributed top-k)."""
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
+
+
+# --- DuckDB reference SQL (views named after the tables) ---------------------------------
+
+PREVIEW_READINGS_SQL = f"""SELECT * FROM ({_COMPLETE})
+ORDER BY reading_time, vehicle_id, vehicle_type, latitude, longitude, speed_kmh, acceleration, distance, odometer, pos,
+  congested LIMIT 20"""

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions import finite
+from roadpulse.operators.prepare import COMPLETE_READINGS_SQL as _COMPLETE
 
 _MICROS_PER_SECOND = 1_000_000
 
@@ -128,3 +129,23 @@ def odometer_regressions(complete: DataFrame, chunk_seconds: float = 3600) -> Da
     return per_vehicle.join(readings, "vehicle_id").select(
         "vehicle_id", "readings", "regressions", "max_drop", "first_regression_time"
     )
+
+
+# --- DuckDB reference SQL (views named after the tables) ---------------------------------
+
+VEHICLE_SESSIONS_SQL = f"""SELECT vehicle_id, min(reading_time) AS session_start, max(reading_time) AS session_end,
+  count(*) AS readings, coalesce(sum(distance) FILTER (WHERE isfinite(distance)), 0) AS distance_sum,
+  avg(speed_kmh) FILTER (WHERE isfinite(speed_kmh)) AS mean_speed
+FROM (SELECT *, sum(brk) OVER (PARTITION BY vehicle_id ORDER BY reading_time ROWS UNBOUNDED PRECEDING) AS s
+      FROM (SELECT *, CASE WHEN lag(reading_time) OVER (PARTITION BY vehicle_id ORDER BY reading_time) IS NULL
+              OR epoch_us(reading_time) - epoch_us(lag(reading_time) OVER (PARTITION BY vehicle_id ORDER BY reading_time))
+                 > 1800000000 THEN 1 ELSE 0 END AS brk
+            FROM ({_COMPLETE})))
+GROUP BY vehicle_id, s"""
+
+ODOMETER_REGRESSIONS_SQL = f"""WITH d AS (SELECT DISTINCT * FROM ({_COMPLETE}) WHERE isfinite(odometer)),
+o AS (SELECT vehicle_id, reading_time, odometer,
+        lag(odometer) OVER (PARTITION BY vehicle_id ORDER BY reading_time, odometer) AS prev FROM d)
+SELECT vehicle_id, (SELECT count(*) FROM d WHERE d.vehicle_id = o.vehicle_id) AS readings,
+  count(*) AS regressions, max(prev - odometer) AS max_drop, min(reading_time) AS first_regression_time
+FROM o WHERE odometer < prev GROUP BY vehicle_id"""
