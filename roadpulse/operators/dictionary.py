@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions import format_batch_time
 from roadpulse.operators.prepare import COMPLETE_READINGS_SQL as _COMPLETE
 from roadpulse.operators.prepare import TYPED_READINGS_SQL as _TYPED
+from roadpulse.operators.messages import TYPED_MESSAGES_SQL as _TYPED_MESSAGES
 from roadpulse.session import checkpoint_root
 
 HANDLE_INVALID = ("keep", "skip", "error")
@@ -175,3 +176,12 @@ SELECT t.reading_time, t.vehicle_id, t.vehicle_type,
 FROM ({_TYPED}) t
 LEFT JOIN ci i ON i.input_col = 'id' AND i.label = t.vehicle_id
 LEFT JOIN ci y ON y.input_col = 'type' AND y.label = t.vehicle_type"""
+
+UNSEEN_CATEGORIES_SQL = f"""WITH ci AS (SELECT * FROM category_index WHERE indexer_id = 'idx-20240228'),
+x AS (SELECT 'id' AS input_col, vehicle_id AS label, 1 AS b, 0 AS s FROM ({_TYPED})
+  UNION ALL SELECT 'type', vehicle_type, 1, 0 FROM ({_TYPED})
+  UNION ALL SELECT 'id', vehicle_id, 0, 1 FROM ({_TYPED_MESSAGES})
+  UNION ALL SELECT 'type', vehicle_type, 0, 1 FROM ({_TYPED_MESSAGES}))
+SELECT input_col, label, sum(b) AS batch_rows, sum(s) AS stream_rows FROM x
+WHERE NOT EXISTS (SELECT 1 FROM ci WHERE ci.input_col = x.input_col AND ci.label = x.label)
+GROUP BY input_col, label"""

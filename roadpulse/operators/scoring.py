@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import finite, format_batch_time, is_present, utc_date
 from roadpulse.operators.dictionary import dictionary_size, lookup_index
+from roadpulse.operators.prepare import COMPLETE_READINGS_SQL, TYPED_READINGS_SQL
 
 # Categorical features and the dictionary input column and source text behind each.
 CATEGORICAL_FEATURES = {
@@ -281,3 +282,75 @@ def daily_error(scored: DataFrame) -> DataFrame:
         F.avg(F.abs(e)).alias("mae"),
         F.avg(F.when(F.col("speed_kmh") < 15, 1.0).otherwise(0.0)).alias("congested_share"),
     )
+
+
+# --- DuckDB reference SQL (views named after the tables) ---------------------------------
+# Per reading and model, every feature is looked up (dictionary index, or the
+# count of labels under 'keep'), then the terms are summed; a model's
+# 'error' rule acts as 'skip' here.
+
+
+def duck_model_scores(typed_sql: str, model_filter: str = "true", keep: str = "") -> str:
+    """DuckDB SELECT of (model_id, reading columns, prediction) for valid rows of ``typed_sql``."""
+    extra = f", {keep}" if keep else ""
+    measures = ("latitude", "longitude", "speed_kmh", "acceleration", "distance", "odometer", "pos")
+    pick = " ".join(f"WHEN '{m}' THEN t.{m}" for m in measures)
+    return f"""WITH t AS (SELECT row_number() OVER () AS rid, * FROM ({typed_sql})),
+m AS (SELECT * FROM speed_models WHERE {model_filter}),
+sz AS (SELECT indexer_id, input_col, count(*) AS n FROM category_index GROUP BY ALL),
+f AS (
+  SELECT t.rid, m.model_id, m.intercept, j, m.weights[j] AS w, m.scaler_std[j] AS s,
+    CASE m.feature_cols[j] {pick}
+      WHEN 'id_num' THEN CAST(coalesce(ii.label_index, CASE WHEN m.handle_invalid = 'keep' THEN si.n END) AS DOUBLE)
+      WHEN 'type_num' THEN CAST(coalesce(ti.label_index, CASE WHEN m.handle_invalid = 'keep' THEN st.n END) AS DOUBLE)
+    END AS x
+  FROM t CROSS JOIN m CROSS JOIN LATERAL (SELECT unnest(range(1, len(m.feature_cols) + 1)) AS j) js
+  LEFT JOIN category_index ii ON ii.indexer_id = m.indexer_id AND ii.input_col = 'id' AND ii.label = t.vehicle_id
+  LEFT JOIN category_index ti ON ti.indexer_id = m.indexer_id AND ti.input_col = 'type' AND ti.label = t.vehicle_type
+  LEFT JOIN sz si ON si.indexer_id = m.indexer_id AND si.input_col = 'id'
+  LEFT JOIN sz st ON st.indexer_id = m.indexer_id AND st.input_col = 'type'),
+p AS (
+  SELECT rid, model_id, max(intercept) + sum(CASE WHEN s <> 0 THEN w * (x / s) ELSE 0 END) AS prediction,
+    list(x ORDER BY j) AS features, list(CASE WHEN s <> 0 THEN x / s ELSE 0 END ORDER BY j) AS scaled
+  FROM f GROUP BY rid, model_id HAVING bool_and(x IS NOT NULL AND NOT isnan(x)))
+SELECT p.model_id, t.reading_time, t.vehicle_id, t.vehicle_type, t.speed_kmh, t.congested, p.prediction,
+  p.features, p.scaled{extra}
+FROM p JOIN t USING (rid)"""
+
+
+_DEFAULT_MODEL = "model_id = 'spd-20240229-a'"
+_ALL_COMPLETE = duck_model_scores(COMPLETE_READINGS_SQL)
+_EVALUATED = f"SELECT * FROM ({_ALL_COMPLETE}) WHERE isfinite(speed_kmh) AND isfinite(prediction)"
+
+BATCH_SPEED_SCORING_SQL = f"""SELECT reading_time, vehicle_id, vehicle_type, speed_kmh, prediction
+FROM ({duck_model_scores(TYPED_READINGS_SQL, _DEFAULT_MODEL)})"""
+
+MODEL_FEATURES_SQL = f"""SELECT reading_time, vehicle_id, vehicle_type, features, scaled
+FROM ({duck_model_scores(TYPED_READINGS_SQL, _DEFAULT_MODEL)})"""
+
+SPEED_MODEL_EVALUATION_SQL = f"""SELECT m.model_id, coalesce(e.rows, 0) AS rows, e.rmse, e.mae, e.r2
+FROM speed_models m LEFT JOIN (
+  SELECT model_id, count(*) AS rows, sqrt(avg((speed_kmh - prediction) ^ 2)) AS rmse,
+    avg(abs(speed_kmh - prediction)) AS mae,
+    CASE WHEN var_pop(speed_kmh) > 0 THEN 1 - sum((speed_kmh - prediction) ^ 2) / (var_pop(speed_kmh) * count(*)) END AS r2
+  FROM ({_EVALUATED}) GROUP BY model_id) e USING (model_id)"""
+
+CONGESTION_ACCURACY_OF_SPEED_MODEL_SQL = f"""SELECT m.model_id, coalesce(e.rows, 0) AS rows, coalesce(tp, 0) AS true_pos,
+  coalesce(fp, 0) AS false_pos, coalesce(fn, 0) AS false_neg, coalesce(tn, 0) AS true_neg,
+  CASE WHEN e.rows > 0 THEN (tp + tn) / e.rows END AS accuracy
+FROM speed_models m LEFT JOIN (
+  SELECT model_id, count(*) AS rows,
+    count(*) FILTER (WHERE prediction < 15 AND speed_kmh < 15) AS tp,
+    count(*) FILTER (WHERE prediction < 15 AND NOT speed_kmh < 15) AS fp,
+    count(*) FILTER (WHERE NOT prediction < 15 AND speed_kmh < 15) AS fn,
+    count(*) FILTER (WHERE NOT prediction < 15 AND NOT speed_kmh < 15) AS tn
+  FROM ({_EVALUATED}) GROUP BY model_id) e USING (model_id)"""
+
+SPEED_MODEL_RESIDUALS_BY_TYPE_SQL = f"""SELECT model_id, vehicle_type, count(*) AS rows, avg(prediction - speed_kmh) AS bias,
+  sqrt(avg((speed_kmh - prediction) ^ 2)) AS rmse, avg(abs(speed_kmh - prediction)) AS mae
+FROM ({_EVALUATED}) GROUP BY model_id, vehicle_type"""
+
+DAILY_MODEL_ERROR_SQL = f"""SELECT model_id, CAST(reading_time AS DATE) AS day, count(*) AS rows,
+  sqrt(avg((speed_kmh - prediction) ^ 2)) AS rmse, avg(abs(speed_kmh - prediction)) AS mae,
+  avg(CASE WHEN speed_kmh < 15 THEN 1.0 ELSE 0.0 END) AS congested_share
+FROM ({_EVALUATED}) GROUP BY 1, 2"""

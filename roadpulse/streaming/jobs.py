@@ -25,7 +25,10 @@ from roadpulse.operators.points import encode_points, upsert_points
 from roadpulse.operators.scoring import PreparedModel, SpeedModel
 from roadpulse.streaming.delivery import RECEIPT_SCHEMA_STRUCT
 from roadpulse.operators.sequences import session_segments, sessions_from_segments
-from roadpulse.schema import READING_FIELDS
+from roadpulse.operators.messages import MESSAGES_INGEST_SQL, STREAM_DEDUP_MESSAGES_SQL
+from roadpulse.operators.points import SCORED_MESSAGES_SQL
+from roadpulse.operators.scoring import duck_model_scores
+from roadpulse.schema import MEASURES, READING_FIELDS
 from roadpulse.streaming.batchlog import BatchLog
 
 MINUTE_US = 60_000_000
@@ -336,3 +339,49 @@ def read_bucket(spark: SparkSession, job: StreamJob, bucket: DataFrame) -> DataF
     """The bucket after upserting every point the scoring job produced."""
     points = job.logs["points"].read(spark).drop("batch_id")
     return upsert_points(bucket, points)
+
+
+# --- DuckDB reference SQL (views named after the tables) ---------------------------------
+# What each stream's final table holds, computed in one batch query.
+
+_DISTINCT_COMPLETE = f"SELECT * FROM ({STREAM_DEDUP_MESSAGES_SQL}) WHERE " + " AND ".join(
+    ["reading_time IS NOT NULL", "vehicle_id IS NOT NULL", "vehicle_type IS NOT NULL"]
+    + [f"{m} IS NOT NULL AND NOT isnan({m})" for m in MEASURES]
+)
+
+STREAM_CONGESTION_WINDOWS_SQL = f"""SELECT make_timestamp(w) AS window_start, make_timestamp(w + 2000000) AS window_end,
+  count(*) AS rows, sum(congested) AS congested_rows, avg(speed_kmh) FILTER (WHERE isfinite(speed_kmh)) AS mean_speed
+FROM (SELECT *, epoch_us(reading_time) - (epoch_us(reading_time) % 2000000) AS w FROM ({_DISTINCT_COMPLETE})) GROUP BY w"""
+
+STREAM_VEHICLE_LATEST_SQL = f"""SELECT vehicle_id, reading_time, vehicle_type, latitude, longitude, speed_kmh, odometer
+FROM (SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY reading_time DESC, odometer DESC,
+  speed_kmh DESC, latitude DESC, longitude DESC, vehicle_type DESC) AS rn
+  FROM ({MESSAGES_INGEST_SQL}) WHERE complete) WHERE rn = 1"""
+
+STREAM_INGEST_LAG_WINDOWS_SQL = f"""SELECT make_timestamp(w) AS window_start, count(*) AS records, avg(lag) AS mean_lag_s,
+  max(lag) AS max_lag_s, count(*) FILTER (WHERE lag > 60) AS late_records, count(*) FILTER (WHERE lag < 0) AS negative_records
+FROM (SELECT epoch_us(ingest_time) - (epoch_us(ingest_time) % 60000000) AS w,
+        (epoch_us(ingest_time) - epoch_us(reading_time)) / 1e6 AS lag
+      FROM ({MESSAGES_INGEST_SQL}) WHERE reading_time IS NOT NULL) GROUP BY w"""
+
+STREAM_VEHICLE_SESSIONS_SQL = f"""SELECT vehicle_id, min(reading_time) AS session_start, max(reading_time) AS session_end,
+  count(*) AS readings, coalesce(sum(distance) FILTER (WHERE isfinite(distance)), 0) AS distance_sum,
+  avg(speed_kmh) FILTER (WHERE isfinite(speed_kmh)) AS mean_speed
+FROM (SELECT *, sum(brk) OVER (PARTITION BY vehicle_id ORDER BY reading_time ROWS UNBOUNDED PRECEDING) AS s
+      FROM (SELECT *, CASE WHEN lag(reading_time) OVER (PARTITION BY vehicle_id ORDER BY reading_time) IS NULL
+              OR epoch_us(reading_time) - epoch_us(lag(reading_time) OVER (PARTITION BY vehicle_id ORDER BY reading_time))
+                 > 1800000000 THEN 1 ELSE 0 END AS brk
+            FROM ({_DISTINCT_COMPLETE})))
+GROUP BY vehicle_id, s"""
+
+STREAM_MODEL_ERROR_WINDOWS_SQL = f"""SELECT make_timestamp(w) AS window_start, count(*) AS rows,
+  sqrt(avg((speed_kmh - prediction) ^ 2)) AS rmse, avg(abs(speed_kmh - prediction)) AS mae, avg(prediction - speed_kmh) AS bias
+FROM (SELECT *, epoch_us(reading_time) - (epoch_us(reading_time) % 60000000) AS w
+      FROM ({duck_model_scores(_DISTINCT_COMPLETE, "model_id = 'spd-20240229-a'")})
+      WHERE isfinite(speed_kmh) AND isfinite(prediction)) GROUP BY w"""
+
+STREAM_SPEED_SCORING_SQL = f"""SELECT topic, "partition", "offset", reading_time, vehicle_id, vehicle_type, prediction
+FROM ({SCORED_MESSAGES_SQL})"""
+
+ARCHIVE_MESSAGES_SQL = """SELECT topic, "partition", "offset", make_timestamp(epoch_us("timestamp")) AS ingest_time,
+  CAST(make_timestamp(epoch_us("timestamp")) AS DATE) AS ingest_date, value FROM messages"""
