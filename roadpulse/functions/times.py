@@ -101,3 +101,26 @@ def floor_to_micros(ts: Column, length_us: int) -> Column:
     """Start of the epoch-aligned interval of ``length_us`` microseconds holding ``ts``."""
     us = F.unix_micros(ts)
     return F.timestamp_micros(us - F.pmod(us, F.lit(length_us)))
+
+
+# --- DuckDB reference SQL (a ``readings`` view; naive UTC timestamps) ---------------------
+
+_DUCK_STRICT = (
+    r"CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{1,3}(Z|[+-][0-9]{2}:[0-9]{2})') "
+    r"THEN make_timestamp(epoch_us(TRY_CAST(substr(t, 1, 10) || ' ' || substr(t, 12, 8) || '.' "
+    r"|| rpad(regexp_extract(t, '\.([0-9]{1,3})', 1), 3, '0') "
+    r"|| replace(regexp_extract(t, '(Z|[+-][0-9]{2}:[0-9]{2})$', 1), 'Z', '+00:00') AS TIMESTAMPTZ))) END"
+)
+
+PARSE_READING_TIME_SQL = f'SELECT t AS raw, {_DUCK_STRICT} AS reading_time FROM (SELECT "timestamp" AS t FROM readings)'
+
+FORMAT_READING_TIME_SQL = f"""SELECT raw, reading_time, strftime(reading_time, '%m-%d-%Y %H:%M:%S') AS batch_text,
+  strftime(reading_time, '%Y-%m-%d %H:%M:%S') AS stream_text FROM ({PARSE_READING_TIME_SQL})"""
+
+PARSE_READING_TIME_LENIENT_SQL = r"""SELECT raw, CASE WHEN regexp_full_match(s,
+    '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?')
+  THEN make_timestamp(epoch_us(TRY_CAST(substr(s, 1, 10) || ' ' || substr(s, 12, 8) || '.'
+    || rpad(coalesce(NULLIF(regexp_extract(s, '\.([0-9]{1,6})', 1), ''), '0'), 6, '0')
+    || coalesce(NULLIF(replace(regexp_extract(s, '(Z|[+-][0-9]{2}:[0-9]{2})$', 1), 'Z', '+00:00'), ''), '+00:00')
+    AS TIMESTAMPTZ))) END AS reading_time
+FROM (SELECT "timestamp" AS raw, regexp_replace("timestamp", '^\s+|\s+$', '', 'g') AS s FROM readings)"""

@@ -157,3 +157,15 @@ MINMAX_SCALER_FIT_SQL = "\nUNION ALL\n".join(
 FROM ({_ASSEMBLED})"""
     for j, c in enumerate(DEFAULT_FEATURES)
 )
+
+SCALER_APPLY_SQL = f"""WITH a AS ({_ASSEMBLED}), s AS ({SCALER_FIT_SQL})
+SELECT reading_time, vehicle_id, vehicle_type, features,
+  list_transform(range(1, 6), lambda j: CASE WHEN sd[j] <> 0 THEN features[j] / sd[j] ELSE 0.0 END) AS scaled
+FROM a, (SELECT list(stddev ORDER BY position) AS sd FROM s)"""
+
+MINMAX_SCALER_APPLY_SQL = f"""WITH a AS ({_ASSEMBLED}), s AS ({MINMAX_SCALER_FIT_SQL})
+SELECT reading_time, vehicle_id, vehicle_type, features,
+  list_transform(range(1, 6), lambda j: CASE WHEN lo[j] = hi[j] THEN 0.5
+    WHEN isnan((features[j] - lo[j]) / (hi[j] - lo[j])) THEN (features[j] - lo[j]) / (hi[j] - lo[j])
+    ELSE least(greatest((features[j] - lo[j]) / (hi[j] - lo[j]), 0.0), 1.0) END) AS scaled
+FROM a, (SELECT list(min ORDER BY position) AS lo, list(max ORDER BY position) AS hi FROM s)"""

@@ -263,3 +263,5 @@ FROM readings"""
 ).replace("'\"timestamp\"' AS column_name", "'timestamp' AS column_name").replace(
     "'\"type\"' AS column_name", "'type' AS column_name"
 )
+
+READINGS_INGEST_SQL = TYPED_READINGS_SQL
