@@ -9,6 +9,7 @@ Spark ML's writer, never over a speed model.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -197,35 +198,75 @@ def predict_congestion(rows: DataFrame, params: NaiveBayesParams, n_features: in
     )
 
 
+@dataclass(frozen=True)
+class GaussianParams:
+    """Per class: log prior (class share), feature means and population variances."""
+
+    labels: tuple
+    log_prior: tuple
+    mean: tuple
+    var: tuple
+
+    def log_posterior(self, x: Column, label: int) -> Column:
+        i = self.labels.index(label)
+        s = F.lit(self.log_prior[i])
+        for j, (mu, var) in enumerate(zip(self.mean[i], self.var[i])):
+            s = s - F.lit(0.5) * (F.lit(math.log(2 * math.pi * var)) + (x[j] - F.lit(mu)) ** 2 / F.lit(var))
+        return s
+
+    def prediction(self, x: Column) -> Column:
+        if 1 not in self.labels:
+            return F.lit(0)
+        if 0 not in self.labels:
+            return F.lit(1)
+        return F.when(self.log_posterior(x, 1) > self.log_posterior(x, 0), F.lit(1)).otherwise(F.lit(0))
+
+
+def fit_gaussian(rows: DataFrame, n_features: int, features_col: str = "features", label_col: str = "congested") -> GaussianParams:
+    """Class shares, means and population variances per feature: one grouped aggregate (two result rows)."""
+    x = F.col(features_col)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for j in range(n_features):
+        aggs += [F.avg(x[j]).alias(f"m{j}"), F.var_pop(x[j]).alias(f"v{j}")]
+    stats = sorted(rows.groupBy(F.col(label_col).alias("label")).agg(*aggs).collect(), key=lambda r: r["label"])
+    total = sum(r["n"] for r in stats)
+    return GaussianParams(
+        tuple(int(r["label"]) for r in stats),
+        tuple(math.log(r["n"] / total) for r in stats),
+        tuple(tuple(float(r[f"m{j}"]) for j in range(n_features)) for r in stats),
+        tuple(tuple(float(r[f"v{j}"]) for j in range(n_features)) for r in stats),
+    )
+
+
 def train_gaussian_classifier(
     raw: DataFrame, artefact_base: str | None, train_fraction: float = 0.8, seed: int = 42, columns=DEFAULT_FEATURES
 ) -> ClassifierTraining:
     """Gaussian naive Bayes on the raw default features; accuracy on both splits.
 
-    Rows with a non-finite feature take no part in fitting; they are still
-    predicted (Spark's model gives them the first class).
+    Each feature is normal per class with the class mean and variance on the
+    training rows with finite features; priors are class shares.  The fitted
+    parameters are applied as a column expression (a row with a non-finite
+    feature compares as not greater, so it gets class 0).
     """
     spark = raw.sparkSession
     assembled = assemble_features(type_readings(raw), columns, keep=("congested",))
     rows = train_test_split(assembled, train_fraction, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        data = rows.select(
-            "split",
-            "congested",
-            "features",
-            array_to_vector("features").alias("_vec"),
-            F.col("congested").cast("double").alias("_label"),
-        )
-        train = data.filter((F.col("split") == "train") & _finite_elements("features", len(columns)))
-        model = NaiveBayes(featuresCol="_vec", labelCol="_label", modelType="gaussian").fit(train)
-        predicted = model.transform(data).withColumn("prediction", F.col("prediction").cast("int"))
+        train = rows.filter((F.col("split") == "train") & _finite_elements("features", len(columns)))
+        params = fit_gaussian(train, len(columns))
+        predicted = rows.withColumn("prediction", params.prediction(F.col("features")))
         result = spark.createDataFrame(accuracy_by_split(predicted).collect(), ACCURACY_SCHEMA)
         folder = None
         if artefact_base:
             version, folder = new_version(artefact_base)
-            model.write().save(f"{folder}/naive_bayes")
+            table = [
+                (c, p, list(m), list(v)) for c, p, m, v in zip(params.labels, params.log_prior, params.mean, params.var)
+            ]
+            save_table(
+                spark.createDataFrame(table, "label int, log_prior double, mean array<double>, var array<double>"),
+                f"{folder}/gaussian_nb",
+            )
             write_manifest(spark, folder, version, "congestion_gaussian", features=",".join(columns))
         return ClassifierTraining(result, folder)
     finally:
         rows.unpersist()
-
