@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal or exponent number, optionally signed (after trimming).
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Characters a decimal or exponent number may use.
+NUMBER_CHARS = "0123456789+-.eE"
 # The special values a measure may carry.
-SPECIAL_PATTERN = r"^(NaN|[+-]?Infinity)$"
-# Surrounding white space that typing ignores.
-EDGE_SPACE_PATTERN = r"^\s+|\s+$"
+SPECIAL_VALUES = ("NaN", "Infinity", "+Infinity", "-Infinity")
+# Surrounding white space that typing ignores (Java's \s class).
+EDGE_SPACE = " \t\n\r\f\u000b"
 
 _INF = float("inf")
 
@@ -23,8 +23,12 @@ def parse_number(text: Column) -> Column:
     mark, words, a lone ``-``, Java suffixes such as ``1.5d``) is NULL; the
     expression never fails, whatever ANSI mode says.
     """
-    trimmed = F.regexp_replace(text, EDGE_SPACE_PATTERN, "")
-    valid = trimmed.rlike(NUMBER_PATTERN) | trimmed.rlike(SPECIAL_PATTERN)
+    trimmed = F.btrim(text, F.lit(EDGE_SPACE))
+    # Only digits, signs, point and exponent letters, or a named special value:
+    # this keeps Java-only forms (suffixes, hex, "inf") out, and the cast
+    # rejects any malformed arrangement of the allowed characters.
+    plain = F.length(F.translate(trimmed, NUMBER_CHARS, "")) == 0
+    valid = (plain & (F.length(trimmed) > 0)) | trimmed.isin(*SPECIAL_VALUES)
     return F.when(valid, trimmed.try_cast("double"))
 
 

@@ -27,16 +27,13 @@ def parse_reading_time(text: Column) -> Column:
     fraction digits, with a space for ``T``, with surrounding space, or naming
     an impossible date or time give NULL.
     """
-    p = STRICT_TIME_PATTERN
-    normal = F.concat(
-        F.regexp_extract(text, p, 1),
-        F.lit("T"),
-        F.regexp_extract(text, p, 2),
-        F.lit("."),
-        F.rpad(F.regexp_extract(text, p, 3), 3, "0"),
-        F.regexp_extract(text, p, 4),
-    )
-    return F.when(text.rlike(p), F.try_to_timestamp(normal, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")))
+    # One pattern check; the parts then sit at fixed places (the zone is
+    # "Z" or the last six characters, the fraction lies between them).
+    zone_len = F.when(text.endswith("Z"), F.lit(1)).otherwise(F.lit(6))
+    fraction = F.substring(text, F.lit(21), F.length(text) - F.lit(20) - zone_len)
+    zone = F.substring(text, F.length(text) - zone_len + F.lit(1), zone_len)
+    normal = F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(fraction, 3, "0"), zone)
+    return F.when(text.rlike(STRICT_TIME_PATTERN), F.try_to_timestamp(normal, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")))
 
 
 def parse_reading_time_lenient(text: Column) -> Column:

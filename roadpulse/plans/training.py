@@ -24,7 +24,8 @@ from roadpulse.operators.dictionary import default_dictionary_inputs, fit_dictio
 from roadpulse.operators.features import check_features, fit_std_scaler
 from roadpulse.operators.prepare import complete_readings
 from roadpulse.operators.sampling import train_test_split
-from roadpulse.plans.artefacts import new_version, save_table, write_manifest
+from roadpulse.operators.scoring import SpeedModel
+from roadpulse.plans.artefacts import latest_version, new_version, save_table, write_manifest
 
 # The trainer's feature order: position, then time, vehicle and class indexes.
 TRAIN_FEATURES = ("latitude", "longitude", "timestamp_num", "id_num", "type_num")
@@ -187,3 +188,24 @@ def train_speed_model(
         return SpeedTraining(result, model_row, folder)
     finally:
         complete.unpersist()
+
+
+@dataclass
+class SavedSpeedModel:
+    """A saved speed-model artefact, loaded for scoring."""
+
+    folder: str
+    model: SpeedModel
+    category_index: DataFrame
+
+
+def load_speed_model_artefact(spark: SparkSession, artefact_base: str) -> SavedSpeedModel:
+    """Load the newest saved speed model below ``artefact_base``: its parameters and dictionaries.
+
+    The parameters are one small row read once; the dictionaries stay a
+    table, joined when scoring.
+    """
+    folder = latest_version(spark, artefact_base, "speed_model")
+    row = spark.read.parquet(f"{folder}/speed_model").first()
+    return SavedSpeedModel(folder, SpeedModel.from_row(row), spark.read.parquet(f"{folder}/category_index"))
+

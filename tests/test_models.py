@@ -3,9 +3,12 @@
 import math
 
 import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from roadpulse import queries as q
+from roadpulse.operators import scoring
 from roadpulse.operators.dictionary import fit_dictionaries
 from roadpulse.operators.features import DEFAULT_FEATURES, assemble_features
 from roadpulse.operators.prepare import type_readings
@@ -118,3 +121,19 @@ def test_gaussian_classifier_matches_brute_force(spark, small_dir, scratch):
         assert got[name]["rows"] == mask.sum()
         assert abs(got[name]["accuracy"] - (pred == y[mask]).mean()) < 1e-12
     assert result.artefact is not None
+
+
+def test_reloaded_model_predicts_like_the_fitted_one(spark, small_dir, scratch):
+    raw = read_raw_readings(spark, f"{small_dir}/readings.parquet")
+    result = training.train_speed_model(raw, scratch)
+    saved = training.load_speed_model_artefact(spark, scratch)
+    assert saved.folder == result.artefact
+    typed = q.readings_typed(spark, small_dir)
+    scored = scoring.score_speed(typed, saved.model, saved.category_index)
+    # The Spark ML model saved beside the parameters gives the same predictions.
+    pipeline = PipelineModel.load(f"{saved.folder}/pipeline")
+    row = result.model_row.first()
+    assert list(pipeline.stages[0].coefficients) == list(row["weights"])
+    feats = scoring.model_feature_lists(typed, saved.model, saved.category_index)
+    ml = pipeline.transform(feats.withColumn("_vec", array_to_vector("scaled"))).select("prediction")
+    assert sorted(round(r[0], 9) for r in ml.collect()) == sorted(round(r[0], 9) for r in scored.select("prediction").collect())
