@@ -89,6 +89,11 @@ def indexer_entries_for(category_index: DataFrame, indexer_id: str) -> DataFrame
     return category_index.filter(F.col("indexer_id") == indexer_id).select("input_col", "label", "label_index")
 
 
+def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
+    """Number of labels of every input column, in one small aggregate."""
+    return {r["input_col"]: r["n"] for r in dictionary.groupBy("input_col").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
 def dictionary_size(dictionary: DataFrame, input_col: str) -> int:
     """Number of labels of one input column (a single fitted parameter)."""
     return dictionary.filter(F.col("input_col") == input_col).count()

@@ -20,7 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions import finite
-from roadpulse.operators.dictionary import default_dictionary_inputs, fit_dictionaries, lookup_index
+from roadpulse.operators.dictionary import (
+    default_dictionary_inputs,
+    dictionary_sizes,
+    fit_dictionaries,
+    lookup_index,
+)
 from roadpulse.operators.features import check_features, fit_std_scaler
 from roadpulse.operators.prepare import complete_readings
 from roadpulse.operators.sampling import train_test_split
@@ -51,11 +56,12 @@ class RegressionSettings:
 def index_features(rows: DataFrame, dictionary: DataFrame, features) -> DataFrame:
     """Add the index features named in ``features`` from a fitted dictionary."""
     inputs = default_dictionary_inputs()
+    wanted = [name for name in features if name in INDEX_FEATURES]
+    sizes = dictionary_sizes(dictionary) if wanted else {}
     out = rows
-    for name in features:
-        if name in INDEX_FEATURES:
-            input_col = INDEX_FEATURES[name]
-            out = lookup_index(out, dictionary, input_col, inputs[input_col], name, "keep")
+    for name in wanted:
+        input_col = INDEX_FEATURES[name]
+        out = lookup_index(out, dictionary, input_col, inputs[input_col], name, "keep", sizes.get(input_col, 0))
     return out
 
 
