@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.schema import PAYLOAD_SCHEMA, READING_FIELDS
+from roadpulse.schema import READING_FIELDS
 
 _WHOLE_NUMBER = r"^[0-9]+$"
 
@@ -17,25 +17,27 @@ def decode_messages(records: DataFrame, carry: dict[str, Column] | None = None)
     and ``send_ts``.  ``is_object`` is true only for non-empty UTF-8 text that
     is a JSON object.  A JSON string field is decoded with escapes resolved; a
     JSON number becomes its decimal text; a missing key, ``null`` or ``""`` is
-    NULL.  All texts are NULL when the value is not an object.  The payload is
-    parsed once per record (the struct is materialised before its fields are
-    read).
+    NULL.  All texts are NULL when the value is not an object.  ``carry`` adds
+    named columns computed from the record.
+
+    The fields come from ``json_tuple``, a generator: its outputs are plain
+    columns, so filters and projections downstream never copy the JSON parse
+    into their own expressions (as they would with a struct from ``from_json``).
     """
     text = F.col("value").cast("string")
     carry = carry or {}
+    keys = [*READING_FIELDS, "ts"]
     parsed = records.select(
         "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("ingest_time"),
         F.json_object_keys(text).isNotNull().alias("is_object"),
-        F.from_json(text, PAYLOAD_SCHEMA).alias("_payload"),
         *[c.alias(n) for n, c in carry.items()],
+        F.json_tuple(text, *keys).alias(*[f"_j_{k}" for k in keys]),
     )
-    fields = [
-        F.when(F.col("is_object"), F.nullif(F.col("_payload")[f], F.lit(""))).alias(f) for f in READING_FIELDS
-    ]
-    ts = F.col("_payload")["ts"]
+    fields = [F.when(F.col("is_object"), F.nullif(F.col(f"_j_{f}"), F.lit(""))).alias(f) for f in READING_FIELDS]
+    ts = F.col("_j_ts")
     send_ts = F.when(F.col("is_object") & ts.rlike(_WHOLE_NUMBER), ts.try_cast("bigint")).alias("send_ts")
     return parsed.select("topic", "partition", "offset", "ingest_time", "is_object", *fields, send_ts, *carry)
 

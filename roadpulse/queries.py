@@ -25,7 +25,7 @@ from roadpulse.operators.features import (
 )
 from roadpulse.schema import TYPED_COLUMNS
 from roadpulse.plans import classifier, jobs, training
-from roadpulse.session import new_work_dir, table_path
+from roadpulse.session import new_work_dir, table_path, tune_session
 from roadpulse.sources import read_category_index, read_messages, read_raw_readings, read_series_points, read_speed_models
 from roadpulse.streaming import delivery
 from roadpulse.streaming import jobs as sjobs
@@ -36,6 +36,7 @@ DEFAULT_MODEL = "spd-20240229-a"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    tune_session(spark)
     return read_raw_readings(spark, table_path(data_dir, "readings"))
 
 
@@ -263,6 +264,7 @@ def unseen_categories(spark: SparkSession, data_dir: str, indexer_id: str = DEFA
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    tune_session(spark)
     return read_messages(spark, table_path(data_dir, "messages"))
 
 
@@ -440,6 +442,7 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    tune_session(spark)
     return message_stream(spark, folder=data_dir.rstrip("/"), file_glob="messages.parquet")
 
 

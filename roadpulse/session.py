@@ -48,3 +48,23 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+# Spark's default largest generated method (the JVM's own limit on method size).
+_SPARK_DEFAULT_HUGE_METHOD = "65535"
+# HotSpot does not JIT-compile methods above this many bytes of bytecode.
+HOTSPOT_HUGE_METHOD_LIMIT = "8000"
+
+
+def tune_session(spark: SparkSession) -> None:
+    """Apply the session settings these jobs rely on, unless the caller chose otherwise.
+
+    Typing a reading fuses many expressions into one generated method; above
+    8000 bytes of bytecode HotSpot leaves such a method interpreted, which is
+    several times slower than Spark's per-operator code.  Spark's own advice
+    for HotSpot is to cap whole-stage methods at that size, so when the
+    session still has Spark's default cap it is lowered to 8000.
+    """
+    key = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(key, _SPARK_DEFAULT_HUGE_METHOD) == _SPARK_DEFAULT_HUGE_METHOD:
+        spark.conf.set(key, HOTSPOT_HUGE_METHOD_LIMIT)
