@@ -25,13 +25,19 @@ _TWO_POW_53 = float(2**53)
 def number_copies(df: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     """Every row once, with ``_copy`` = 1..c among its c identical copies.
 
-    Rows are grouped by all columns (NULL equal to NULL), counted, and
-    re-expanded: first into chunks of at most ``chunk`` copies, shuffled by
-    (row, chunk), then into single copies.
+    Rows are grouped by all columns (NULL equal to NULL) and counted, with
+    map-side combining.  Groups of at most ``chunk`` copies are expanded where
+    they were counted; larger groups are first cut into chunks of ``chunk``
+    copies, which are spread over tasks by (row, chunk) before expanding, so
+    no task generates more than ``chunk`` copies of one row.  Only those rare
+    large groups pay for the extra shuffle.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    chunks = counted.select(
+    small = counted.filter(F.col("_c") <= F.lit(chunk)).select(
+        *cols, F.explode(F.sequence(F.lit(1), F.col("_c"))).alias("_copy")
+    )
+    chunks = counted.filter(F.col("_c") > F.lit(chunk)).select(
         *cols,
         "_c",
         F.explode(F.sequence(F.lit(0), F.floor((F.col("_c") - 1) / F.lit(chunk)))).alias("_chunk"),
@@ -39,7 +45,8 @@ def number_copies(df: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     spread = chunks.repartition(F.xxhash64(*cols, F.col("_chunk")))
     first = F.col("_chunk") * F.lit(chunk) + F.lit(1)
     last = F.least(F.col("_c"), (F.col("_chunk") + F.lit(1)) * F.lit(chunk))
-    return spread.select(*cols, F.explode(F.sequence(first, last)).alias("_copy"))
+    large = spread.select(*cols, F.explode(F.sequence(first, last)).alias("_copy"))
+    return small.unionByName(large)
 
 
 def row_uniform(columns: list[str], seed: int) -> Column:

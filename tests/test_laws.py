@@ -115,3 +115,13 @@ def test_ingest_lag_quantiles_are_within_rank_error(spark, small_dir):
             lo = sum(1 for v in values if v < got[day][name])
             hi = sum(1 for v in values if v <= got[day][name])
             assert lo - (0.01 * n + 1) <= qtl * n <= hi + 0.01 * n + 1
+
+
+def test_large_groups_of_copies_are_numbered_in_chunks(spark):
+    # 2,500 copies of one row and a few distinct rows, with a chunk of 1,000 copies.
+    rows = [(1, "hot")] * 2500 + [(i, "cold") for i in range(5)]
+    df = spark.createDataFrame(rows, "a int, b string")
+    numbered = sampling.number_copies(df, chunk=1000).collect()
+    hot = sorted(r["_copy"] for r in numbered if r["b"] == "hot")
+    assert hot == list(range(1, 2501))
+    assert sorted(r["_copy"] for r in numbered if r["b"] == "cold") == [1] * 5
