@@ -17,13 +17,16 @@ def read_raw_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     """The readings file as ten nullable strings.
 
     ``fmt`` is ``parquet`` (a table of strings) or ``csv`` (a headered file,
-    read without inference; empty cells become NULL, short rows are padded).
+    read without inference; white space around cells is kept, empty cells
+    become NULL, short rows are padded).
     """
     if fmt == "csv":
         return (
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .schema(RAW_READING_SCHEMA)
             .csv(path)
         )
