@@ -88,16 +88,18 @@ def reading_rejects(raw: DataFrame) -> DataFrame:
     raw row exactly once.
     """
     typed = type_readings(raw, keep_raw=True).filter(~F.col("complete"))
+    return typed.select(*[F.col(f"raw_{f}").alias(f) for f in READING_FIELDS], problem_list().alias("problems"))
+
+
+def problem_list() -> Column:
+    """Raw field names whose typed value is NULL or NaN, in file order (over typed columns)."""
     typed_name = dict(zip(READING_FIELDS, ("reading_time", "vehicle_id", "vehicle_type", *MEASURES)))
     flags = []
     for raw_name in READING_FIELDS:
         value = F.col(typed_name[raw_name])
         bad = ~is_present(value) if raw_name in MEASURES else value.isNull()
         flags.append(F.when(bad, F.lit(raw_name)))
-    return typed.select(
-        *[F.col(f"raw_{f}").alias(f) for f in READING_FIELDS],
-        F.array_compact(F.array(*flags)).alias("problems"),
-    )
+    return F.array_compact(F.array(*flags))
 
 
 def quality_report(raw: DataFrame) -> DataFrame:

@@ -4,45 +4,70 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.payload import encode_reading_json
-from roadpulse.operators.prepare import reading_rejects, type_readings
+from roadpulse.operators.prepare import problem_list, type_readings
 from roadpulse.operators.scoring import SpeedModel, score_speed
-from roadpulse.schema import DEFAULT_TOPIC, TYPED_COLUMNS
+from roadpulse.schema import DEFAULT_TOPIC, READING_FIELDS, TYPED_COLUMNS
 
 
 @dataclass
 class IngestReport:
-    """Where an ingest wrote its tables, and how many rows went where."""
+    """Where an ingest wrote, and how many rows went where."""
 
-    typed_table: str
-    quarantine_table: str
+    table: str
     rows_read: int
     complete: int
     quarantined: int
 
 
-def ingest_readings(raw: DataFrame, typed_table: str, quarantine_table: str) -> IngestReport:
-    """Type every raw reading into a table and quarantine the incomplete ones with their raw text.
+def ingest_readings(raw: DataFrame, table: str) -> IngestReport:
+    """Type every raw reading into one table, partitioned by ``complete``.
 
-    Both tables are written to new locations.  Counts are gathered with
-    observations on the writes, so no extra pass counts rows.
+    One scan and one write: complete rows land in ``complete=true``;
+    incomplete rows land in ``complete=false`` together with their raw texts
+    and the names of the fields that failed, which makes that partition the
+    quarantine table (see :func:`read_typed` and :func:`read_quarantine`).
+    Counts come from an observation on the write.
     """
-    seen = Observation("readings_typed")
-    typed = type_readings(raw).observe(
+    seen = Observation("readings_ingest")
+    typed = type_readings(raw, keep_raw=True)
+    bad = ~F.col("complete")
+    rows = typed.select(
+        *TYPED_COLUMNS,
+        "complete",
+        *[F.when(bad, F.col(f"raw_{f}")).alias(f"raw_{f}") for f in READING_FIELDS],
+        F.when(bad, problem_list()).alias("problems"),
+    ).observe(
         seen,
         F.count(F.lit(1)).alias("rows_read"),
         F.sum(F.when(F.col("complete"), 1).otherwise(0)).alias("complete"),
     )
-    typed.select(*TYPED_COLUMNS, "complete").write.mode("errorifexists").parquet(typed_table)
-    held = Observation("readings_quarantined")
-    reading_rejects(raw).observe(held, F.count(F.lit(1)).alias("quarantined")).write.mode("errorifexists").parquet(
-        quarantine_table
+    rows.write.mode("errorifexists").partitionBy("complete").parquet(table)
+    metrics = seen.get
+    complete = int(metrics["complete"] or 0)
+    return IngestReport(table, int(metrics["rows_read"]), complete, int(metrics["rows_read"]) - complete)
+
+
+def _complete_flag() -> Column:
+    # Partition values read back as text.
+    return F.col("complete").cast("string") == F.lit("true")
+
+
+def read_typed(spark: SparkSession, table: str) -> DataFrame:
+    """The typed rows of an ingest table, with the ``complete`` flag."""
+    return spark.read.parquet(table).select(*TYPED_COLUMNS, _complete_flag().alias("complete"))
+
+
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """The quarantined raw rows of an ingest table, with the fields that failed."""
+    return (
+        spark.read.parquet(table)
+        .filter(~_complete_flag())
+        .select(*[F.col(f"raw_{f}").alias(f) for f in READING_FIELDS], "problems")
     )
-    t, q = seen.get, held.get
-    return IngestReport(typed_table, quarantine_table, int(t["rows_read"]), int(t["complete"] or 0), int(q["quarantined"]))
 
 
 def build_messages(raw: DataFrame, topic: str = DEFAULT_TOPIC, send_time: Column | None = None) -> DataFrame:

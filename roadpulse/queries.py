@@ -426,9 +426,8 @@ def congestion_gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the readings file into a typed table and a quarantine table; returns the typed table."""
-    out = new_work_dir(spark, "readings-ingest")
-    report = jobs.ingest_readings(_raw(spark, data_dir), f"{out}/typed", f"{out}/quarantine")
-    return spark.read.parquet(report.typed_table)
+    report = jobs.ingest_readings(_raw(spark, data_dir), new_work_dir(spark, "readings-ingest"))
+    return jobs.read_typed(spark, report.table)
 
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:

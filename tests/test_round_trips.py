@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from roadpulse.operators.prepare import type_readings
+from roadpulse.operators.prepare import reading_rejects, type_readings
 from roadpulse.plans import jobs
 from roadpulse.schema import READING_FIELDS
 from roadpulse.sources import read_messages, read_raw_readings
@@ -36,3 +36,14 @@ def test_published_messages_decode_to_the_raw_texts(spark, small_dir, scratch):
     assert rows_of(decoded.collect()) == rows_of(want.collect())
     first = published.select(text.alias("t")).first()["t"]
     assert first.startswith('{"timestamp":') and first.endswith(',"ts":1710936000}')
+
+
+def test_ingest_writes_typed_rows_and_quarantine_once(spark, small_dir, scratch):
+    raw = read_raw_readings(spark, f"{small_dir}/readings.parquet")
+    report = jobs.ingest_readings(raw, f"{scratch}/ingest")
+    typed = jobs.read_typed(spark, report.table)
+    quarantine = jobs.read_quarantine(spark, report.table)
+    assert report.rows_read == raw.count() == typed.count()
+    assert report.quarantined == quarantine.count() == report.rows_read - report.complete
+    assert rows_of(typed.collect()) == rows_of(type_readings(raw).collect())
+    assert rows_of(quarantine.collect()) == rows_of(reading_rejects(raw).collect())
