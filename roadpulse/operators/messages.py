@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.payload import decode_messages
-from roadpulse.operators.prepare import completeness, congestion_flag, duck_typed, typed_fields
+from roadpulse.operators.prepare import completeness, congestion_flag, duck_typed, observe_typing, typed_fields
 from roadpulse.schema import READING_FIELDS, TYPED_COLUMNS
 
 COORDINATES = ("topic", "partition", "offset")
@@ -41,12 +41,13 @@ def type_decoded(decoded: DataFrame, keep=("topic", "partition", "offset", "inge
     """Type decoded texts exactly as readings are typed, keeping the listed columns."""
     keep = list(keep)
     typed = decoded.select(*keep, *typed_fields())
-    return typed.select(
+    typed = typed.select(
         *keep,
         *TYPED_COLUMNS[:-1],
         congestion_flag(F.col("speed_kmh")).alias("congested"),
         completeness().alias("complete"),
     )
+    return observe_typing(typed, "messages_typed")
 
 
 def ingest_messages(records: DataFrame) -> DataFrame:

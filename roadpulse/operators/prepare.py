@@ -9,6 +9,7 @@ count as present.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,21 @@ def completeness() -> Column:
     return reduce(lambda a, b: a & b, checks)
 
 
+def observe_typing(typed: DataFrame, prefix: str) -> DataFrame:
+    """Publish rows and complete rows of a typing pass as observed metrics.
+
+    The metrics (named ``<prefix>_<id>``) reach query and streaming listeners.
+    The observation also keeps later filters on typed columns (such as
+    ``complete``) above the typing projection: without it the optimizer
+    pushes such filters below the projection and types every field twice.
+    """
+    return typed.observe(
+        f"{prefix}_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("complete").cast("int")).alias("complete"),
+    )
+
+
 def type_readings(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Type every field of raw readings, label congestion and flag completeness.
 
@@ -48,12 +64,13 @@ def type_readings(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """
     extra = [F.col(f).alias(f"raw_{f}") for f in READING_FIELDS] if keep_raw else []
     typed = raw.select(*typed_fields(), *extra)
-    return typed.select(
+    typed = typed.select(
         *TYPED_COLUMNS[:-1],
         congestion_flag(F.col("speed_kmh")).alias("congested"),
         completeness().alias("complete"),
         *[f"raw_{f}" for f in READING_FIELDS if keep_raw],
     )
+    return observe_typing(typed, "readings_typed")
 
 
 def drop_incomplete(typed: DataFrame) -> DataFrame:
