@@ -107,3 +107,30 @@ def test_delivery_batches_per_task_and_retries(spark, small_dir, scratch):
     assert len(stored) == sum(r["requests"] for r in receipts)
     total = sum(len(open(os.path.join(scratch, "sink", n)).read().splitlines()) for n in stored)
     assert total == lines
+
+
+def test_archive_holds_each_record_once_across_a_restart(spark, small_dir, scratch):
+    records = read_messages(spark, f"{small_dir}/messages.parquet")
+    topic, out, ckpt = f"{scratch}/topic", f"{scratch}/archive", f"{scratch}/ckpt"
+    _publish_part(spark, records, topic, scratch, 0, 2)
+    sjobs.archive_stream(message_stream(spark, topic), out, ckpt).wait()
+    # Restarting with nothing new must not archive anything twice.
+    sjobs.archive_stream(message_stream(spark, topic), out, ckpt).wait()
+    _publish_part(spark, records, topic, scratch, 1, 2)
+    sjobs.archive_stream(message_stream(spark, topic), out, ckpt).wait()
+    got = sjobs.read_archive(spark, out)
+    want = records.select(
+        "topic", "partition", "offset", F.col("timestamp").alias("ingest_time"), F.to_date("timestamp").alias("ingest_date"), "value"
+    )
+    assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_congestion_windows_stream_equals_batch_across_batches(spark, small_dir, scratch):
+    records = read_messages(spark, f"{small_dir}/messages.parquet")
+    topic, out, ckpt = f"{scratch}/topic", f"{scratch}/out", f"{scratch}/ckpt"
+    for i in range(3):
+        _publish_part(spark, records, topic, scratch, i, 3)
+    job = sjobs.congestion_window_stream(message_stream(spark, topic, max_files_per_trigger=1), out, ckpt).wait()
+    got = sjobs.read_congestion_windows(spark, out, job.logs["windows"].schema)
+    assert rows_of(got.collect()) == rows_of(q.stream_congestion_windows(spark, small_dir).collect())
+    assert job.query.lastProgress is not None
