@@ -354,3 +354,56 @@ DAILY_MODEL_ERROR_SQL = f"""SELECT model_id, CAST(reading_time AS DATE) AS day,
   sqrt(avg((speed_kmh - prediction) ^ 2)) AS rmse, avg(abs(speed_kmh - prediction)) AS mae,
   avg(CASE WHEN speed_kmh < 15 THEN 1.0 ELSE 0.0 END) AS congested_share
 FROM ({_EVALUATED}) GROUP BY 1, 2"""
+
+
+def scoring_drop_report(typed: DataFrame, models: list[SpeedModel], category_index: DataFrame) -> DataFrame:
+    """Per saved model: readings, readings it would score, and readings dropped by cause.
+
+    ``dropped_category``: a NULL or unseen vehicle or class text under the
+    model's ``skip`` or ``error`` rule (``error`` would stop a scoring job);
+    ``dropped_value``: any other feature NULL or NaN.  A reading failing both
+    counts as a category drop.  One pass over the readings serves every
+    model: each indexer's dictionaries are joined once and every model
+    contributes one small struct per reading, summed map-side.
+    """
+    out = typed
+    lookups: dict[tuple[str, str], str] = {}
+    for m in models:
+        entries = indexer_entries(category_index, m.indexer_id)
+        sizes = dictionary_sizes(m, category_index)
+        for name in m.feature_cols:
+            if name in CATEGORICAL_FEATURES and (m.indexer_id, name) not in lookups:
+                input_col, source = CATEGORICAL_FEATURES[name]
+                col_name = f"_{len(lookups)}_{name}"
+                out = lookup_index(out, entries, input_col, source(), col_name, "keep", sizes[input_col])
+                out = out.withColumn(f"{col_name}_seen", F.col(col_name) < F.lit(sizes[input_col]))
+                lookups[(m.indexer_id, name)] = col_name
+    structs = []
+    for m in models:
+        category_ok = F.lit(True)
+        value_ok = F.lit(True)
+        for name in m.feature_cols:
+            if name in CATEGORICAL_FEATURES:
+                if m.handle_invalid != "keep":
+                    category_ok = category_ok & F.col(f"{lookups[(m.indexer_id, name)]}_seen")
+            else:
+                value_ok = value_ok & is_present(F.col(name).cast("double"))
+        structs.append(
+            F.struct(
+                F.lit(m.model_id).alias("model_id"),
+                F.when(~category_ok, 1).otherwise(0).alias("cat"),
+                F.when(category_ok & ~value_ok, 1).otherwise(0).alias("val"),
+            )
+        )
+    per_model = out.select(F.explode(F.array(*structs)).alias("m")).groupBy("m.model_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum("m.cat").cast("bigint").alias("dropped_category"),
+        F.sum("m.val").cast("bigint").alias("dropped_value"),
+    )
+    return per_model.select(
+        "model_id",
+        "readings",
+        (F.col("readings") - F.col("dropped_category") - F.col("dropped_value")).alias("scored"),
+        "dropped_category",
+        "dropped_value",
+    )

@@ -315,6 +315,12 @@ def batch_speed_scoring(spark: SparkSession, data_dir: str, model_id: str = DEFA
     return scoring.score_speed(_typed(spark, data_dir), model, _category_index(spark, data_dir))
 
 
+def scoring_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per saved model: readings, readings scored and readings dropped by cause."""
+    models = scoring.load_all_speed_models(_models(spark, data_dir))
+    return scoring.scoring_drop_report(_typed(spark, data_dir), models, _category_index(spark, data_dir))
+
+
 def model_features(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Raw and scaled feature lists of each usable reading under a saved model."""
     model = scoring.load_speed_model(_models(spark, data_dir), model_id)

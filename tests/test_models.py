@@ -137,3 +137,22 @@ def test_reloaded_model_predicts_like_the_fitted_one(spark, small_dir, scratch):
     feats = scoring.model_feature_lists(typed, saved.model, saved.category_index)
     ml = pipeline.transform(feats.withColumn("_vec", array_to_vector("scaled"))).select("prediction")
     assert sorted(round(r[0], 9) for r in ml.collect()) == sorted(round(r[0], 9) for r in scored.select("prediction").collect())
+
+
+def test_scoring_drop_report_agrees_with_scoring(spark, small_dir):
+    report = {r["model_id"]: r for r in q.scoring_drop_report(spark, small_dir).collect()}
+    typed = q.readings_typed(spark, small_dir)
+    n = typed.count()
+    models = scoring.load_all_speed_models(q._models(spark, small_dir))
+    cats = q._category_index(spark, small_dir)
+    for m in models:
+        r = report[m.model_id]
+        assert r["readings"] == n
+        assert r["dropped_category"] + r["dropped_value"] + r["scored"] == n
+        if m.handle_invalid != "error":
+            assert r["scored"] == scoring.score_speed(typed, m, cats).count()
+        else:
+            rows = scoring.with_model_features(typed, m, cats, handle_invalid="skip").count()
+            assert r["scored"] == rows
+        if m.handle_invalid == "keep":
+            assert r["dropped_category"] == 0
