@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,7 +32,6 @@ from roadpulse.schema import MEASURES, READING_FIELDS
 from roadpulse.streaming.batchlog import BatchLog
 
 MINUTE_US = 60_000_000
-DROPS_SCHEMA = "records bigint, scored bigint"
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -287,58 +286,66 @@ def scoring_stream(
     trigger: dict = AVAILABLE_NOW,
     deliver=None,
 ) -> StreamJob:
-    """Score every record with a saved speed model and log its points per micro-batch.
+    """Score every record with a saved speed model, logging scored records per micro-batch.
 
     Records are decoded and typed as in batch ingest and scored as in batch
     scoring (the model's parameters and dictionary sizes are read once).
-    Each micro-batch is cached while it writes the scored records, their
-    points and a count of records dropped as undecodable or invalid, each to
-    a batch log (idempotent per batch).  ``deliver``, when given, is called
-    with each batch's points and id (see :mod:`roadpulse.streaming.delivery`)
-    and returns a receipts DataFrame, which is logged too.
+    Each micro-batch is written once to a batch log (idempotent per batch);
+    the counts of records read and scored, gathered by observations on that
+    write, are stored with its commit, so records dropped as undecodable or
+    invalid are counted without another pass.  Points are the scored
+    records' projection (:func:`read_bucket`).  ``deliver``, when given, is
+    called with each batch's points and id (see
+    :mod:`roadpulse.streaming.delivery`) and returns receipts, which are
+    logged too.
     """
     spark = stream.sparkSession
     prepared = PreparedModel(model, category_index)
     typed = ingest_messages(stream)
-    scored_schema = prepared.score(typed).schema
-    points_schema = encode_points(prepared.score(typed), with_ingest_time=True).schema
-    logs = {
-        "scored": BatchLog(f"{output}/scored", scored_schema),
-        "points": BatchLog(f"{output}/points", points_schema),
-        "drops": BatchLog(f"{output}/drops", spark.createDataFrame([], DROPS_SCHEMA).schema),
-    }
+    logs = {"scored": BatchLog(f"{output}/scored", prepared.score(typed).schema)}
     if deliver is not None:
         logs["receipts"] = BatchLog(f"{output}/receipts", RECEIPT_SCHEMA_STRUCT)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        try:
-            scored = prepared.score(batch).persist()
-            logs["scored"].write(scored, batch_id)
-            points = encode_points(scored, with_ingest_time=True)
-            logs["points"].write(points, batch_id)
-            counts = spark.createDataFrame([(batch.count(), scored.count())], DROPS_SCHEMA)
-            logs["drops"].write(counts, batch_id)
-            if deliver is not None:
-                logs["receipts"].write(deliver(points, batch_id), batch_id)
-            scored.unpersist()
-        finally:
+        seen, kept = Observation(), Observation()
+        if deliver is not None:
+            batch = batch.persist()
+        scored = prepared.score(batch.observe(seen, F.count(F.lit(1)).alias("n"))).observe(
+            kept, F.count(F.lit(1)).alias("n")
+        )
+        logs["scored"].write(
+            scored, batch_id, info=lambda: {"records": seen.get.get("n", 0), "scored": kept.get.get("n", 0)}
+        )
+        if deliver is not None:
+            points = encode_points(prepared.score(batch), with_ingest_time=True)
+            logs["receipts"].write(deliver(points, batch_id), batch_id)
             batch.unpersist()
 
     q = _writer(typed, checkpoint, trigger, "append").foreachBatch(write_batch).start()
     return StreamJob(q, output, logs)
 
 
+def scoring_drops(spark: SparkSession, job: StreamJob) -> DataFrame:
+    """Per micro-batch of a scoring job: records read, scored, and dropped as undecodable or invalid."""
+    info = F.from_json("info", "records bigint, scored bigint")
+    return job.logs["scored"].commits(spark).select(
+        "batch_id", info["records"].alias("records"), info["scored"].alias("scored")
+    ).withColumn("dropped", F.col("records") - F.col("scored"))
+
+
 def read_scored(spark: SparkSession, job: StreamJob) -> DataFrame:
     """Scored records of a scoring job: coordinates, reading time, vehicle, class, prediction."""
     return job.logs["scored"].read(spark).select(*SCORED_COLUMNS)
 
 
+def read_points(spark: SparkSession, job: StreamJob) -> DataFrame:
+    """Points of every scored record of a scoring job, with record time."""
+    return encode_points(job.logs["scored"].read(spark).drop("batch_id"), with_ingest_time=True)
+
+
 def read_bucket(spark: SparkSession, job: StreamJob, bucket: DataFrame) -> DataFrame:
     """The bucket after upserting every point the scoring job produced."""
-    points = job.logs["points"].read(spark).drop("batch_id")
-    return upsert_points(bucket, points)
+    return upsert_points(bucket, read_points(spark, job))
 
 
 # --- DuckDB reference SQL (views named after the tables) ---------------------------------

@@ -134,3 +134,20 @@ def test_congestion_windows_stream_equals_batch_across_batches(spark, small_dir,
     got = sjobs.read_congestion_windows(spark, out, job.logs["windows"].schema)
     assert rows_of(got.collect()) == rows_of(q.stream_congestion_windows(spark, small_dir).collect())
     assert job.query.lastProgress is not None
+
+
+def test_scoring_stream_counts_drops_and_upserts_points(spark, small_dir, scratch):
+    records = read_messages(spark, f"{small_dir}/messages.parquet")
+    topic, out, ckpt = f"{scratch}/topic", f"{scratch}/out", f"{scratch}/ckpt"
+    for i in range(2):
+        _publish_part(spark, records, topic, scratch, i, 2)
+    model = q.scoring.load_speed_model(q._models(spark, small_dir), q.DEFAULT_MODEL)
+    job = sjobs.scoring_stream(
+        message_stream(spark, topic, max_files_per_trigger=1), model, q._category_index(spark, small_dir), out, ckpt
+    ).wait()
+    drops = sjobs.scoring_drops(spark, job).collect()
+    assert len(drops) == 2
+    assert sum(r["records"] for r in drops) == records.count()
+    assert sum(r["scored"] for r in drops) == sjobs.read_scored(spark, job).count()
+    bucket = spark.read.parquet(f"{small_dir}/series_points.parquet")
+    assert rows_of(sjobs.read_bucket(spark, job, bucket).collect()) == rows_of(q.point_upsert(spark, small_dir).collect())
