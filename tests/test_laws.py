@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from roadpulse import queries as q
-from roadpulse.operators import approx, sampling
+from roadpulse.operators import sampling
 from roadpulse.operators.prepare import reading_rejects
 from roadpulse.sources import read_raw_readings
 
