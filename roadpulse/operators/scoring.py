@@ -407,3 +407,25 @@ def scoring_drop_report(typed: DataFrame, models: list[SpeedModel], category_ind
         "dropped_category",
         "dropped_value",
     )
+
+_MEASURE_PICK = " ".join(
+    f"WHEN '{m}' THEN t.{m}" for m in ("latitude", "longitude", "speed_kmh", "acceleration", "distance", "odometer", "pos")
+)
+
+SCORING_DROP_REPORT_SQL = f"""WITH t AS (SELECT row_number() OVER () AS rid, * FROM ({TYPED_READINGS_SQL})),
+f AS (
+  SELECT t.rid, m.model_id, m.handle_invalid, m.feature_cols[j] AS name,
+    CASE m.feature_cols[j] WHEN 'id_num' THEN ii.label_index IS NOT NULL WHEN 'type_num' THEN ti.label_index IS NOT NULL END AS seen,
+    CASE m.feature_cols[j] {_MEASURE_PICK} END AS x
+  FROM t CROSS JOIN speed_models m CROSS JOIN LATERAL (SELECT unnest(range(1, len(m.feature_cols) + 1)) AS j) js
+  LEFT JOIN category_index ii ON ii.indexer_id = m.indexer_id AND ii.input_col = 'id' AND ii.label = t.vehicle_id
+  LEFT JOIN category_index ti ON ti.indexer_id = m.indexer_id AND ti.input_col = 'type' AND ti.label = t.vehicle_type),
+r AS (
+  SELECT rid, model_id,
+    bool_and(name NOT IN ('id_num', 'type_num') OR handle_invalid = 'keep' OR seen) AS category_ok,
+    bool_and(name IN ('id_num', 'type_num') OR (x IS NOT NULL AND NOT isnan(x))) AS value_ok
+  FROM f GROUP BY rid, model_id)
+SELECT model_id, count(*) AS readings, count(*) FILTER (WHERE category_ok AND value_ok) AS scored,
+  count(*) FILTER (WHERE NOT category_ok) AS dropped_category,
+  count(*) FILTER (WHERE category_ok AND NOT value_ok) AS dropped_value
+FROM r GROUP BY model_id"""
