@@ -13,7 +13,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from roadpulse.operators.dictionary import fit_dictionaries
 from roadpulse.operators.features import DEFAULT_FEATURES, assemble_features, fit_minmax
 from roadpulse.operators.prepare import complete_readings, type_readings
 from roadpulse.operators.sampling import train_test_split
-from roadpulse.plans.artefacts import new_version, save_table, write_manifest
+from roadpulse.plans.artefacts import latest_version, new_version, save_table, write_manifest
 from roadpulse.plans.training import TRAIN_FEATURES, index_features
 
 SMOOTHING = 1.0
@@ -72,11 +72,11 @@ def fit_multinomial(rows: DataFrame, features_col: str = "scaled", label_col: st
 
     With no rows there is nothing to fit: the model is ``None`` and no class is present.
     """
-    if rows.isEmpty():
-        return None, NaiveBayesParams((), (), ())
     data = rows.select(array_to_vector(features_col).alias("_vec"), F.col(label_col).cast("double").alias("_label"))
+    present = [int(r["_label"]) for r in data.groupBy("_label").count().collect()]
+    if not present:
+        return None, NaiveBayesParams((), (), ())
     model = NaiveBayes(featuresCol="_vec", labelCol="_label", smoothing=SMOOTHING, modelType="multinomial").fit(data)
-    present = [int(r["_label"]) for r in data.select("_label").distinct().collect()]
     pi = model.pi.toArray()
     theta = model.theta.toArray()
     labels = tuple(sorted(present))
@@ -270,3 +270,27 @@ def train_gaussian_classifier(
         return ClassifierTraining(result, folder)
     finally:
         rows.unpersist()
+
+
+@dataclass
+class SavedCongestionModel:
+    """A saved multinomial congestion classifier, loaded for scoring."""
+
+    folder: str
+    params: NaiveBayesParams
+    minmax: DataFrame
+    category_index: DataFrame
+
+
+def load_congestion_model(spark, artefact_base: str) -> SavedCongestionModel:
+    """Load the newest saved multinomial classifier below ``artefact_base``."""
+    folder = latest_version(spark, artefact_base, "congestion_model")
+    model = NaiveBayesModel.load(f"{folder}/naive_bayes")
+    pi, theta = model.pi.toArray(), model.theta.toArray()
+    labels = tuple(range(len(pi)))
+    params = NaiveBayesParams(
+        labels, tuple(float(p) for p in pi), tuple(tuple(float(v) for v in theta[c]) for c in labels)
+    )
+    return SavedCongestionModel(
+        folder, params, spark.read.parquet(f"{folder}/minmax"), spark.read.parquet(f"{folder}/category_index")
+    )

@@ -156,3 +156,13 @@ def test_scoring_drop_report_agrees_with_scoring(spark, small_dir):
             assert r["scored"] == rows
         if m.handle_invalid == "keep":
             assert r["dropped_category"] == 0
+
+
+def test_saved_congestion_model_reloads_with_its_parameters(spark, small_dir, scratch):
+    raw = read_raw_readings(spark, f"{small_dir}/readings.parquet")
+    result = classifier.train_congestion_classifier(raw, scratch)
+    saved = classifier.load_congestion_model(spark, scratch)
+    assert saved.folder == result.artefact
+    assert saved.minmax.count() == len(training.TRAIN_FEATURES)
+    assert saved.params.labels == (0, 1)
+    assert all(math.isclose(sum(math.exp(w) for w in ws), 1.0) for ws in saved.params.log_weights)
