@@ -37,8 +37,13 @@ def parse_messages(records: DataFrame) -> DataFrame:
     return decode_messages(records).select(*COORDINATES, "is_object", *READING_FIELDS)
 
 
-def type_decoded(decoded: DataFrame, keep=("topic", "partition", "offset", "ingest_time", "send_ts")) -> DataFrame:
-    """Type decoded texts exactly as readings are typed, keeping the listed columns."""
+def type_decoded(
+    decoded: DataFrame, keep=("topic", "partition", "offset", "ingest_time", "send_ts"), observed: bool = True
+) -> DataFrame:
+    """Type decoded texts exactly as readings are typed, keeping the listed columns.
+
+    ``observed`` as in :func:`roadpulse.operators.prepare.type_readings`.
+    """
     keep = list(keep)
     typed = decoded.select(*keep, *typed_fields())
     typed = typed.select(
@@ -47,12 +52,12 @@ def type_decoded(decoded: DataFrame, keep=("topic", "partition", "offset", "inge
         congestion_flag(F.col("speed_kmh")).alias("congested"),
         completeness().alias("complete"),
     )
-    return observe_typing(typed, "messages_typed")
+    return observe_typing(typed, "messages_typed") if observed else typed
 
 
-def ingest_messages(records: DataFrame) -> DataFrame:
+def ingest_messages(records: DataFrame, observed: bool = True) -> DataFrame:
     """One typed reading per record, with coordinates, record time and send time."""
-    return type_decoded(decode_messages(records))
+    return type_decoded(decode_messages(records), observed=observed)
 
 
 def message_rejects(records: DataFrame) -> DataFrame:

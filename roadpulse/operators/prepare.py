@@ -56,11 +56,14 @@ def observe_typing(typed: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def type_readings(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
+def type_readings(raw: DataFrame, keep_raw: bool = False, observed: bool = True) -> DataFrame:
     """Type every field of raw readings, label congestion and flag completeness.
 
     One output row per input row.  With ``keep_raw`` the ten raw texts are
-    kept beside the typed columns under a ``raw_`` prefix.
+    kept beside the typed columns under a ``raw_`` prefix.  With ``observed``
+    (for consumers of ``complete``) the pass is observed, see
+    :func:`observe_typing`; consumers of a few typed columns should pass
+    False, so that the fields they do not use are never typed.
     """
     extra = [F.col(f).alias(f"raw_{f}") for f in READING_FIELDS] if keep_raw else []
     typed = raw.select(*typed_fields(), *extra)
@@ -70,7 +73,7 @@ def type_readings(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
         completeness().alias("complete"),
         *[f"raw_{f}" for f in READING_FIELDS if keep_raw],
     )
-    return observe_typing(typed, "readings_typed")
+    return observe_typing(typed, "readings_typed") if observed else typed
 
 
 def drop_incomplete(typed: DataFrame) -> DataFrame:

@@ -40,8 +40,13 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_readings(spark, table_path(data_dir, "readings"))
 
 
-def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.type_readings(_raw(spark, data_dir))
+def _typed(spark: SparkSession, data_dir: str, observed: bool = True) -> DataFrame:
+    return prepare.type_readings(_raw(spark, data_dir), observed=observed)
+
+
+def _typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings for jobs that use a few columns: unused fields are pruned, never typed."""
+    return _typed(spark, data_dir, observed=False)
 
 
 def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +161,7 @@ def vehicle_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles reported with more than one class text."""
-    return aggregates.vehicle_type_conflicts(_typed(spark, data_dir))
+    return aggregates.vehicle_type_conflicts(_typed_columns(spark, data_dir))
 
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,12 +199,12 @@ def approx_speed_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_distinct_vehicles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and approximate distinct vehicles per clock hour."""
-    return approx.distinct_vehicles_by_hour(_typed(spark, data_dir))
+    return approx.distinct_vehicles_by_hour(_typed_columns(spark, data_dir))
 
 
 def approx_top_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vehicles sending the most readings."""
-    return approx.top_vehicles(_typed(spark, data_dir), 10)
+    return approx.top_vehicles(_typed_columns(spark, data_dir), 10)
 
 
 # --- dictionaries and features -------------------------------------------------------
@@ -217,14 +222,14 @@ def _entries(spark: SparkSession, data_dir: str, indexer_id: str) -> DataFrame:
 def index_apply(spark: SparkSession, data_dir: str, indexer_id: str = DEFAULT_INDEXER, handle_invalid: str = "keep") -> DataFrame:
     """Vehicle and class replaced by their indexes in a saved dictionary."""
     entries = _entries(spark, data_dir, indexer_id)
-    out = lookup_index(_typed(spark, data_dir), entries, "id", F.col("vehicle_id"), "id_num", handle_invalid)
+    out = lookup_index(_typed_columns(spark, data_dir), entries, "id", F.col("vehicle_id"), "id_num", handle_invalid)
     out = lookup_index(out, entries, "type", F.col("vehicle_type"), "type_num", handle_invalid)
     return out.select("reading_time", "vehicle_id", "vehicle_type", "id_num", "type_num")
 
 
 def assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered feature lists of readings whose default features are present."""
-    return assemble_features(_typed(spark, data_dir), DEFAULT_FEATURES)
+    return assemble_features(_typed_columns(spark, data_dir), DEFAULT_FEATURES)
 
 
 def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,13 +256,13 @@ def minmax_scaler_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 99th percentile delivery delay per day of record time."""
-    return approx.ingest_lag_quantiles(messages.ingest_messages(_records(spark, data_dir)))
+    return approx.ingest_lag_quantiles(messages.ingest_messages(_records(spark, data_dir), observed=False))
 
 
 def unseen_categories(spark: SparkSession, data_dir: str, indexer_id: str = DEFAULT_INDEXER) -> DataFrame:
     """Vehicle and class texts of readings and messages that a saved dictionary lacks."""
-    stream_typed = messages.ingest_messages(_records(spark, data_dir))
-    return unseen_labels(_typed(spark, data_dir), stream_typed, _entries(spark, data_dir, indexer_id))
+    stream_typed = messages.ingest_messages(_records(spark, data_dir), observed=False)
+    return unseen_labels(_typed_columns(spark, data_dir), stream_typed, _entries(spark, data_dir, indexer_id))
 
 
 # --- messages ------------------------------------------------------------------------
@@ -312,19 +317,19 @@ def _category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_speed_scoring(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Predicted speed of every usable reading under a saved model."""
     model = scoring.load_speed_model(_models(spark, data_dir), model_id)
-    return scoring.score_speed(_typed(spark, data_dir), model, _category_index(spark, data_dir))
+    return scoring.score_speed(_typed_columns(spark, data_dir), model, _category_index(spark, data_dir))
 
 
 def scoring_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved model: readings, readings scored and readings dropped by cause."""
     models = scoring.load_all_speed_models(_models(spark, data_dir))
-    return scoring.scoring_drop_report(_typed(spark, data_dir), models, _category_index(spark, data_dir))
+    return scoring.scoring_drop_report(_typed_columns(spark, data_dir), models, _category_index(spark, data_dir))
 
 
 def model_features(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Raw and scaled feature lists of each usable reading under a saved model."""
     model = scoring.load_speed_model(_models(spark, data_dir), model_id)
-    return scoring.model_feature_lists(_typed(spark, data_dir), model, _category_index(spark, data_dir))
+    return scoring.model_feature_lists(_typed_columns(spark, data_dir), model, _category_index(spark, data_dir))
 
 
 def _all_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
