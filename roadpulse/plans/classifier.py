@@ -160,7 +160,8 @@ def train_congestion_classifier(
 def unit_scaled_rows(raw: DataFrame, columns=DEFAULT_FEATURES) -> DataFrame:
     """Readings with default features rescaled into [0, 1] (minima and maxima over all rows),
     labelled by congestion, keeping only rows whose scaled elements are finite."""
-    assembled = assemble_features(type_readings(raw), columns, keep=("reading_time", "vehicle_id", "congested"))
+    typed = type_readings(raw, observed=False)
+    assembled = assemble_features(typed, columns, keep=("reading_time", "vehicle_id", "congested"))
     scaled = fit_minmax(assembled, columns).transform(assembled)
     return scaled.filter(_finite_elements("scaled", len(columns)))
 
@@ -249,7 +250,7 @@ def train_gaussian_classifier(
     feature compares as not greater, so it gets class 0).
     """
     spark = raw.sparkSession
-    assembled = assemble_features(type_readings(raw), columns, keep=("congested",))
+    assembled = assemble_features(type_readings(raw, observed=False), columns, keep=("congested",))
     rows = train_test_split(assembled, train_fraction, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = rows.filter((F.col("split") == "train") & _finite_elements("features", len(columns)))
