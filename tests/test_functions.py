@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from roadpulse import queries as q
 from roadpulse.functions import (
     format_batch_time,
     format_stream_time,
@@ -110,3 +111,22 @@ def test_decode_messages_edge_payloads(spark):
     assert out[0]["send_ts"] == 1709280000
     assert out[1]["id"] == "veh_é"
     assert all(r["id"] is None for r in out[2:])
+
+
+def test_hour_day_and_text_jobs_do_not_depend_on_session_zone(spark, small_dir):
+    def snapshot():
+        return (
+            sorted(tuple(r) for r in q.congestion_by_hour(spark, small_dir).collect()),
+            sorted(tuple(r) for r in q.vehicle_daily_distance(spark, small_dir).collect()),
+            sorted(tuple(r)[2:] for r in q.format_time(spark, small_dir).collect() if r[1] is not None),
+        )
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "America/Denver")
+        denver = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == denver
