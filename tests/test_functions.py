@@ -125,8 +125,8 @@ def test_hour_day_and_text_jobs_do_not_depend_on_session_zone(spark, small_dir):
     try:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         utc = snapshot()
-        spark.conf.set("spark.sql.session.timeZone", "America/Denver")
-        denver = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        other = snapshot()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    assert utc == denver
+    assert utc == other
