@@ -4,7 +4,7 @@ Every job keeps a checkpoint, so a restart resumes from the last committed
 micro-batch.  Stateless jobs use Spark's exactly-once file sink.  Stateful
 jobs run a streaming aggregation in update mode and hand each micro-batch's
 changed rows to a :class:`BatchLog`; the final table is the newest row per
-key.  No job uses a watermark: late readings count however late they
+key.  No job uses a watermark: late readings count however
 late they are, so state is kept per key (reading identity, window, vehicle,
 or vehicle-and-bucket), which grows with the distinct keys, not the
 records.  On a cluster, run stateful jobs with the RocksDB state store.
