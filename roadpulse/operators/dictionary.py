@@ -54,9 +54,10 @@ def rank_labels(freq: DataFrame) -> DataFrame:
     spark = freq.sparkSession
     checkpoint_root(spark)
     order = [F.col("input_col"), F.col("frequency").desc(), F.col("label")]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # No fixed partition count: adaptive execution may merge neighbouring
+    # ranges, which keeps them in order.
     ordered = (
-        freq.repartitionByRange(parts, *order)
+        freq.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select(
             "input_col",

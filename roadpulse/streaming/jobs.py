@@ -55,8 +55,26 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict, mode: str):
     return df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
-def _start_logged(df: DataFrame, log: BatchLog, checkpoint: str, trigger: dict, mode: str = "update") -> StreamingQuery:
-    return _writer(df, checkpoint, trigger, mode).foreachBatch(log.write).start()
+def _start_logged(
+    df: DataFrame, log: BatchLog, checkpoint: str, trigger: dict, mode: str = "update", state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a stateful job whose state is split into ``state_partitions`` parts.
+
+    The number of state partitions is fixed when a query first starts (and
+    kept in its checkpoint).  It defaults to the cluster's parallelism, one
+    state partition per core, rather than the session's shuffle setting.
+    Spark copies the session's settings when a query starts, so the setting
+    is applied for the start only and the caller's session is left as it was.
+    """
+    spark = df.sparkSession
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(parts))
+    try:
+        return _writer(df, checkpoint, trigger, mode).foreachBatch(log.write).start()
+    finally:
+        spark.conf.set(key, before)
 
 
 # --- stateless jobs: typed table and raw archive -----------------------------------
