@@ -32,11 +32,12 @@ ACCURACY_SCHEMA = "split string, rows bigint, congested_rows bigint, accuracy do
 
 @dataclass(frozen=True)
 class NaiveBayesParams:
-    """Log priors and per-feature log weights of the classes present."""
+    """Log priors and per-feature log weights of the classes present, with their row counts."""
 
     labels: tuple
     log_prior: tuple
     log_weights: tuple
+    rows: tuple = ()
 
     def scores(self, x: Column, n_features: int) -> dict:
         out = {}
@@ -73,17 +74,18 @@ def fit_multinomial(rows: DataFrame, features_col: str = "scaled", label_col: st
     With no rows there is nothing to fit: the model is ``None`` and no class is present.
     """
     data = rows.select(array_to_vector(features_col).alias("_vec"), F.col(label_col).cast("double").alias("_label"))
-    present = [int(r["_label"]) for r in data.groupBy("_label").count().collect()]
-    if not present:
+    counts = {int(r["_label"]): r["count"] for r in data.groupBy("_label").count().collect()}
+    if not counts:
         return None, NaiveBayesParams((), (), ())
     model = NaiveBayes(featuresCol="_vec", labelCol="_label", smoothing=SMOOTHING, modelType="multinomial").fit(data)
     pi = model.pi.toArray()
     theta = model.theta.toArray()
-    labels = tuple(sorted(present))
+    labels = tuple(sorted(counts))
     params = NaiveBayesParams(
         labels,
         tuple(float(pi[c]) for c in labels),
         tuple(tuple(float(v) for v in theta[c]) for c in labels),
+        tuple(int(counts[c]) for c in labels),
     )
     return model, params
 
@@ -166,20 +168,22 @@ def unit_scaled_rows(raw: DataFrame, columns=DEFAULT_FEATURES) -> DataFrame:
     return scaled.filter(_finite_elements("scaled", len(columns)))
 
 
-def congestion_model_table(rows: DataFrame, params: NaiveBayesParams) -> DataFrame:
-    """label, rows, log_prior and log_weights per class present."""
-    counts = rows.groupBy(F.col("congested").alias("label")).agg(F.count(F.lit(1)).alias("rows"))
-    fitted = rows.sparkSession.createDataFrame(
-        [(c, p, list(w)) for c, p, w in zip(params.labels, params.log_prior, params.log_weights)],
-        "label int, log_prior double, log_weights array<double>",
+def congestion_model_table(spark, params: NaiveBayesParams) -> DataFrame:
+    """label, rows, log_prior and log_weights per class present (the fitted parameters as rows)."""
+    return spark.createDataFrame(
+        [(c, n, p, list(w)) for c, n, p, w in zip(params.labels, params.rows, params.log_prior, params.log_weights)],
+        "label int, rows bigint, log_prior double, log_weights array<double>",
     )
-    return counts.join(F.broadcast(fitted), "label").select("label", "rows", "log_prior", "log_weights")
 
 
 def fit_congestion_model(raw: DataFrame, artefact_base: str | None = None):
     """Fit multinomial naive Bayes on all unit-scaled readings; optionally save it."""
-    rows = unit_scaled_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    model, params = fit_multinomial(rows)
+    rows = unit_scaled_rows(raw)
+    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model, params = fit_multinomial(cached)
+    finally:
+        cached.unpersist()
     if artefact_base and model is not None:
         version, folder = new_version(artefact_base)
         model.write().save(f"{folder}/naive_bayes")
@@ -289,9 +293,7 @@ def load_congestion_model(spark, artefact_base: str) -> SavedCongestionModel:
     model = NaiveBayesModel.load(f"{folder}/naive_bayes")
     pi, theta = model.pi.toArray(), model.theta.toArray()
     labels = tuple(range(len(pi)))
-    params = NaiveBayesParams(
-        labels, tuple(float(p) for p in pi), tuple(tuple(float(v) for v in theta[c]) for c in labels)
-    )
+    params = NaiveBayesParams(labels, tuple(float(p) for p in pi), tuple(tuple(float(v) for v in theta[c]) for c in labels))
     return SavedCongestionModel(
         folder, params, spark.read.parquet(f"{folder}/minmax"), spark.read.parquet(f"{folder}/category_index")
     )

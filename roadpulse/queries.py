@@ -417,7 +417,7 @@ def train_congestion_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 def congestion_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Priors and weights of multinomial naive Bayes on unit-scaled readings."""
     rows, params = classifier.fit_congestion_model(_raw(spark, data_dir), new_work_dir(spark, "congestion-nb"))
-    return classifier.congestion_model_table(rows, params)
+    return classifier.congestion_model_table(spark, params)
 
 
 def congestion_predict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,3 +166,13 @@ def test_saved_congestion_model_reloads_with_its_parameters(spark, small_dir, sc
     assert saved.minmax.count() == len(training.TRAIN_FEATURES)
     assert saved.params.labels == (0, 1)
     assert all(math.isclose(sum(math.exp(w) for w in ws), 1.0) for ws in saved.params.log_weights)
+
+
+def test_congestion_model_table_reports_class_rows(spark):
+    rows = spark.createDataFrame(
+        [([3.0, 1.0], 0), ([2.0, 0.0], 0), ([0.0, 2.0], 1)], "scaled array<double>, congested int"
+    )
+    _, params = classifier.fit_multinomial(rows)
+    table = {r["label"]: r for r in classifier.congestion_model_table(spark, params).collect()}
+    assert table[0]["rows"] == 2 and table[1]["rows"] == 1
+    assert math.isclose(table[0]["log_prior"], math.log(3 / 5))
