@@ -56,7 +56,12 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict, mode: str):
 
 
 def _start_logged(
-    df: DataFrame, log: BatchLog, checkpoint: str, trigger: dict, mode: str = "update", state_partitions: int | None = None
+    df: DataFrame,
+    log: BatchLog,
+    checkpoint: str,
+    trigger: dict,
+    mode: str = "update",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stateful job whose state is split into ``state_partitions`` parts.
 
@@ -87,7 +92,12 @@ def ingest_stream(stream: DataFrame, table: str, checkpoint: str, trigger: dict
     return StreamJob(q, table)
 
 
-def archive_stream(stream: DataFrame, folder: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamJob:
+def archive_stream(
+    stream: DataFrame,
+    folder: str,
+    checkpoint: str,
+    trigger: dict = AVAILABLE_NOW,
+) -> StreamJob:
     """Archive every raw record unchanged, partitioned by the UTC date of its record time."""
     archived = stream.withColumn("ingest_date", utc_date(F.col("timestamp")))
     q = (
@@ -114,7 +124,13 @@ def _objects(stream: DataFrame) -> DataFrame:
     return decode_messages(stream).filter(F.col("is_object"))
 
 
-def dedup_stream(stream: DataFrame, output: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamJob:
+def dedup_stream(
+    stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: dict = AVAILABLE_NOW,
+    state_partitions: int | None = None,
+) -> StreamJob:
     """Keep, per reading identity, the earliest record by (ingest_time, partition, offset).
 
     State holds one small struct per distinct reading; a replay arriving days
@@ -124,7 +140,8 @@ def dedup_stream(stream: DataFrame, output: str, checkpoint: str, trigger: dict
         F.min(F.struct("ingest_time", "partition", "offset", "topic")).alias("first")
     )
     log = BatchLog(f"{output}/firsts", firsts.schema)
-    return StreamJob(_start_logged(firsts, log, checkpoint, trigger), output, {"firsts": log})
+    query = _start_logged(firsts, log, checkpoint, trigger, state_partitions=state_partitions)
+    return StreamJob(query, output, {"firsts": log})
 
 
 def read_dedup(spark: SparkSession, output: str, schema) -> DataFrame:
@@ -145,19 +162,26 @@ def _distinct_complete(stream: DataFrame) -> DataFrame:
 
 
 def congestion_window_stream(
-    stream: DataFrame, output: str, checkpoint: str, window_seconds: float = 2, trigger: dict = AVAILABLE_NOW
+    stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    window_seconds: float = 2,
+    trigger: dict = AVAILABLE_NOW,
+    state_partitions: int | None = None,
 ) -> StreamJob:
     """Rows, congested rows and finite-speed sums per reading-time window of distinct complete readings."""
     length = int(round(window_seconds * 1_000_000))
     speed = finite(F.col("speed_kmh"))
-    agg = _distinct_complete(stream).groupBy(floor_to_micros(F.col("reading_time"), length).alias("window_start")).agg(
+    window_start = floor_to_micros(F.col("reading_time"), length).alias("window_start")
+    agg = _distinct_complete(stream).groupBy(window_start).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("congested").cast("bigint").alias("congested_rows"),
         F.sum(speed).alias("speed_sum"),
         F.count(speed).alias("speed_count"),
     )
     log = BatchLog(f"{output}/windows", agg.schema)
-    return StreamJob(_start_logged(agg, log, checkpoint, trigger), output, {"windows": log})
+    query = _start_logged(agg, log, checkpoint, trigger, state_partitions=state_partitions)
+    return StreamJob(query, output, {"windows": log})
 
 
 def read_congestion_windows(spark: SparkSession, output: str, schema, window_seconds: float = 2) -> DataFrame:
@@ -172,14 +196,21 @@ def read_congestion_windows(spark: SparkSession, output: str, schema, window_sec
     )
 
 
-def speed_quantile_stream(stream: DataFrame, output: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamJob:
+def speed_quantile_stream(
+    stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: dict = AVAILABLE_NOW,
+    state_partitions: int | None = None,
+) -> StreamJob:
     """Exact rows and approximate p50 / p95 of finite speeds per minute of reading time."""
     rows = _distinct_complete(stream).filter(finite(F.col("speed_kmh")).isNotNull())
     agg = rows.groupBy(floor_to_micros(F.col("reading_time"), MINUTE_US).alias("window_start")).agg(
         F.count(F.lit(1)).alias("rows"), F.percentile_approx("speed_kmh", [0.5, 0.95], 1000).alias("q")
     )
     log = BatchLog(f"{output}/quantiles", agg.schema)
-    return StreamJob(_start_logged(agg, log, checkpoint, trigger), output, {"quantiles": log})
+    query = _start_logged(agg, log, checkpoint, trigger, state_partitions=state_partitions)
+    return StreamJob(query, output, {"quantiles": log})
 
 
 def read_speed_quantiles(spark: SparkSession, output: str, schema) -> DataFrame:
@@ -187,7 +218,13 @@ def read_speed_quantiles(spark: SparkSession, output: str, schema) -> DataFrame:
     return q.select("window_start", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
 
 
-def lag_window_stream(stream: DataFrame, output: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamJob:
+def lag_window_stream(
+    stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: dict = AVAILABLE_NOW,
+    state_partitions: int | None = None,
+) -> StreamJob:
     """Delivery delay per minute of record time, over every record with a reading time."""
     typed = ingest_messages(stream).filter(F.col("reading_time").isNotNull())
     lag = (F.unix_micros("ingest_time") - F.unix_micros("reading_time")) / F.lit(1e6)
@@ -199,7 +236,8 @@ def lag_window_stream(stream: DataFrame, output: str, checkpoint: str, trigger:
         F.sum(F.when(lag < 0, 1).otherwise(0)).cast("bigint").alias("negative_records"),
     )
     log = BatchLog(f"{output}/lag", agg.schema)
-    return StreamJob(_start_logged(agg, log, checkpoint, trigger), output, {"lag": log})
+    query = _start_logged(agg, log, checkpoint, trigger, state_partitions=state_partitions)
+    return StreamJob(query, output, {"lag": log})
 
 
 def read_lag_windows(spark: SparkSession, output: str, schema) -> DataFrame:
@@ -221,6 +259,7 @@ def model_error_stream(
     output: str,
     checkpoint: str,
     trigger: dict = AVAILABLE_NOW,
+    state_partitions: int | None = None,
 ) -> StreamJob:
     """Live error of a saved speed model per minute of reading time (distinct complete readings).
 
@@ -237,7 +276,8 @@ def model_error_stream(
         F.sum(e).alias("se"),
     )
     log = BatchLog(f"{output}/errors", agg.schema)
-    return StreamJob(_start_logged(agg, log, checkpoint, trigger), output, {"errors": log})
+    query = _start_logged(agg, log, checkpoint, trigger, state_partitions=state_partitions)
+    return StreamJob(query, output, {"errors": log})
 
 
 def read_model_error_windows(spark: SparkSession, output: str, schema) -> DataFrame:
@@ -257,12 +297,19 @@ def read_model_error_windows(spark: SparkSession, output: str, schema) -> DataFr
 LATEST_ORDER = ("reading_time", "odometer", "speed_kmh", "latitude", "longitude", "vehicle_type")
 
 
-def latest_position_stream(stream: DataFrame, output: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamJob:
+def latest_position_stream(
+    stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: dict = AVAILABLE_NOW,
+    state_partitions: int | None = None,
+) -> StreamJob:
     """Per vehicle, the complete reading with the greatest time (ties as in the batch job)."""
     typed = ingest_messages(stream).filter(F.col("complete"))
     agg = typed.groupBy("vehicle_id").agg(F.max(F.struct(*LATEST_ORDER)).alias("r"))
     log = BatchLog(f"{output}/latest", agg.schema)
-    return StreamJob(_start_logged(agg, log, checkpoint, trigger), output, {"latest": log})
+    query = _start_logged(agg, log, checkpoint, trigger, state_partitions=state_partitions)
+    return StreamJob(query, output, {"latest": log})
 
 
 def read_latest_positions(spark: SparkSession, output: str, schema) -> DataFrame:
@@ -273,7 +320,12 @@ def read_latest_positions(spark: SparkSession, output: str, schema) -> DataFrame
 
 
 def session_stream(
-    stream: DataFrame, output: str, checkpoint: str, gap_seconds: float = 1800, trigger: dict = AVAILABLE_NOW
+    stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    gap_seconds: float = 1800,
+    trigger: dict = AVAILABLE_NOW,
+    state_partitions: int | None = None,
 ) -> StreamJob:
     """Maintain per-vehicle, per-``gap`` segments of distinct complete readings.
 
@@ -282,7 +334,8 @@ def session_stream(
     """
     segments = session_segments(_distinct_complete(stream), gap_seconds)
     log = BatchLog(f"{output}/segments", segments.schema)
-    return StreamJob(_start_logged(segments, log, checkpoint, trigger), output, {"segments": log})
+    query = _start_logged(segments, log, checkpoint, trigger, state_partitions=state_partitions)
+    return StreamJob(query, output, {"segments": log})
 
 
 def read_sessions(spark: SparkSession, output: str, schema, gap_seconds: float = 1800) -> DataFrame:
