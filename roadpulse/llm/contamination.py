@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,6 +123,17 @@ def find_items(data: np.ndarray, offsets: np.ndarray, index: Index) -> list[tupl
     return [(r, i, *match) for (r, i), match in sorted(found.items())]
 
 
+def _indexes(benchmark: DataFrame, max_edit_share: float, min_item_bytes: int, block_bytes: int) -> Iterator[Broadcast[Index]]:
+    """The benchmark as indexes of about ``block_bytes`` of text each."""
+    usable = benchmark.where(F.octet_length("text") >= max(min_item_bytes, Q)).select("item_id", "text")
+    total = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-total // block_bytes)
+    for b in range(blocks):
+        rows = usable.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == b).collect()
+        if rows:
+            yield benchmark.sparkSession.sparkContext.broadcast(build_index([tuple(r) for r in rows], max_edit_share))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.08, min_item_bytes: int = 40, block_bytes: int = 8 << 20) -> DataFrame:
     """Which benchmark items appear in which documents: ``doc_id``, ``item_id``, ``edits``, ``end_byte``.
 
@@ -131,17 +143,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.
     Items with the same text are each reported.  A large benchmark is compared in blocks
     of about ``block_bytes``, each sent to all tasks, so no task holds all of it.
     """
-    spark = docs.sparkSession
-    usable = benchmark.where(F.octet_length("text") >= max(min_item_bytes, Q)).select("item_id", "text")
-    total = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-total // block_bytes)
     schema = "doc_id long, item_id long, edits int, end_byte long"
-    leaks = spark.createDataFrame([], schema)
-    for b in range(blocks):
-        rows = usable.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == b).collect()
-        if not rows:
-            continue
-        index = spark.sparkContext.broadcast(build_index([tuple(r) for r in rows], max_edit_share))
+    leaks = docs.sparkSession.createDataFrame([], schema)
+    for index in _indexes(benchmark, max_edit_share, min_item_bytes, block_bytes):
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -160,3 +164,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.
 
         leaks = leaks.union(docs.select("doc_id", "text").mapInArrow(search, schema))
     return leaks
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.08, min_item_bytes: int = 40, block_bytes: int = 8 << 20) -> DataFrame:
+    """The rows of ``docs`` in which no benchmark item appears, all columns kept; see :func:`find_leaks`."""
+    for index in _indexes(benchmark, max_edit_share, min_item_bytes, block_bytes):
+
+        def clean(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in tx.slices(batch, "text"):
+                    leaking = [row for row, *_ in find_items(*tx.flat(part["text"]), index.value)]
+                    keep = np.ones(part.num_rows, bool)
+                    keep[leaking] = False
+                    yield part.filter(pa.array(keep))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs

@@ -31,7 +31,7 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSource
 
 SCHEMA = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 _URN = "urn:page:"
-_HEADER = struct.Struct("<4sIBBH2sHII")  # gzip header with one extra field: packed and unpacked size
+_HEADER = "<4sIBBH2sHII"  # gzip header with one extra field: packed and unpacked size
 _HEADER_FIELDS = {"record_type": "WARC-Type", "url": "WARC-Target-URI", "payload_digest": "WARC-Payload-Digest"}
 
 
@@ -45,8 +45,8 @@ def pack_member(head: bytes, body: bytes) -> bytes:
     packer = zlib.compressobj(4, zlib.DEFLATED, -15)
     packed = packer.compress(head) + packer.flush(zlib.Z_SYNC_FLUSH) + packer.compress(body) + packer.flush()
     whole = head + body
-    size = _HEADER.size + len(packed) + 8
-    return _HEADER.pack(b"\x1f\x8b\x08\x04", 0, 0, 255, 12, b"sl", 8, size, len(whole)) + packed + struct.pack("<II", zlib.crc32(whole), len(whole) & 0xFFFFFFFF)
+    size = struct.calcsize(_HEADER) + len(packed) + 8
+    return struct.pack(_HEADER, b"\x1f\x8b\x08\x04", 0, 0, 255, 12, b"sl", 8, size, len(whole)) + packed + struct.pack("<II", zlib.crc32(whole), len(whole) & 0xFFFFFFFF)
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, named: str, refers_to: int | None) -> bytes:
@@ -152,7 +152,7 @@ class WarcReader(DataSourceReader):
         with store.open_input_file(f"{folder}/{piece.file}") as f:
             f.seek(piece.start)
             while f.tell() < piece.end:
-                size = _HEADER.unpack(header := f.read(_HEADER.size))[7]
+                size = struct.unpack(_HEADER, header := f.read(struct.calcsize(_HEADER)))[7]
                 row = self.unpack(f.read(size - len(header)))
                 if row is not None:
                     yield row
