@@ -10,7 +10,11 @@ some notice of that family.  All work on the corpus stays in the JVM.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -31,6 +35,9 @@ NOTICES = {
     "CC BY-NC": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 }
 FAMILIES = ("unknown", *NOTICES)
+# Words too common to tell a notice from other text.
+COMMON_WORDS = frozenset("a and any are be by can for in is it may not of or that the this to under with you".split())
+MIN_TEMPLATE_SHARE = 0.6
 
 
 @dataclass(frozen=True)
@@ -78,7 +85,7 @@ def template_share(words: Column, pairs: Column) -> Column:
     return F.size(F.array_intersect(pairs, word_runs(words, 2))) / F.size(pairs)
 
 
-def train(docs: DataFrame, variants: int = 60, sample: int = 2000, features: int = 1 << 16, false_share: float = 0.0005) -> LicenceModel:
+def train(docs: DataFrame, variants: int = 60, sample: int = 2000, features: int = 1 << 14, false_share: float = 0.0005) -> LicenceModel:
     """Fit the classifier on ``variants`` of each notice with words missing, and lines of about ``sample`` documents.
 
     The threshold is what only ``false_share`` of the sampled lines exceed, one half at least.
@@ -95,20 +102,41 @@ def train(docs: DataFrame, variants: int = 60, sample: int = 2000, features: int
     # Sampled lines that are notices themselves would teach the wrong class.
     looks_licensed = F.exists(F.col("words"), lambda w: w.startswith("licen") | w.isin("redistribute", "redistribution", "hereby"))
     ordinary = lines.where(~looks_licensed).select(F.lit(0.0).alias("label"), F.slice("words", 1, 2000).alias("words"))
-    training = _featured(positive.union(ordinary), features).select("label", "features")
-    model = LogisticRegression(maxIter=60, regParam=1e-4, standardization=False, family="multinomial").fit(training)
+    training = _featured(positive.union(ordinary), features).select("label", "features").persist()
+    model = LogisticRegression(maxIter=30, regParam=1e-4, standardization=False, family="multinomial").fit(training)
     surest = F.array_max(F.slice(vector_to_array("probability"), 2, len(FAMILIES)))
     found = model.transform(training.where("label = 0")).select(surest.alias("p")).approxQuantile("p", [1 - false_share], 0.0001)
     return LicenceModel(model, max([0.5, *found]), features)
 
 
-def find_licences(docs: DataFrame, model: LicenceModel, min_template_share: float = 0.6) -> DataFrame:
+def telling_words(min_template_share: float) -> list[str]:
+    """Words of which a paragraph must hold one at least to be confirmed by any notice.
+
+    For each notice they are in so many of its word pairs that the others are too few to confirm it.
+    """
+    notices = [re.findall("[a-z0-9]+", n.lower()) for group in NOTICES.values() for n in group]
+    spread = Counter(w for words in notices for w in set(words))
+    chosen: set[str] = set()
+    for words in notices:
+        pairs = set(zip(words[:-1], words[1:], strict=True))
+        for word in sorted(set(words), key=lambda w: (w in COMMON_WORDS, -spread[w], -len(w), w)):
+            if sum(not chosen.intersection(p) for p in pairs) < min_template_share * len(pairs):
+                break
+            chosen.add(word)
+    return sorted(w for w in chosen if not any(other in w and other != w for other in chosen))
+
+
+def find_licences(docs: DataFrame, model: LicenceModel, min_template_share: float = MIN_TEMPLATE_SHARE) -> DataFrame:
     """Licence notices: ``doc_id``, ``paragraph`` (line number from 0), ``family``, ``probability``, ``template_share``.
 
     One row for each notice; documents without one have no row. NULL and empty texts have none. Repeated rows repeat
     their notices.
     """
-    scored = model.classifier.transform(_featured(_paragraphs(docs), model.features)).withColumn("chances", vector_to_array("probability"))
+    needed = telling_words(min_template_share)
+    # Text without any of these words cannot be confirmed below, so it need not be classified.
+    has_word = lambda text: F.exists(F.array(F.lower(text)), lambda low: reduce(or_, [F.contains(low, F.lit(w)) for w in needed]))
+    candidates = _paragraphs(docs.where(has_word(F.col("text")))).where(has_word(F.col("line")))
+    scored = model.classifier.transform(_featured(candidates, model.features)).withColumn("chances", vector_to_array("probability"))
     likely = scored.where((F.col("prediction") > 0) & (F.array_max("chances") >= model.threshold)).select("doc_id", "paragraph", "words", F.col("prediction").cast("int").alias("label"), F.array_max("chances").alias("probability"))
     families = F.array(*[F.lit(f) for f in FAMILIES])
     # The templates are a fixed handful of rows.
