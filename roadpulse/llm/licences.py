@@ -119,7 +119,7 @@ def telling_words(min_template_share: float) -> list[str]:
     chosen: set[str] = set()
     for words in notices:
         pairs = set(zip(words[:-1], words[1:], strict=True))
-        for word in sorted(set(words), key=lambda w: (w in COMMON_WORDS, -spread[w], -len(w), w)):
+        for word in sorted(set(words), key=lambda w: (w in COMMON_WORDS, w.isdigit(), -spread[w], -len(w), w)):
             if sum(not chosen.intersection(p) for p in pairs) < min_template_share * len(pairs):
                 break
             chosen.add(word)

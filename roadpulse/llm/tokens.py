@@ -128,7 +128,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, done = Encoder(model.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for piece in tx.slices(batch, "text", 8 << 20):
+            for piece in tx.slices(batch, "text"):
                 ids, sizes = encoder.encode(piece["text"])
                 ends = np.cumsum(sizes + 1)
                 closed = np.insert(ids, np.cumsum(sizes), end_id)
