@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import contamination, licences, mixing, neardup, quality, sharding, tokens, toxicity, warc
+from roadpulse.llm import contamination, licences, mixing, neardup, quality, sharding, substrings, tokens, toxicity, warc
 from roadpulse.session import new_work_dir, table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -43,6 +43,12 @@ def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return tokens.id_checksums(tokens.read_token_store(spark, path))
 
 
+def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that appeared before."""
+    cut = substrings.without_repeats(_table(spark, data_dir, "documents"), 100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside the held-out fifth."""
     docs = _table(spark, data_dir, "documents")
