@@ -80,19 +80,21 @@ def common_intervals(codes: np.ndarray, length: int) -> tuple[np.ndarray, np.nda
     before = codes[order - 1]  # the Burrows-Wheeler transform
     # Putting its code before suffix i gives suffix extended[i]; source is the way back.
     extended = place[order - 1]
-    source = np.empty(n, np.int64)
+    source = np.empty(n, np.int32)
     source[extended] = np.arange(n)
     head = before[source]
     cut = np.append(True, head[1:] != head[:-1])  # where an interval of length 1 begins
     together = np.flatnonzero(~cut)
+    here, above = source[together], source[together - 1]
     for _ in range(1, length):
         if not len(together):
             break
-        interval = np.cumsum(cut)
+        interval = np.cumsum(cut, dtype=np.int32)
         # Neighbours stay together if their rests are in one interval of the length before.
-        apart = interval[source[together]] != interval[source[together - 1]]
-        cut[together[apart]] = True
-        together = together[~apart]
+        same = interval[here] == interval[above]
+        if not same.all():
+            cut[together[~same]] = True
+            together, here, above = together[same], here[same], above[same]
     return order, np.cumsum(cut)
 
 
@@ -117,7 +119,7 @@ def later_repeats(doc: np.ndarray, first: np.ndarray, bodies: list[bytes], lengt
     return body[new], start[new], start[last] + length
 
 
-def repeated_ranges(docs: DataFrame, length: int = 100, batch_bytes: int = 2 << 20) -> DataFrame:
+def repeated_ranges(docs: DataFrame, length: int = 100, batch_bytes: int = 1 << 19) -> DataFrame:
     """Byte ranges to remove: ``doc_id``, ``start``, ``end``; they may overlap."""
     spark = docs.sparkSession
 
