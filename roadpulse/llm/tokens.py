@@ -10,6 +10,7 @@ ids of earlier parts, and ``part_start`` ids of its own.
 from __future__ import annotations
 
 import json
+import os
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -53,7 +54,7 @@ class Encoder:
     where a newer piece takes the place of an older one, so memory is bounded.
     """
 
-    def __init__(self, model: str, bits: int = 21):
+    def __init__(self, model: str, bits: int = 20):
         self.tokenizer = Tokenizer.from_str(model)
         self.by_piece = splits_at_spaces(model)
         marks = [t for t in json.loads(model).get("added_tokens", []) if t.get("special")]
@@ -126,9 +127,10 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         encoder, part, done = Encoder(model.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for piece in tx.slices(batch, "text"):
+            for piece in tx.slices(batch, "text", 2 << 20):
                 ids, sizes = encoder.encode(piece["text"])
                 ends = np.cumsum(sizes + 1)
                 closed = np.insert(ids, np.cumsum(sizes), end_id)
