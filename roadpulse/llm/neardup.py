@@ -1,8 +1,9 @@
 """Near-duplicate documents: components of texts that share most of their word shingles.
 
-A text's signature has ``chunks * 4`` MinHash values of 16 bits.  Two signatures within the distance threshold
-agree, by the pigeonhole principle, in some chunk of four values but for one at most.  So each chunk is looked up
-four times, each time with another value left out, and any two such texts meet under a common key.
+A text's signature is a row of 16-bit MinHash values, of which the first are cut into chunks of four.  Two texts that
+differ in fewer than two values for each chunk agree, by the pigeonhole principle, in some chunk but for one value at
+most.  So each chunk is looked up four times, each time with another value left out, and any two such texts meet under
+a common key.
 
 Pairs are never listed group by group.  First each text is compared with the smallest text under each of its keys;
 that joins large groups of copies at a cost in proportion to their size.  Only where texts under one key are still in
@@ -30,12 +31,16 @@ ROW = 4  # values in a chunk
 
 @dataclass(frozen=True)
 class Settings:
-    """``similarity`` in percent; ``max_distance`` of the ``chunks * 4`` signature values may differ."""
+    """``similarity`` in percent; ``max_distance`` of the ``values`` of two signatures may differ.
+
+    A pair at the least similarity differs in a quarter of the values, 32 of 128 give or take 5.
+    """
 
     width: int = 5
     similarity: int = 75
     chunks: int = 10
-    max_distance: int = 21
+    values: int = 128
+    max_distance: int = 53
     split_above: int = 2000
 
 
@@ -102,7 +107,7 @@ def measured_texts(docs: DataFrame, settings: Settings) -> DataFrame:
                 found, offsets = shingles(part["text"], settings.width)
                 sums = [np.append(tx.U64(0), np.cumsum(tx.mix(found + tx.U64(k)))) for k in (1, 2)]
                 prints = [(s[offsets[1:]] - s[offsets[:-1]]).view(np.int64) for s in sums]
-                signature = signatures(found, offsets, settings.chunks * ROW)
+                signature = signatures(found, offsets, settings.values)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(np.diff(offsets)), *map(pa.array, prints), pa.array([s.tobytes() for s in signature], pa.binary())],
                     ["doc_id", "n_shingles", "print1", "print2", "signature"],
@@ -111,13 +116,13 @@ def measured_texts(docs: DataFrame, settings: Settings) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, print1 long, print2 long, signature binary")
 
 
-def keyed(classes: DataFrame) -> DataFrame:
+def keyed(classes: DataFrame, settings: Settings) -> DataFrame:
     """One row for each class, chunk and key: ``rep``, ``chunk``, ``key``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                keys = chunk_keys(_signature_matrix(batch["signature"]))
+                keys = chunk_keys(_signature_matrix(batch["signature"])[:, : settings.chunks * ROW])
                 chunk = np.tile(np.repeat(np.arange(keys.shape[1] // ROW, dtype=np.int32), ROW), len(keys))
                 yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch["rep"].to_numpy(), keys.shape[1])), pa.array(chunk), pa.array(keys.ravel().view(np.int64))], ["rep", "chunk", "key"])
 
@@ -127,16 +132,18 @@ def keyed(classes: DataFrame) -> DataFrame:
 def close_pairs(members: DataFrame, settings: Settings) -> DataFrame:
     """Pairs under one key in different components whose signatures are within the threshold.
 
-    ``members`` has ``key``, ``rep``, ``component`` and ``signature``.
+    ``members`` has ``key``, ``rep``, ``component``, ``n_shingles`` and ``signature``.  Sets whose sizes alone
+    rule out the similarity are passed over.
     """
 
     def compare(group: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(group).combine_chunks()
-        rep, component = table["rep"].to_numpy(), table["component"].to_numpy()
+        rep, component, size = (table[c].to_numpy() for c in ("rep", "component", "n_shingles"))
         signature = _signature_matrix(table["signature"].combine_chunks())
         left, right = [], []
         for i in range(len(rep) - 1):
-            others = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
+            low, high = np.minimum(size[i + 1 :], size[i]), np.maximum(size[i + 1 :], size[i])
+            others = np.flatnonzero((component[i + 1 :] != component[i]) & (100 * low >= settings.similarity * high)) + i + 1
             near = others[(signature[others] != signature[i]).sum(axis=1) <= settings.max_distance]
             left.append(np.full(len(near), rep[i]))
             right.append(rep[near])
@@ -156,7 +163,7 @@ def close_pairs(members: DataFrame, settings: Settings) -> DataFrame:
         if group:
             yield compare(group)
 
-    return members.select("key", "rep", "component", "signature").repartition("key").sortWithinPartitions("key", "rep").mapInArrow(run, "a long, b long").distinct()
+    return members.select("key", "rep", "component", "n_shingles", "signature").repartition("key").sortWithinPartitions("key", "rep").mapInArrow(run, "a long, b long").distinct()
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, settings: Settings) -> DataFrame:
@@ -194,8 +201,8 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
     """
     measured = _saved(measured_texts(docs, settings), "signatures")
     same = ["print1", "print2"]
-    classes = _saved(measured.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature")), "classes")
-    keys = keyed(classes.where("rep IS NOT NULL"))
+    classes = _saved(measured.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "classes")
+    keys = keyed(classes.where("rep IS NOT NULL"), settings)
 
     smallest = keys.groupBy("key").agg(F.min("rep").alias("b"), F.max("rep").alias("last")).where("b < last")
     stars = _saved(keys.join(smallest, "key").where("rep <> b").select(F.col("rep").alias("a"), "b").distinct(), "stars")
@@ -209,12 +216,12 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
     second = keys.select("rep", F.col("chunk").alias("chunk2"), F.col("key").alias("key2"))
     split = many.join(second, "rep").where("chunk2 > chunk").select(F.xxhash64("key", "key2").alias("key"), "rep", "component")
     compared = members.where(F.col("n") <= settings.split_above).select("key", "rep", "component").union(split)
-    pairs = close_pairs(compared.join(classes.select("rep", "signature"), "rep"), settings)
+    pairs = close_pairs(compared.join(classes.select("rep", "n_shingles", "signature"), "rep"), settings)
     untested = _saved(pairs.join(stars.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"), "pairs")
     more = confirmed(untested, docs, settings)
     final = connected_components(links.union(more))
 
-    of_class = classes.join(final, classes.rep == final.node, "left").select(*same, F.coalesce("component", "rep").alias("component"))
+    of_class = classes.drop("n_shingles").join(final, classes.rep == final.node, "left").select(*same, F.coalesce("component", "rep").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
     return (
         measured.join(of_class, same, "left")
