@@ -453,7 +453,8 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tune_session(spark)
-    return message_stream(spark, folder=data_dir.rstrip("/"), file_glob="messages.parquet")
+    # A stream reads folders, or what a pattern names: this one names the table whether it is one file or a folder of them.
+    return message_stream(spark, folder=table_path(data_dir, "messages")[:-1] + "[t]")
 
 
 def messages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
