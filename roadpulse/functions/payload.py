@@ -10,6 +10,17 @@ from roadpulse.schema import READING_FIELDS
 _WHOLE_NUMBER = r"^[0-9]+$"
 
 
+def _is_object(text: Column) -> Column:
+    """True for text that is one JSON object and nothing else.
+
+    Inside brackets the text must be an array with exactly one element, which
+    rules out trailing text and further objects that a JSON reader would ignore.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    items = F.from_json(wrapped, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.json_object_keys(text).isNotNull() & F.coalesce(F.size(items) == 1, F.lit(False))
+
+
 def decode_messages(records: DataFrame, carry: dict[str, Column] | None = None) -> DataFrame:
     """Decode message records into the ten reading texts, keeping record coordinates.
 
@@ -32,7 +43,7 @@ def decode_messages(records: DataFrame, carry: dict[str, Column] | None = None)
         "partition",
         "offset",
         F.col("timestamp").alias("ingest_time"),
-        F.json_object_keys(text).isNotNull().alias("is_object"),
+        _is_object(text).alias("is_object"),
         *[c.alias(n) for n, c in carry.items()],
         F.json_tuple(text, *keys).alias(*[f"_j_{k}" for k in keys]),
     )

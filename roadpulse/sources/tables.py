@@ -8,33 +8,59 @@ returned frame rather than after a collect.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from roadpulse.schema import MESSAGE_SCHEMA, RAW_READING_SCHEMA, READING_FIELDS
+from roadpulse.schema import MESSAGE_SCHEMA, READING_FIELDS
 
 
 def read_raw_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The readings file as ten nullable strings.
 
-    ``fmt`` is ``parquet`` (a table of strings) or ``csv`` (a headered file,
-    read without inference; white space around cells is kept, empty cells
-    become NULL, short rows are padded).
+    ``fmt`` is ``parquet`` (a table of strings) or ``csv`` (see :func:`read_headered_csv`).
     """
     if fmt == "csv":
-        return (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .schema(RAW_READING_SCHEMA)
-            .csv(path)
-        )
+        return read_headered_csv(spark, path, READING_FIELDS)
     if fmt == "parquet":
         return spark.read.parquet(path).select(*[f"`{c}`" for c in READING_FIELDS])
     raise ValueError(f"unsupported readings format: {fmt}")
 
 
+def read_headered_csv(spark: SparkSession, path: str, columns: tuple[str, ...] | list[str]) -> DataFrame:
+    """The named ``columns`` of a CSV file or folder as text, found by each file's own header.
+
+    Files may order their columns differently and have further ones.  White
+    space around cells is kept, quoted cells may span lines, and empty cells,
+    quoted or not, become NULL.  A column that a file lacks is NULL there.
+    """
+    # The first line of each file; only the beginnings of the files are read for it.
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+    )
+    heads = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "line").alias("head"))
+    by_head: dict[str, list[str]] = {}
+    for row in heads.collect():
+        by_head.setdefault(row["head"].removeprefix("\ufeff"), []).append(row["file"])
+    result = spark.createDataFrame([], StructType([StructField(c, StringType()) for c in columns]))
+    for head, files in sorted(by_head.items()):
+        names = next(csv.reader([head]))
+        places = StructType([StructField(f"_{i}", StringType()) for i in range(len(names))])
+        rows = (
+            spark.read.schema(places)
+            .options(header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+            .csv(files)
+        )
+        found = [F.nullif(F.col(f"_{names.index(c)}"), F.lit("")) if c in names else F.lit(None).cast("string") for c in columns]
+        result = result.union(rows.select(*[f.alias(c) for f, c in zip(found, columns)]))
+    return result
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Message records stored with the message-source layout (key, value, topic, ...)."""
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
