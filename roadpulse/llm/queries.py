@@ -54,7 +54,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    lexicon = toxicity.learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
+    lexicon = toxicity.learn_lexicon(toxicity.labelled_sample(docs, labels))
     scored = toxicity.score_toxicity(docs, lexicon)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm import texts as tx
+from roadpulse.session import new_work_dir
 
 # Cyrillic and Greek letters that look like Latin ones, and full-width forms.
 LOOKALIKES = {"а": "a", "в": "b", "с": "c", "е": "e", "н": "h", "і": "i", "ј": "j", "к": "k", "м": "m", "о": "o", "р": "p", "ѕ": "s", "т": "t", "у": "y", "х": "x", "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x"}
@@ -82,6 +83,19 @@ def _features(text: str, automaton: ahocorasick.Automaton | None) -> tuple[float
     return np.log1p(total), np.log1p(100 * total / (text.count(" ") + 1))
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> DataFrame:
+    """``text`` and ``toxic`` of about ``rows`` labelled documents at most, written as a table.
+
+    The labels are sampled by a hash of ``doc_id``, so they are few enough to go to every task and no text is shuffled.
+    """
+    usable = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
+    share = min(1.0, rows / max(1, usable.count()))
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    path = new_work_dir(docs.sparkSession, "labelled")
+    docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def learn_lexicon(labelled: DataFrame, sample: int = 20_000, max_words: int = 2000, min_documents: int = 5, min_weight: float = 2.0) -> Lexicon:
     """Fit a lexicon to documents with ``text`` and ``toxic`` (0 or 1; rows with NULL are left out).
 
