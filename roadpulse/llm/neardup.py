@@ -9,7 +9,7 @@ Pairs are never listed group by group.  First each text is compared with the sma
 that joins large groups of copies at a cost in proportion to their size.  Only where texts under one key are still in
 different components are their signatures compared with each other, and keys with too many such texts are split by
 the keys of a second chunk, in which a pair within the threshold must agree as well.  Every link is confirmed on the
-full sets of shingles.
+full sets of shingles: texts with close signatures meet in blocks of bounded size, which yield links and no pairs.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ class Settings:
     values: int = 128
     max_distance: int = 53
     split_above: int = 2000
+    block_rows: int = 256
 
 
 def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,45 +130,64 @@ def keyed(classes: DataFrame, settings: Settings) -> DataFrame:
     return classes.select("rep", "signature").mapInArrow(run, "rep long, chunk int, key long")
 
 
-def close_pairs(members: DataFrame, settings: Settings) -> DataFrame:
-    """Pairs under one key in different components whose signatures are within the threshold.
+def close_texts(members: DataFrame, settings: Settings) -> DataFrame:
+    """Which texts to compare in full: ``block``, ``rep``, ``component`` and ``partners`` within the block.
 
-    ``members`` has ``key``, ``rep``, ``component``, ``n_shingles`` and ``signature``.  Sets whose sizes alone
-    rule out the similarity are passed over.
+    ``members`` has ``key``, ``key2`` (NULL unless the key was split), ``rep``, ``component``, ``n_shingles`` and
+    ``signature``.  Texts under one key are partners if they are in different components, their sizes allow the
+    similarity and their signatures are within the threshold; each such pair is found under the first key that the two
+    share.  A block has at most two times ``block_rows`` texts, however many share the key.
     """
+    schema = pa.schema([("block", pa.int64()), ("rep", pa.int64()), ("component", pa.int64()), ("partners", pa.list_(pa.int64()))])
 
     def compare(group: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(group).combine_chunks()
         rep, component, size = (table[c].to_numpy() for c in ("rep", "component", "n_shingles"))
         signature = _signature_matrix(table["signature"].combine_chunks())
-        left, right = [], []
+        keys = chunk_keys(signature[:, : settings.chunks * ROW]).view(np.int64)
+        here = int(np.argmax(keys[0] == table["key"][0].as_py()))
+        later = (here // ROW + 1) * ROW
+        second = table["key2"][0].as_py()
+        blocks: dict[tuple[int, int], dict[int, list[int]]] = {}
         for i in range(len(rep) - 1):
             low, high = np.minimum(size[i + 1 :], size[i]), np.maximum(size[i + 1 :], size[i])
             others = np.flatnonzero((component[i + 1 :] != component[i]) & (100 * low >= settings.similarity * high)) + i + 1
             near = others[(signature[others] != signature[i]).sum(axis=1) <= settings.max_distance]
-            left.append(np.full(len(near), rep[i]))
-            right.append(rep[near])
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([*left, rep[:0]])), pa.array(np.concatenate([*right, rep[:0]]))], ["a", "b"])
+            shared = keys[near] == keys[i]
+            first = shared.argmax(axis=1) == here
+            if second is not None:
+                first &= shared[:, later:].argmax(axis=1) + later == int(np.argmax(keys[0, later:] == second)) + later
+            for j in near[first]:
+                block = blocks.setdefault((i // settings.block_rows, int(j) // settings.block_rows), {})
+                block.setdefault(i, []).append(int(rep[j]))
+                block.setdefault(int(j), [])
+        rows = [
+            {"block": hash((int(keys[0, here]), second or 0, *at)), "rep": int(rep[i]), "component": int(component[i]), "partners": partners}
+            for at, block in blocks.items()
+            for i, partners in block.items()
+        ]
+        return pa.RecordBatch.from_pylist(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group: list[pa.RecordBatch] = []
         for batch in batches:
-            keys = batch["key"].to_numpy()
+            keys = batch["part"].to_numpy()
             cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 if b > a:
-                    if group and group[0]["key"][0].as_py() != keys[a]:
+                    if group and group[0]["part"][0].as_py() != keys[a]:
                         yield compare(group)
                         group = []
                     group.append(batch.slice(a, b - a))
         if group:
             yield compare(group)
 
-    return members.select("key", "rep", "component", "n_shingles", "signature").repartition("key").sortWithinPartitions("key", "rep").mapInArrow(run, "a long, b long").distinct()
+    parted = members.select(F.xxhash64("key", "key2").alias("part"), "key", "key2", "rep", "component", "n_shingles", "signature")
+    return parted.repartition("part").sortWithinPartitions("part", "rep").mapInArrow(run, "block long, rep long, component long, partners array<long>")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, settings: Settings) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose full sets of shingles are similar enough."""
+def shingle_sets(docs: DataFrame, named: DataFrame, settings: Settings) -> DataFrame:
+    """``id`` and full set of shingles (``words``) of the documents whose ``doc_id`` is in ``named``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,10 +195,45 @@ def confirmed(pairs: DataFrame, docs: DataFrame, settings: Settings) -> DataFram
                 found, offsets = shingles(part["text"], settings.width)
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.ListArray.from_arrays(offsets.astype(np.int32), found.view(np.int64))], ["id", "words"])
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    path = new_work_dir(docs.sparkSession, "shingles")
-    docs.select("doc_id", "text").join(named, "doc_id", "left_semi").mapInArrow(run, "id long, words array<long>").dropDuplicates(["id"]).write.parquet(path)
-    sets = docs.sparkSession.read.parquet(path)
+    wanted = docs.select("doc_id", "text").join(named.distinct(), "doc_id", "left_semi")
+    return _saved(wanted.mapInArrow(run, "id long, words array<long>").dropDuplicates(["id"]), "shingles")
+
+
+def links_between(close: DataFrame, docs: DataFrame, settings: Settings) -> DataFrame:
+    """Links (``a``, ``b``) among the partners of ``close_texts``, confirmed on the full sets of shingles.
+
+    A block yields the links that join its components, and none between texts that others join already.
+    """
+
+    def confirm(block: pa.Table) -> pa.Table:
+        rep, component = block["rep"].to_numpy(), block["component"].to_numpy().copy()
+        words = block["words"].combine_chunks()
+        sets = [words[i].values.to_numpy().view(np.uint64) for i in range(len(words))]
+        place = {r: i for i, r in enumerate(rep.tolist())}
+        left, right = [], []
+        for i, partners in enumerate(block["partners"].to_pylist()):
+            others = np.array([place[p] for p in partners], np.int64)
+            others = others[component[others] != component[i]]
+            if not len(others):
+                continue
+            sizes = np.array([len(sets[j]) for j in others])
+            every = np.concatenate([sets[j] for j in others])
+            at = np.minimum(np.searchsorted(sets[i], every), len(sets[i]) - 1)
+            both = np.add.reduceat((sets[i][at] == every).astype(np.int64), np.cumsum(sizes) - sizes)
+            for j in others[100 * both >= settings.similarity * (sizes + len(sets[i]) - both)]:
+                if component[j] != component[i]:
+                    left.append(rep[i])
+                    right.append(rep[j])
+                    component[component == component[j]] = component[i]
+        return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
+
+    sets = shingle_sets(docs, close.select(F.col("rep").alias("doc_id")), settings)
+    return close.join(sets, close.rep == sets.id).select("block", "rep", "component", "partners", "words").groupBy("block").applyInArrow(confirm, "a long, b long")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, settings: Settings) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose full sets of shingles are similar enough."""
+    sets = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), settings)
     left, right = sets.select(F.col("id").alias("a"), F.col("words").alias("wa")), sets.select(F.col("id").alias("b"), F.col("words").alias("wb"))
     both = F.size(F.array_intersect("wa", "wb"))
     enough = 100 * both >= settings.similarity * (F.size("wa") + F.size("wb") - both)
@@ -214,11 +269,10 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
     members = _saved(placed.join(open_keys.select("key", "n"), "key"), "members")
     many = members.where(F.col("n") > settings.split_above)
     second = keys.select("rep", F.col("chunk").alias("chunk2"), F.col("key").alias("key2"))
-    split = many.join(second, "rep").where("chunk2 > chunk").select(F.xxhash64("key", "key2").alias("key"), "rep", "component")
-    compared = members.where(F.col("n") <= settings.split_above).select("key", "rep", "component").union(split)
-    pairs = close_pairs(compared.join(classes.select("rep", "n_shingles", "signature"), "rep"), settings)
-    untested = _saved(pairs.join(stars.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"), "pairs")
-    more = confirmed(untested, docs, settings)
+    split = many.join(second, "rep").where("chunk2 > chunk").select("key", "key2", "rep", "component")
+    compared = members.where(F.col("n") <= settings.split_above).select("key", F.lit(None).cast("long").alias("key2"), "rep", "component").union(split)
+    close = _saved(close_texts(compared.join(classes.select("rep", "n_shingles", "signature"), "rep"), settings), "close")
+    more = links_between(close, docs, settings)
     final = connected_components(links.union(more))
 
     of_class = classes.drop("n_shingles").join(final, classes.rep == final.node, "left").select(*same, F.coalesce("component", "rep").alias("component"))
