@@ -231,6 +231,20 @@ def links_between(close: DataFrame, docs: DataFrame, settings: Settings) -> Data
     return close.join(sets, close.rep == sets.id).select("block", "rep", "component", "partners", "words").groupBy("block").applyInArrow(confirm, "a long, b long")
 
 
+def sifted(pairs: DataFrame, classes: DataFrame, settings: Settings) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose sizes allow the similarity and whose signatures are within the threshold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                apart = (_signature_matrix(batch["sa"]) != _signature_matrix(batch["sb"])).sum(axis=1)
+                yield batch.select(["a", "b"]).filter(pa.array(apart <= settings.max_distance))
+
+    left, right = (classes.select(F.col("rep").alias(x), F.col("n_shingles").alias(f"n{x}"), F.col("signature").alias(f"s{x}")) for x in "ab")
+    similar = 100 * F.least("na", "nb") >= settings.similarity * F.greatest("na", "nb")
+    return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, settings: Settings) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full sets of shingles are similar enough."""
     sets = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), settings)
@@ -260,15 +274,16 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
     keys = keyed(classes.where("rep IS NOT NULL"), settings)
 
     smallest = keys.groupBy("key").agg(F.min("rep").alias("b"), F.max("rep").alias("last")).where("b < last")
-    stars = _saved(keys.join(smallest, "key").where("rep <> b").select(F.col("rep").alias("a"), "b").distinct(), "stars")
-    links = _saved(confirmed(stars, docs, settings), "links")
+    shared = _saved(keys.join(smallest.select("key", "b"), "key"), "shared")
+    stars = shared.where("rep <> b").select(F.col("rep").alias("a"), "b").distinct()
+    links = _saved(confirmed(_saved(sifted(stars, classes, settings), "stars"), docs, settings), "links")
     joined = _saved(connected_components(links), "components")
 
-    placed = keys.join(joined, keys.rep == joined.node, "left").select("key", "chunk", "rep", F.coalesce("component", "rep").alias("component"))
+    placed = shared.join(joined, shared.rep == joined.node, "left").select("key", "chunk", "rep", F.coalesce("component", "rep").alias("component"))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high")
     members = _saved(placed.join(open_keys.select("key", "n"), "key"), "members")
     many = members.where(F.col("n") > settings.split_above)
-    second = keys.select("rep", F.col("chunk").alias("chunk2"), F.col("key").alias("key2"))
+    second = shared.select("rep", F.col("chunk").alias("chunk2"), F.col("key").alias("key2"))
     split = many.join(second, "rep").where("chunk2 > chunk").select("key", "key2", "rep", "component")
     compared = members.where(F.col("n") <= settings.split_above).select("key", F.lit(None).cast("long").alias("key2"), "rep", "component").union(split)
     close = _saved(close_texts(compared.join(classes.select("rep", "n_shingles", "signature"), "rep"), settings), "close")
