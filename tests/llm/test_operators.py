@@ -109,6 +109,15 @@ def test_mix_meets_targets(spark, odd, small_dir):
     assert mixing.mixed_documents(odd.limit(0)).count() == 0
 
 
+def test_near_duplicates_do_not_depend_on_how_groups_are_split(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    found = [
+        {r.doc_id: r.component_id for r in neardup.near_duplicates(docs, settings).collect()}
+        for settings in (neardup.Settings(), neardup.Settings(split_above=2, block_rows=2))
+    ]
+    assert found[0] == found[1]
+
+
 def test_near_duplicates_equal_brute_force(spark, small_dir, odd):
     sets = {}
     for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect():
