@@ -273,6 +273,56 @@ def residuals_by(scored: DataFrame, group: Column) -> DataFrame:
     )
 
 
+# Times are counted from here when fitting trends, so that their products keep their precision.
+TREND_ORIGIN_US = 1_700_000_000_000_000
+DAY_US = 86_400_000_000
+
+
+def drift_by_vehicle(scored: DataFrame) -> DataFrame:
+    """Per model and vehicle: rows, bias (mean p - y), rmse, mae and the bias's least-squares slope per day.
+
+    The slope is NULL when all of a vehicle's readings have the same time.
+    """
+    e = F.col("prediction") - F.col("speed_kmh")
+    at = (F.unix_micros("reading_time") - F.lit(TREND_ORIGIN_US)).cast("double")
+    return scored.groupBy("model_id", "vehicle_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(e).alias("bias"),
+        F.sqrt(F.avg(e * e)).alias("rmse"),
+        F.avg(F.abs(e)).alias("mae"),
+        F.when(F.min("reading_time") < F.max("reading_time"), F.regr_slope(e, at) * DAY_US).alias("bias_per_day"),
+    )
+
+
+def rescore_points(bucket: DataFrame, model: SpeedModel, category_index: DataFrame) -> DataFrame:
+    """Every point with a new ``prediction``, the ``old_prediction`` and whether it was ``rescored``.
+
+    Points that the model cannot score (a missing feature, an unseen category that it does not keep, a result that
+    is not finite) keep their prediction.
+    """
+    entries = indexer_entries(category_index, model.indexer_id)
+    sizes = dictionary_sizes(model, category_index)
+    out, features, usable = bucket.withColumn("reading_time", F.col("time")), {}, F.lit(True)
+    for name in model.feature_cols:
+        if name in CATEGORICAL_FEATURES:
+            input_col, source = CATEGORICAL_FEATURES[name]
+            out = lookup_index(out, entries, input_col, source(), f"_{name}", "keep", sizes[input_col])
+            features[name] = F.col(f"_{name}")
+            if model.handle_invalid != "keep":
+                usable = usable & (features[name] < F.lit(sizes[input_col]))
+        else:
+            features[name] = F.col(name).cast("double")
+        usable = usable & is_present(features[name])
+    new = out.withColumn("_new", finite(F.when(usable, model.prediction(features))))
+    kept = [c for c in bucket.columns if c != "prediction"]
+    return new.select(
+        *kept,
+        F.col("prediction").alias("old_prediction"),
+        F.coalesce("_new", "prediction").alias("prediction"),
+        F.col("_new").isNotNull().alias("rescored"),
+    )
+
+
 def daily_error(scored: DataFrame) -> DataFrame:
     """rows, rmse, mae and congested share per model and UTC day of reading time."""
     e = F.col("prediction") - F.col("speed_kmh")
@@ -356,6 +406,20 @@ DAILY_MODEL_ERROR_SQL = f"""SELECT model_id, CAST(reading_time AS DATE) AS day,
 FROM ({_EVALUATED}) GROUP BY 1, 2"""
 
 
+MODEL_DRIFT_BY_VEHICLE_SQL = f"""SELECT model_id, vehicle_id, count(*) AS rows, avg(prediction - speed_kmh) AS bias,
+  sqrt(avg((speed_kmh - prediction) ^ 2)) AS rmse, avg(abs(speed_kmh - prediction)) AS mae,
+  CASE WHEN min(reading_time) < max(reading_time)
+    THEN regr_slope(prediction - speed_kmh, CAST(epoch_us(reading_time) - {TREND_ORIGIN_US} AS DOUBLE)) * {DAY_US} END AS bias_per_day
+FROM ({_EVALUATED}) GROUP BY model_id, vehicle_id"""
+
+BUCKET_RESCORING_SQL = f"""WITH p AS (SELECT *, row_number() OVER () AS point FROM series_points),
+s AS ({duck_model_scores("SELECT *, time AS reading_time, speed_kmh < 15 AS congested FROM p", _DEFAULT_MODEL, keep="t.point")})
+SELECT p.measurement, p.vehicle_id, p.vehicle_type, make_timestamp(epoch_us(p.time)) AS time, p.prediction AS old_prediction,
+  CASE WHEN isfinite(s.prediction) THEN s.prediction ELSE p.prediction END AS prediction,
+  coalesce(isfinite(s.prediction), false) AS rescored
+FROM p LEFT JOIN s USING (point)"""
+
+
 def scoring_drop_report(typed: DataFrame, models: list[SpeedModel], category_index: DataFrame) -> DataFrame:
     """Per saved model: readings, readings it would score, and readings dropped by cause.
 

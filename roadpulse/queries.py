@@ -358,9 +358,21 @@ def daily_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.daily_error(_all_model_scores(spark, data_dir))
 
 
+def model_drift_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error and bias of each saved model per vehicle, and how fast the bias moves."""
+    return scoring.drift_by_vehicle(_all_model_scores(spark, data_dir))
+
+
 # --- points ------------------------------------------------------------------------------
 
 
+def _written(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to a new folder and read back."""
+    out = new_work_dir(spark, name)
+    table.write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def _scored_records(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     model = scoring.load_speed_model(_models(spark, data_dir), model_id)
     prepared = scoring.PreparedModel(model, _category_index(spark, data_dir))
@@ -378,9 +390,23 @@ def point_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bucket after merging the points of the scored messages."""
+    """Write the bucket merged with the points of the scored messages; returns it."""
     new = points.encode_points(_scored_records(spark, data_dir), with_ingest_time=True)
-    return points.upsert_points(read_series_points(spark, table_path(data_dir, "series_points")), new)
+    merged = points.upsert_points(read_series_points(spark, table_path(data_dir, "series_points")), new)
+    return _written(spark, merged, "bucket")
+
+
+def bucket_rescoring(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Write the bucket with the predictions of a saved model; returns old and new predictions."""
+    model = scoring.load_speed_model(_models(spark, data_dir), model_id)
+    bucket = read_series_points(spark, table_path(data_dir, "series_points"))
+    rescored = _written(spark, scoring.rescore_points(bucket, model, _category_index(spark, data_dir)), "rescored-bucket")
+    return rescored.select("measurement", "vehicle_id", "vehicle_type", "time", "old_prediction", "prediction", "rescored")
+
+
+def dashboard_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the bucket's rollups per minute, hour and day; returns them."""
+    return _written(spark, points.rollups(read_series_points(spark, table_path(data_dir, "series_points"))), "rollups")
 
 
 def unwritten_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -533,6 +559,26 @@ def stream_speed_scoring(spark: SparkSession, data_dir: str, model_id: str = DEF
     return sjobs.read_scored(spark, job)
 
 
+def stream_scoring_drops(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Per micro-batch of the scoring stream: records read, scored, undecodable and invalid."""
+    out = new_work_dir(spark, "stream-drops")
+    model = scoring.load_speed_model(_models(spark, data_dir), model_id)
+    job = sjobs.scoring_stream(
+        _stream(spark, data_dir), model, _category_index(spark, data_dir), out, f"{out}/checkpoint"
+    ).wait()
+    return sjobs.scoring_drops(spark, job)
+
+
+def stream_point_bucket(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Fill a new bucket from the scoring stream, one point per identity; returns the bucket."""
+    out = new_work_dir(spark, "stream-bucket")
+    model = scoring.load_speed_model(_models(spark, data_dir), model_id)
+    job = sjobs.scoring_stream(
+        _stream(spark, data_dir), model, _category_index(spark, data_dir), out, f"{out}/checkpoint"
+    ).wait()
+    return points.newest_fields(sjobs.read_points(spark, job))
+
+
 def point_sink_delivery(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Score the stream and deliver its points in batches per task; returns the delivery receipts.
 

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions import finite, floor_to_micros, utc_date
 from roadpulse.functions.payload import decode_messages
-from roadpulse.operators.messages import ingest_messages, type_decoded
+from roadpulse.operators.messages import COORDINATES, ingest_messages, type_decoded
 from roadpulse.operators.points import encode_points, upsert_points
 from roadpulse.operators.scoring import PreparedModel, SpeedModel
 from roadpulse.streaming.delivery import RECEIPT_SCHEMA_STRUCT
@@ -372,7 +372,7 @@ def scoring_stream(
     """
     spark = stream.sparkSession
     prepared = PreparedModel(model, category_index)
-    typed = ingest_messages(stream)
+    typed = type_decoded(decode_messages(stream), keep=(*COORDINATES, "ingest_time", "is_object"))
     logs = {"scored": BatchLog(f"{output}/scored", prepared.score(typed).schema)}
     if deliver is not None:
         logs["receipts"] = BatchLog(f"{output}/receipts", RECEIPT_SCHEMA_STRUCT)
@@ -381,11 +381,16 @@ def scoring_stream(
         seen, kept = Observation(), Observation()
         if deliver is not None:
             batch = batch.persist()
-        scored = prepared.score(batch.observe(seen, F.count(F.lit(1)).alias("n"))).observe(
-            kept, F.count(F.lit(1)).alias("n")
-        )
+        counts = F.count(F.lit(1)).alias("n"), F.count_if(~F.col("is_object")).alias("undecodable")
+        scored = prepared.score(batch.observe(seen, *counts)).observe(kept, F.count(F.lit(1)).alias("n"))
         logs["scored"].write(
-            scored, batch_id, info=lambda: {"records": seen.get.get("n", 0), "scored": kept.get.get("n", 0)}
+            scored,
+            batch_id,
+            info=lambda: {
+                "records": seen.get.get("n", 0),
+                "undecodable": seen.get.get("undecodable", 0),
+                "scored": kept.get.get("n", 0),
+            },
         )
         if deliver is not None:
             points = encode_points(prepared.score(batch), with_ingest_time=True)
@@ -398,10 +403,12 @@ def scoring_stream(
 
 def scoring_drops(spark: SparkSession, job: StreamJob) -> DataFrame:
     """Per micro-batch of a scoring job: records read, scored, and dropped as undecodable or invalid."""
-    info = F.from_json("info", "records bigint, scored bigint")
-    return job.logs["scored"].commits(spark).select(
-        "batch_id", info["records"].alias("records"), info["scored"].alias("scored")
-    ).withColumn("dropped", F.col("records") - F.col("scored"))
+    info = F.from_json("info", "records bigint, scored bigint, undecodable bigint")
+    counted = job.logs["scored"].commits(spark).select("batch_id", info.alias("n")).where("n.records > 0")
+    invalid = F.col("n.records") - F.col("n.scored") - F.col("n.undecodable")
+    return counted.select(
+        "batch_id", F.col("n.records").alias("records_read"), "n.scored", "n.undecodable", invalid.alias("invalid")
+    )
 
 
 def read_scored(spark: SparkSession, job: StreamJob) -> DataFrame:

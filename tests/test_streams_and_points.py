@@ -2,16 +2,19 @@
 
 import os
 import re
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadpulse import queries as q
 from roadpulse.operators import messages, points
+from roadpulse.schema import POINT_FIELDS
 from roadpulse.sources import read_messages
 from roadpulse.streaming import delivery
 from roadpulse.streaming import jobs as sjobs
 from roadpulse.streaming.source import message_stream
-from tests.conftest import rows_of
+from tests.conftest import duck, rows_of
 
 
 def _publish_part(spark, records, topic, scratch, i, parts):
@@ -147,7 +150,39 @@ def test_scoring_stream_counts_drops_and_upserts_points(spark, small_dir, scratc
     ).wait()
     drops = sjobs.scoring_drops(spark, job).collect()
     assert len(drops) == 2
-    assert sum(r["records"] for r in drops) == records.count()
+    assert sum(r["records_read"] for r in drops) == records.count()
     assert sum(r["scored"] for r in drops) == sjobs.read_scored(spark, job).count()
+    assert sum(r["undecodable"] for r in drops) == q.parse_messages(spark, small_dir).where("NOT is_object").count()
+    assert all(r["records_read"] == r["scored"] + r["undecodable"] + r["invalid"] for r in drops)
     bucket = spark.read.parquet(f"{small_dir}/series_points.parquet")
     assert rows_of(sjobs.read_bucket(spark, job, bucket).collect()) == rows_of(q.point_upsert(spark, small_dir).collect())
+
+
+def test_rollups_equal_their_sql(spark, small_dir):
+    """Means are compared with a tolerance, since they depend on the order of the sum."""
+    got = sorted((tuple(r) for r in q.dashboard_rollups(spark, small_dir).collect()), key=lambda r: r[:4])
+    want = sorted(duck(small_dir).execute(points.DASHBOARD_ROLLUPS_SQL).fetchall(), key=lambda r: r[:4])
+    assert [r[:6] for r in got] == [r[:6] for r in want]
+    for mine, other in zip(got, want, strict=True):
+        assert list(mine[6:]) == [x if x is None else pytest.approx(x, rel=1e-9) for x in other[6:]]
+
+
+def test_points_keep_the_newest_value_of_each_field_in_any_order(spark):
+    names = "measurement string, vehicle_id string, vehicle_type string, time timestamp, ingest_time int, partition int, offset int"
+    fields = ", ".join(f"{f} double" for f in POINT_FIELDS)
+    at = datetime(2024, 3, 1)
+    rest = [None] * (len(POINT_FIELDS) - 2)
+    rows = [("m", "v", "car", at, 1, 0, 0, 1.0, 5.0, *rest), ("m", "v", "car", at, 2, 0, 1, 2.0, None, *rest)]
+    for order in (rows, rows[::-1], rows + rows):
+        (point,) = points.newest_fields(spark.createDataFrame(order, f"{names}, {fields}")).collect()
+        assert (point[POINT_FIELDS[0]], point[POINT_FIELDS[1]]) == (2.0, 5.0)
+        assert all(point[f] is None for f in POINT_FIELDS[2:])
+
+
+def test_rescoring_twice_changes_nothing(spark, small_dir):
+    bucket = spark.read.parquet(f"{small_dir}/series_points.parquet")
+    model = q.scoring.load_speed_model(q._models(spark, small_dir), q.DEFAULT_MODEL)
+    once = q.scoring.rescore_points(bucket, model, q._category_index(spark, small_dir)).select(*bucket.columns)
+    twice = q.scoring.rescore_points(once, model, q._category_index(spark, small_dir))
+    assert twice.count() == bucket.count()
+    assert twice.where("NOT prediction <=> old_prediction").count() == 0
