@@ -4,8 +4,8 @@ A dictionary maps each distinct text of an input column to a dense index: 0
 for the most frequent text, ties by ascending code-point order.  The time
 dictionary grows with the data, so labels never travel to the driver:
 ranking is a range-partitioned sort plus per-partition offsets (only one
-row per partition reaches a window), and applying is a join that Spark may
-broadcast when the dictionary proves small at run time.
+row per partition reaches a window), and applying is a join that broadcasts
+the most frequent labels only.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from roadpulse.operators.messages import TYPED_MESSAGES_SQL as _TYPED_MESSAGES
 from roadpulse.session import checkpoint_root
 
 HANDLE_INVALID = ("keep", "skip", "error")
+# Labels of one dictionary that are broadcast: its most frequent ones.
+BROADCAST_LABELS = 10_000
 
 
 def default_dictionary_inputs() -> dict[str, Column]:
@@ -113,18 +115,34 @@ def lookup_index(
 
     NULL or unseen texts get ``size`` under ``keep``, drop the row under
     ``skip`` and fail the job under ``error``.
+
+    Indexes rank labels by frequency, so the first ``BROADCAST_LABELS`` cover
+    the hot ones.  They are broadcast; only rows they do not settle are
+    looked up in the rest of a larger dictionary by a shuffled join.
     """
     if handle_invalid not in HANDLE_INVALID:
         raise ValueError(f"handle_invalid must be one of {HANDLE_INVALID}")
-    entries = dictionary.filter(F.col("input_col") == input_col).select(
-        F.col("label").alias(f"_{output}_label"), F.col("label_index").alias(f"_{output}_index")
-    )
-    joined = df.withColumn(f"_{output}_key", source).join(
-        entries, F.col(f"_{output}_key") == F.col(f"_{output}_label"), "left"
-    )
+    n = dictionary_size(dictionary, input_col) if size is None else size
+    label, index, key = f"_{output}_label", f"_{output}_index", f"_{output}_key"
+    entries = dictionary.filter(F.col("input_col") == input_col).select(F.col("label").alias(label), F.col("label_index").alias(index))
+    head = F.broadcast(entries.filter(F.col(index) < BROADCAST_LABELS))
+    joined = df.withColumn(key, source).join(head, F.col(key) == F.col(label), "left")
+    if n > BROADCAST_LABELS:
+        rest = entries.filter(F.col(index) >= BROADCAST_LABELS).select(
+            F.col(label).alias("_rest_label"), F.col(index).alias("_rest_index"), F.lit(0).cast("bigint").alias("_rest_spread")
+        )
+        is_open = F.col(index).isNull() & F.col(key).isNotNull()
+        # Settled rows match nothing; their spread keeps them from meeting in one task.
+        spread = F.when(is_open, F.lit(0)).otherwise(F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(4096)))
+        joined = (
+            joined.withColumn("_open_key", F.when(is_open, F.col(key)))
+            .withColumn("_spread", spread.cast("bigint"))
+            .join(rest, (F.col("_open_key") == F.col("_rest_label")) & (F.col("_spread") == F.col("_rest_spread")), "left")
+            .withColumn(index, F.coalesce(index, "_rest_index"))
+            .drop("_open_key", "_spread", "_rest_label", "_rest_index", "_rest_spread")
+        )
     found = F.col(f"_{output}_index")
     if handle_invalid == "keep":
-        n = dictionary_size(dictionary, input_col) if size is None else size
         value = F.coalesce(found, F.lit(n))
     elif handle_invalid == "skip":
         joined = joined.filter(found.isNotNull())

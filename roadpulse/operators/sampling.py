@@ -49,9 +49,9 @@ def number_copies(df: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     return small.unionByName(large)
 
 
-def row_uniform(columns: list[str], seed: int) -> Column:
-    """A uniform number in [0, 1) from the seed, the listed columns and ``_copy``."""
-    h = F.xxhash64(F.lit(seed).cast("bigint"), *[F.col(c) for c in columns], F.col("_copy"))
+def row_uniform(columns: list[str], seed: int, copy: Column | None = None) -> Column:
+    """A uniform number in [0, 1) from the seed, the listed columns and the copy number (``_copy``)."""
+    h = F.xxhash64(F.lit(seed).cast("bigint"), *[F.col(c) for c in columns], F.col("_copy") if copy is None else copy)
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_POW_53)
 
 
@@ -63,6 +63,16 @@ def train_test_split(df: DataFrame, train_fraction: float = 0.8, seed: int = 42)
     return numbered.select(*cols, F.when(u < F.lit(train_fraction), "train").otherwise("test").alias("split"))
 
 
+def split_by_content(df: DataFrame, train_fraction: float = 0.8, seed: int = 42) -> DataFrame:
+    """Every row with ``split``, decided by the row's content alone.
+
+    It needs no shuffle, and identical rows fall on one side, so no test row
+    was seen in training.
+    """
+    u = row_uniform(df.columns, seed, copy=F.lit(0))
+    return df.withColumn("split", F.when(u < F.lit(train_fraction), "train").otherwise("test"))
+
+
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Rows kept independently with probability ``fraction``, reproducibly."""
     cols = df.columns

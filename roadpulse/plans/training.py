@@ -28,7 +28,7 @@ from roadpulse.operators.dictionary import (
 )
 from roadpulse.operators.features import check_features, fit_std_scaler
 from roadpulse.operators.prepare import complete_readings
-from roadpulse.operators.sampling import train_test_split
+from roadpulse.operators.sampling import split_by_content
 from roadpulse.operators.scoring import SpeedModel
 from roadpulse.plans.artefacts import latest_version, new_version, save_table, write_manifest
 
@@ -53,11 +53,22 @@ class RegressionSettings:
     tol: float = 1e-12
 
 
-def index_features(rows: DataFrame, dictionary: DataFrame, features) -> DataFrame:
-    """Add the index features named in ``features`` from a fitted dictionary."""
+def saved_dictionaries(complete: DataFrame, folder: str, indexer_id: str) -> DataFrame:
+    """Fit the dictionaries of complete readings and save them in an artefact's folder; returns the saved table.
+
+    They are partitioned by input column, so each lookup reads its own dictionary only.
+    """
+    fitted = fit_dictionaries(complete).select(F.lit(indexer_id).alias("indexer_id"), "input_col", "label", "label_index")
+    fitted.write.partitionBy("input_col").parquet(f"{folder}/category_index")
+    return complete.sparkSession.read.parquet(f"{folder}/category_index")
+
+
+def index_features(rows: DataFrame, dictionary: DataFrame, features, sizes: dict[str, int] | None = None) -> DataFrame:
+    """Add the index features named in ``features`` from a fitted dictionary (of known ``sizes``, if given)."""
     inputs = default_dictionary_inputs()
     wanted = [name for name in features if name in INDEX_FEATURES]
-    sizes = dictionary_sizes(dictionary) if wanted else {}
+    if sizes is None:
+        sizes = dictionary_sizes(dictionary) if wanted else {}
     out = rows
     for name in wanted:
         input_col = INDEX_FEATURES[name]
@@ -161,9 +172,11 @@ def train_speed_model(
     features = check_features(features)
     complete = complete_readings(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        dictionary = fit_dictionaries(complete)
+        version, folder = new_version(artefact_base) if artefact_base else (None, None)
+        indexer_id = f"idx-{version}" if version else "idx-unsaved"
+        dictionary = saved_dictionaries(complete, folder, indexer_id) if folder else fit_dictionaries(complete)
         if split:
-            rows = train_test_split(complete, train_fraction, seed)
+            rows = split_by_content(complete, train_fraction, seed)
         else:
             rows = complete.withColumn("split", F.lit("train"))
         indexed = index_features(rows, dictionary, features)
@@ -179,12 +192,8 @@ def train_speed_model(
         metrics = metrics.select(
             "split", F.col("rows").cast("bigint"), "rmse", "mae", "r2"
         )
-        version, folder = new_version(artefact_base) if artefact_base else (None, None)
-        indexer_id = f"idx-{version}" if version else "idx-unsaved"
         model_row = _model_row(spark, f"spd-{version or 'unsaved'}", features, lr_model, scaler, settings, indexer_id)
         if folder:
-            dict_rows = dictionary.select(F.lit(indexer_id).alias("indexer_id"), "input_col", "label", "label_index")
-            save_table(dict_rows, f"{folder}/category_index")
             save_table(model_row, f"{folder}/speed_model")
             PipelineModel(stages=[lr_model]).write().save(f"{folder}/pipeline")
             write_manifest(spark, folder, version, "speed_model", features=",".join(features))

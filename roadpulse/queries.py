@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions import format_batch_time, format_stream_time, parse_reading_time, parse_reading_time_lenient
-from roadpulse.operators import aggregates, approx, messages, points, prepare, sampling, scoring, sequences
+from roadpulse.operators import aggregates, approx, drift, jams, messages, points, prepare, sampling, scoring, sequences
 from roadpulse.operators.dictionary import fit_dictionaries, indexer_entries_for, lookup_index, unseen_labels
 from roadpulse.operators.features import (
     DEFAULT_FEATURES,
@@ -189,6 +189,16 @@ def odometer_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.odometer_regressions(_complete(spark, data_dir))
 
 
+def traffic_jams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected stretches of map cells and hours in which most readings are congested."""
+    return jams.traffic_jams(_complete(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each measure's distribution in the live messages lies from the training readings."""
+    return drift.feature_drift(_complete(spark, data_dir), messages.dedup_messages(_records(spark, data_dir)))
+
+
 # --- sketches ------------------------------------------------------------------------
 
 
@@ -559,6 +569,15 @@ def stream_speed_scoring(spark: SparkSession, data_dir: str, model_id: str = DEF
     return sjobs.read_scored(spark, job)
 
 
+def stream_congestion_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the congestion classifier on all readings, load it and score the stream; returns the scored records."""
+    out = new_work_dir(spark, "stream-congestion")
+    classifier.train_congestion_classifier(_raw(spark, data_dir), f"{out}/model", split=False)
+    model = classifier.load_congestion_model(spark, f"{out}/model")
+    sjobs.congestion_scoring_stream(_stream(spark, data_dir), model, f"{out}/table", f"{out}/checkpoint").wait()
+    return spark.read.parquet(f"{out}/table")
+
+
 def stream_scoring_drops(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Per micro-batch of the scoring stream: records read, scored, undecodable and invalid."""
     out = new_work_dir(spark, "stream-drops")

@@ -28,6 +28,7 @@ from roadpulse.operators.sequences import session_segments, sessions_from_segmen
 from roadpulse.operators.messages import MESSAGES_INGEST_SQL, STREAM_DEDUP_MESSAGES_SQL
 from roadpulse.operators.points import SCORED_MESSAGES_SQL
 from roadpulse.operators.scoring import duck_model_scores
+from roadpulse.plans.classifier import SavedCongestionModel
 from roadpulse.schema import MEASURES, READING_FIELDS
 from roadpulse.streaming.batchlog import BatchLog
 
@@ -401,6 +402,20 @@ def scoring_stream(
     return StreamJob(q, output, logs)
 
 
+def congestion_scoring_stream(
+    stream: DataFrame, model: SavedCongestionModel, table: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
+) -> StreamJob:
+    """Append the congestion probability and class of every record with a finite position to a Parquet table.
+
+    The dictionaries join each micro-batch as a static table, so the job keeps no state and its file sink stores
+    every record exactly once, restarts included.
+    """
+    scored = model.score(ingest_messages(stream, observed=False))
+    scored = scored.select("topic", "partition", "offset", "reading_time", "vehicle_id", "probability", "prediction")
+    q = _writer(scored, checkpoint, trigger, "append").format("parquet").option("path", table).start()
+    return StreamJob(q, table)
+
+
 def scoring_drops(spark: SparkSession, job: StreamJob) -> DataFrame:
     """Per micro-batch of a scoring job: records read, scored, and dropped as undecodable or invalid."""
     info = F.from_json("info", "records bigint, scored bigint, undecodable bigint")

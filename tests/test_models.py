@@ -79,7 +79,7 @@ def test_naive_bayes_priors_and_weights_follow_the_formulas(spark):
     rows = spark.createDataFrame(
         [([3.0, 1.0], 0), ([2.0, 0.0], 0), ([0.0, 2.0], 1)], "scaled array<double>, congested int"
     )
-    _, params = classifier.fit_multinomial(rows)
+    params = classifier.fit_multinomial(rows, 2)
     assert params.labels == (0, 1)
     assert math.isclose(math.exp(params.log_prior[0]), 3 / 5) and math.isclose(math.exp(params.log_prior[1]), 2 / 5)
     assert np.allclose(np.exp(params.log_weights[0]), [0.75, 0.25])
@@ -117,8 +117,9 @@ def test_gaussian_classifier_matches_brute_force(spark, small_dir, scratch):
 
     for name in ("train", "test"):
         mask = split == name
-        pred = (posterior(1, x[mask]) > posterior(0, x[mask])).astype(int)
         assert got[name]["rows"] == mask.sum()
+        mask &= np.isfinite(x).all(axis=1)
+        pred = (posterior(1, x[mask]) > posterior(0, x[mask])).astype(int)
         assert abs(got[name]["accuracy"] - (pred == y[mask]).mean()) < 1e-12
     assert result.artefact is not None
 
@@ -136,7 +137,8 @@ def test_reloaded_model_predicts_like_the_fitted_one(spark, small_dir, scratch):
     assert list(pipeline.stages[0].coefficients) == list(row["weights"])
     feats = scoring.model_feature_lists(typed, saved.model, saved.category_index)
     ml = pipeline.transform(feats.withColumn("_vec", array_to_vector("scaled"))).select("prediction")
-    assert sorted(round(r[0], 9) for r in ml.collect()) == sorted(round(r[0], 9) for r in scored.select("prediction").collect())
+    expected = sorted(r[0] for r in scored.select("prediction").collect())
+    assert np.allclose(sorted(r[0] for r in ml.collect()), expected, rtol=1e-12, atol=0)
 
 
 def test_scoring_drop_report_agrees_with_scoring(spark, small_dir):
@@ -163,7 +165,7 @@ def test_saved_congestion_model_reloads_with_its_parameters(spark, small_dir, sc
     result = classifier.train_congestion_classifier(raw, scratch)
     saved = classifier.load_congestion_model(spark, scratch)
     assert saved.folder == result.artefact
-    assert saved.minmax.count() == len(training.TRAIN_FEATURES)
+    assert saved.bounds.names == training.TRAIN_FEATURES
     assert saved.params.labels == (0, 1)
     assert all(math.isclose(sum(math.exp(w) for w in ws), 1.0) for ws in saved.params.log_weights)
 
@@ -172,7 +174,7 @@ def test_congestion_model_table_reports_class_rows(spark):
     rows = spark.createDataFrame(
         [([3.0, 1.0], 0), ([2.0, 0.0], 0), ([0.0, 2.0], 1)], "scaled array<double>, congested int"
     )
-    _, params = classifier.fit_multinomial(rows)
+    params = classifier.fit_multinomial(rows, 2)
     table = {r["label"]: r for r in classifier.congestion_model_table(spark, params).collect()}
     assert table[0]["rows"] == 2 and table[1]["rows"] == 1
     assert math.isclose(table[0]["log_prior"], math.log(3 / 5))

@@ -3,6 +3,8 @@
 import pytest
 
 from roadpulse import queries as q
+from roadpulse.operators import dictionary
+from tests.conftest import rows_of
 
 
 def _plan(df):
@@ -29,3 +31,12 @@ def test_summaries_aggregate_partially_before_the_shuffle(spark, small_dir):
     for query in (q.congestion_rate_by_type, q.vehicle_latest_position, q.messages_dedup):
         plan = _plan(query(spark, small_dir))
         assert "partial_" in plan
+
+
+def test_large_dictionaries_are_looked_up_without_a_shuffle_by_hot_labels(spark, small_dir, monkeypatch):
+    want = rows_of(q.index_apply(spark, small_dir).collect())
+    monkeypatch.setattr(dictionary, "BROADCAST_LABELS", 5)
+    applied = q.index_apply(spark, small_dir)
+    assert rows_of(applied.collect()) == want
+    plan = applied._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(vehicle_type" not in plan
