@@ -23,9 +23,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, repeated rows once."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    """One document of each group of near duplicates, repeated rows once.
+
+    Ids are compared as text, a missing one as an empty text, so that one exchange of the documents serves both the
+    join and the removal of repeated rows.
+    """
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id")
+    kept = near_duplicates(docs).where("kept").select(key)
+    return docs.select("*", key).join(kept, "_id", "left_semi").dropDuplicates(["_id", "text"]).drop("_id")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
