@@ -2,9 +2,11 @@
 
 Each language gets two reference histograms, counted over every document that
 carries its tag: character classes, and its most common words.  A document is
-rejected if, for even the nearest language, its own histogram lies too far away
-by Jensen-Shannon distance (square root of the divergence to base 2, between 0
-and 1).  Short texts have noisy histograms, so each comparison has a least
+rejected if there is no language to which both of its own histograms lie close
+enough by Jensen-Shannon distance (square root of the divergence to base 2,
+between 0 and 1).  The distance of the words is divided by that of a text
+without any common word of the language, as common words are only a part of all
+words.  Short texts have noisy histograms, so each comparison has a least
 length below which it passes.  Two plain rules come first: a least number of
 words, and a largest share of words in repeated five-word windows.
 """
@@ -37,7 +39,12 @@ STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repe
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits of the quality rules."""
+    """Limits of the quality rules.
+
+    ``max_word_distance`` is relative: 1 is the distance of a text without any common word.  Languages whose common
+    words make up less than ``min_common_share`` of all words, such as those written without blanks, are told by their
+    characters only.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -46,7 +53,18 @@ class Rules:
     min_class_chars: int = 200
     max_class_distance: float = 0.3
     min_common_words: int = 50
-    max_word_distance: float = 0.45
+    min_common_share: float = 0.1
+    max_word_distance: float = 0.97
+
+
+@dataclass(frozen=True)
+class Reference:
+    """Of one language: shares of the character classes, hashes of its common words in order, their shares."""
+
+    lang: str
+    kinds: np.ndarray
+    common: np.ndarray
+    share: np.ndarray
 
 
 def _class_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -87,8 +105,8 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 )
 
 
-def language_references(docs: DataFrame, rules: Rules = Rules()) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per language: shares of the character classes, hashes of its common words, their shares.
+def language_references(docs: DataFrame, rules: Rules = Rules()) -> list[Reference]:
+    """The reference of each language.
 
     Counts cover every document with a language tag.  The result is small:
     ``common_words`` rows for each of at most ``max_languages`` languages, the
@@ -116,7 +134,7 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> list[tuple[n
                 kinds[r.key] = r.n
         common = sorted((r.key, r.n / r.n_words) for r in mine if r.is_word and r.place <= rules.common_words)
         if common:
-            out.append((kinds / kinds.sum(), np.array([k for k, _ in common]), np.array([s for _, s in common])))
+            out.append(Reference(lang, kinds / kinds.sum(), np.array([k for k, _ in common]), np.array([s for _, s in common])))
     return out
 
 
@@ -129,8 +147,18 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((left + right) / 2, 0, 1))
 
 
-def text_stats(texts: pa.Array, references: list) -> dict[str, np.ndarray]:
-    """The measures of :data:`STATS` for each text; distances are those of the nearest language."""
+def word_distances(row_of_word: np.ndarray, folded: np.ndarray, n_words: np.ndarray, reference: Reference) -> np.ndarray:
+    """How far the words of each text lie from a language; 1 is a text without any common word."""
+    place = np.minimum(np.searchsorted(reference.common, folded), len(reference.common) - 1)
+    place = np.where(reference.common[place] == folded, place, len(reference.common))
+    n = len(reference.common) + 1
+    counts = np.bincount(row_of_word * n + place, minlength=len(n_words) * n).reshape(-1, n)
+    share = np.append(reference.share, max(0.0, 1 - reference.share.sum()))
+    return js_distance(counts / np.maximum(n_words, 1)[:, None], share) / js_distance(np.eye(n)[-1:], share)
+
+
+def text_stats(texts: pa.Array, tags: pa.Array, references: list[Reference], rules: Rules = Rules()) -> dict[str, np.ndarray]:
+    """The measures of :data:`STATS` for each text; both distances are those of the language that suits it best."""
     data, offsets = tx.flat(texts)
     starts, ends, at = tx.words(data, offsets)
     n_words = np.diff(at)
@@ -167,19 +195,26 @@ def text_stats(texts: pa.Array, references: list) -> dict[str, np.ndarray]:
     class_share = classes / np.maximum(classes.sum(axis=1, keepdims=True), 1)
     folded = _folded_hashes(data, starts, ends).view(np.int64)
     row_of_word = np.repeat(rows, n_words)
-    class_distance, word_distance = np.full(len(rows), 1.0), np.full(len(rows), 1.0)
-    for kinds, common, share in references:
-        class_distance = np.minimum(class_distance, js_distance(class_share, kinds))
-        place = np.minimum(np.searchsorted(common, folded), len(common) - 1)
-        place = np.where(common[place] == folded, place, len(common))
-        n = len(common) + 1
-        counts = np.bincount(row_of_word * n + place, minlength=len(rows) * n).reshape(-1, n)
-        word_share = counts / np.maximum(n_words, 1)[:, None]
-        word_distance = np.minimum(word_distance, js_distance(word_share, np.append(share, 1 - share.sum())))
+    word_chars = tx.row_sums(solid & ((data & 0xC0) != 0x80), offsets)
+    tag, untagged = np.array(tags.to_pylist(), object), tags.is_null().to_numpy(zero_copy_only=False)
+    by_class, by_words = word_chars >= rules.min_class_chars, n_words >= rules.min_common_words
+    neither = ~by_class & ~by_words  # such texts pass, and both distances choose the language
+    by_class, by_words = by_class | neither, by_words | neither
+    class_distance, word_distance, excess = np.full(len(rows), 1.0), np.full(len(rows), 1.0), np.full(len(rows), np.inf)
+    for reference in references:
+        of_class = js_distance(class_share, reference.kinds)
+        if reference.share.sum() >= rules.min_common_share:
+            of_words = word_distances(row_of_word, folded, n_words, reference)
+        else:
+            # Its words tell nothing, which must not let texts of other languages pass.
+            of_words = np.where((tag == reference.lang) | untagged, 0.0, 1.0)
+        far = np.maximum(np.where(by_class, of_class / rules.max_class_distance, 0), np.where(by_words, of_words / rules.max_word_distance, 0))
+        nearer = far < excess
+        class_distance[nearer], word_distance[nearer], excess[nearer] = of_class[nearer], of_words[nearer], far[nearer]
     symbols = np.isin(data, np.frombuffer(b"#*$%&|<>", np.uint8))
     return {
         "n_words": n_words,
-        "word_chars": tx.row_sums(solid & ((data & 0xC0) != 0x80), offsets),
+        "word_chars": word_chars,
         "n_symbols": tx.row_sums(symbols, offsets),
         "n_dup_lines": dup_lines,
         "n_repeat_words": repeats,
@@ -206,7 +241,7 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in tx.slices(batch, "text"):
-                stats = text_stats(part["text"], references)
+                stats = text_stats(part["text"], part["lang"], references, rules)
                 yield pa.RecordBatch.from_arrays([*part.columns, *[pa.array(stats[n]) for n in names]], [*part.schema.names, *names])
 
     out = docs.select(*[f"`{c}`" for c in carried]).mapInArrow(measure, ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in schema] + [STATS]))

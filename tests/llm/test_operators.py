@@ -167,3 +167,17 @@ def test_quality_measures(spark, odd):
     got = {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) for r in quality.judge_quality(docs).collect()}
     assert got == {1: (19, 20, 1, 1, 17, True), 2: (0, 0, 0, 0, 0, True), 3: (0, 0, 0, 0, 0, True)}
     assert quality.judge_quality(odd).count() == odd.count() and quality.judge_quality(odd.limit(0)).count() == 0
+
+
+def test_quality_rejects_text_without_common_words(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    # Made-up texts: random letters, and a language without blanks whose sentences hardly repeat.
+    signs = np.random.default_rng(4).integers(0x4E00, 0x9000, (40, 60, 8))
+    unspaced = [(-10 - i, " ".join("".join(map(chr, s)) for s in text), "zh") for i, text in enumerate(signs)]
+    judged = quality.judge_quality(docs.union(spark.createDataFrame([(-1, _words(300, 4), "en"), *unspaced], docs.schema)))
+    kept = {r.doc_id: r.kept for r in judged.where("NOT base_failed AND n_words >= 50").collect()}
+    assert not kept[-1] and all(kept[i] for i, _, _ in unspaced)
+    good = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect() if r.doc_id in kept}
+    assert not [i for i, q in good.items() if q == 0 and kept[i]]
+    assert np.mean([kept[i] for i, q in good.items() if q == 1]) > 0.99
