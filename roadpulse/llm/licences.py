@@ -1,6 +1,7 @@
 """Licence notices in documents: a trained classifier of paragraphs, confirmed by templates.
 
-A paragraph is a line of text.  A sparse logistic regression on hashed word
+A paragraph is a line of text, or a run of lines over which a notice is wrapped.
+A sparse logistic regression on hashed word
 n-grams (one to three words) tells the licence families apart from each other
 and from ordinary text.  It is trained on variants of public notices and on a
 bounded sample of the corpus, which also sets how sure it must be.  A
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -34,6 +36,18 @@ NOTICES = {
     "CC BY-SA": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     "CC BY-NC": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 }
+# Titles of licences; they count only where they make up a paragraph, not inside other sentences.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License (MIT)"),
+    "Apache-2.0": ("Apache License", "Apache License Version 2.0, January 2004"),
+    "GPL": ("GNU General Public License", "GNU General Public License Version 3, 29 June 2007"),
+    "LGPL": ("GNU Lesser General Public License", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    "BSD": ("BSD 3-Clause License", "BSD 2-Clause License", "The 3-Clause BSD License"),
+    "MPL": ("Mozilla Public License Version 2.0",),
+    "CC BY": ("Creative Commons Attribution 4.0 International",),
+    "CC BY-SA": ("Creative Commons Attribution-ShareAlike 4.0 International",),
+    "CC BY-NC": ("Creative Commons Attribution-NonCommercial 4.0 International",),
+}
 FAMILIES = ("unknown", *NOTICES)
 # Words too common to tell a notice from other text.
 COMMON_WORDS = frozenset("a and any are be by can for in is it may not of or that the this to under with you".split())
@@ -75,9 +89,40 @@ def _featured(rows: DataFrame, features: int) -> DataFrame:
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    rows = [(FAMILIES.index(f), n) for f, notices in NOTICES.items() for n in notices]
+    rows = [(FAMILIES.index(f), n, group is TITLES) for group in (NOTICES, TITLES) for f, notices in group.items() for n in notices]
     pairs = F.array_distinct(F.filter(word_runs(words_of(F.col("notice")), 2), lambda r: r.contains(" ")))
-    return spark.createDataFrame(rows, "label int, notice string").withColumn("pairs", pairs)
+    return spark.createDataFrame(rows, "label int, notice string, is_title boolean").withColumn("pairs", pairs)
+
+
+def _wrapped(docs: DataFrame, has_word: Callable[[Column], Column], min_template_share: float) -> DataFrame:
+    """Notices that no single line holds: ``doc_id``, ``paragraph`` (their first line) and their ``words``.
+
+    A line begins a notice if it adds to what the lines after it hold of the notice, and the line before adds nothing.
+    """
+    # Each line has a word at least, so this many lines hold a notice with as many other words between its own.
+    reach = 2 * max(len(re.findall("[A-Za-z0-9]+", n)) for notices in NOTICES.values() for n in notices)
+    templates = F.broadcast(_templates(docs.sparkSession).where("NOT is_title").agg(F.collect_list("pairs").alias("notices")))
+    share = lambda words: lambda pairs: template_share(words, pairs)
+    known = lambda words: F.array(F.array_intersect(F.flatten("notices"), word_runs(words, 2)))
+    holds = lambda words: F.exists(known(words), lambda found: F.exists("notices", lambda pairs: F.size(F.array_intersect(pairs, found)) >= min_template_share * F.size(pairs)))
+    # A line that holds a notice by itself is found as such and adds nothing to its neighbours.
+    alone = lambda line: has_word(line) & holds(words_of(line))
+    line = lambda text, i: F.struct(i.alias("paragraph"), F.when(alone(text), F.array(F.lit(""))).otherwise(words_of(text)).alias("words"))
+    # Few documents hold enough of a notice anywhere, and fewer outside such lines; only these are searched line by line.
+    lines = docs.crossJoin(templates).where(holds(words_of(F.col("text")))).select("doc_id", "notices", F.filter(F.transform(F.split("text", "\n"), line), lambda x: F.size(x["words"]) > 0).alias("lines"))
+    lines = lines.where(holds(F.flatten(F.transform("lines", lambda x: x["words"]))))
+    words_from = lambda start, n: F.flatten(F.transform(F.slice("lines", start, n), lambda x: x["words"]))
+    start = lambda x, k: F.struct(x["paragraph"].alias("paragraph"), words_from(F.greatest(k, F.lit(1)), F.when(k > 0, 1).otherwise(0)).alias("before"), x["words"].alias("line"), F.slice(words_from(k + 2, F.lit(reach)), 1, reach).alias("after"))
+    rows = lines.select("doc_id", "notices", F.inline(F.transform("lines", start))).withColumn("all", F.concat("line", "after"))
+    rows = rows.where(has_word(F.array_join("all", " "))).withColumn("runs", word_runs(F.col("all"), 2))
+    held = F.filter("notices", lambda pairs: F.size(F.array_intersect(pairs, F.col("runs"))) >= min_template_share * F.size(pairs))
+    likely = rows.withColumn("held", held).where(F.size("held") > 0)
+    begun = F.filter("held", lambda pairs: (share(F.col("all"))(pairs) > share(F.col("after"))(pairs)) & (share(F.col("all"))(pairs) >= share(F.concat("before", "all"))(pairs)))
+    ranked = F.sort_array(F.transform(begun, lambda pairs: F.struct(share(F.col("all"))(pairs).alias("share"), pairs.alias("pairs"))), asc=False)
+    # The notice itself reaches from the first to the last of its word pairs.
+    found = likely.select("*", F.explode(F.slice(ranked, 1, 1)).alias("best"))
+    found = found.withColumn("at", F.filter(F.transform("all", lambda w, i: F.when(F.array_contains("best.pairs", F.concat_ws(" ", w, F.get("all", i + 1))), i)), lambda i: i.isNotNull()))
+    return found.select("doc_id", "paragraph", F.slice("all", F.array_min("at") + 1, F.array_max("at") - F.array_min("at") + 2).alias("words"))
 
 
 def template_share(words: Column, pairs: Column) -> Column:
@@ -95,7 +140,8 @@ def train(docs: DataFrame, variants: int = 60, sample: int = 2000, features: int
     copies = templates.withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(variants)))).withColumn("all", words_of(F.col("notice")))
     # Later variants miss more words; the first is the notice itself.
     kept = F.filter("all", lambda w, i: F.pmod(F.xxhash64(w, i, "variant"), F.lit(4 * variants)) >= F.col("variant") - 1)
-    positive = copies.select(F.col("label").cast("double").alias("label"), kept.alias("words"))
+    # Titles are too short to miss words.
+    positive = copies.select(F.col("label").cast("double").alias("label"), F.when(F.col("is_title"), F.col("all")).otherwise(kept).alias("words"))
 
     share = min(1.0, sample / max(1, docs.count()))
     lines = _paragraphs(docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))).select("words")
@@ -114,8 +160,8 @@ def telling_words(min_template_share: float) -> list[str]:
 
     For each notice they are in so many of its word pairs that the others are too few to confirm it.
     """
-    notices = [re.findall("[a-z0-9]+", n.lower()) for group in NOTICES.values() for n in group]
-    spread = Counter(w for words in notices for w in set(words))
+    notices = [re.findall("[a-z0-9]+", n.lower()) for group in (*NOTICES.values(), *TITLES.values()) for n in group]
+    spread = Counter(w for group in NOTICES.values() for n in group for w in set(re.findall("[a-z0-9]+", n.lower())))
     chosen: set[str] = set()
     for words in notices:
         pairs = set(zip(words[:-1], words[1:], strict=True))
@@ -127,7 +173,7 @@ def telling_words(min_template_share: float) -> list[str]:
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, min_template_share: float = MIN_TEMPLATE_SHARE) -> DataFrame:
-    """Licence notices: ``doc_id``, ``paragraph`` (line number from 0), ``family``, ``probability``, ``template_share``.
+    """Licence notices: ``doc_id``, ``paragraph`` (number of its first line, from 0), ``family``, ``probability``, ``template_share``.
 
     One row for each notice; documents without one have no row. NULL and empty texts have none. Repeated rows repeat
     their notices.
@@ -135,11 +181,15 @@ def find_licences(docs: DataFrame, model: LicenceModel, min_template_share: floa
     needed = telling_words(min_template_share)
     # Text without any of these words cannot be confirmed below, so it need not be classified.
     has_word = lambda text: F.exists(F.array(F.lower(text)), lambda low: reduce(or_, [F.contains(low, F.lit(w)) for w in needed]))
-    candidates = _paragraphs(docs.where(has_word(F.col("text")))).where(has_word(F.col("line")))
+    told = docs.where(has_word(F.col("text"))).select("doc_id", "text")
+    lines = _paragraphs(told).where(has_word(F.col("line"))).select("doc_id", "paragraph", "words")
+    candidates = lines.union(_wrapped(told, has_word, min_template_share))
     scored = model.classifier.transform(_featured(candidates, model.features)).withColumn("chances", vector_to_array("probability"))
     likely = scored.where((F.col("prediction") > 0) & (F.array_max("chances") >= model.threshold)).select("doc_id", "paragraph", "words", F.col("prediction").cast("int").alias("label"), F.array_max("chances").alias("probability"))
     families = F.array(*[F.lit(f) for f in FAMILIES])
     # The templates are a fixed handful of rows.
-    shares = F.broadcast(_templates(docs.sparkSession).groupBy("label").agg(F.collect_list("pairs").alias("notices")))
-    best = F.array_max(F.transform("notices", lambda pairs: template_share(F.col("words"), pairs)))
+    shares = F.broadcast(_templates(docs.sparkSession).groupBy("label").agg(F.collect_list(F.struct("pairs", "is_title")).alias("notices")))
+    # Beside a title's own words, one for each pair and one more, a paragraph may hold two.
+    fits = lambda notice: ~notice["is_title"] | (F.size("words") <= F.size(notice["pairs"]) + 3)
+    best = F.array_max(F.transform("notices", lambda notice: F.when(fits(notice), template_share(F.col("words"), notice["pairs"])).otherwise(0.0)))
     return likely.join(shares, "label").select("doc_id", "paragraph", families[F.col("label")].alias("family"), "probability", best.alias("template_share")).where(F.col("template_share") >= min_template_share)

@@ -181,3 +181,15 @@ def test_quality_rejects_text_without_common_words(spark, data_root):
     good = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect() if r.doc_id in kept}
     assert not [i for i, q in good.items() if q == 0 and kept[i]]
     assert np.mean([kept[i] for i, q in good.items() if q == 1]) > 0.99
+
+
+def test_licence_notices_over_several_lines(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
+    # Real headers as source files wrap them; the other lines are made up.
+    mit = "The MIT License (MIT)\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights"
+    gpl = "# A tool of the town\n#\n# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."
+    bsd = "BSD 3-Clause License\n\n * Redistribution and use in source and binary\n * forms, with or without modification, are\n * permitted provided that the following\n * conditions are met:"
+    plain = "The town is under the hill.\nReleased under the MIT License.\nLicensed under the Apache License, Version 2.0.\nAll of the rest is of the town."
+    extra = spark.createDataFrame([(-1, mit), (-2, gpl), (-3, bsd), (-4, plain), (-5, "MIT License")], "doc_id long, text string")
+    found = licences.find_licences(extra, licences.train(docs, variants=20)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(-5, 0, "MIT"), (-4, 1, "MIT"), (-4, 2, "Apache-2.0"), (-3, 0, "BSD"), (-3, 2, "BSD"), (-2, 2, "GPL"), (-1, 0, "MIT"), (-1, 2, "MIT")]
