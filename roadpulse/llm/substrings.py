@@ -7,7 +7,8 @@ anchors, so strings can be compared anchor by anchor on many machines.  The stri
 document form its surroundings.  Where the same surroundings appeared before, all of them are repeats.  The rest, the
 ends of repeated passages, need a closer look: their surroundings are put in a suffix array, and common prefixes are
 found by extending intervals of the Burrows-Wheeler transform backwards, all intervals of one length before those of
-the next, up to ``length``.
+the next, up to ``length``.  An anchor with more surroundings than one task should hold has each of its strings hashed
+instead, and the earliest place of each hash is found on all machines.
 """
 
 from __future__ import annotations
@@ -119,8 +120,32 @@ def later_repeats(doc: np.ndarray, first: np.ndarray, bodies: list[bytes], lengt
     return body[new], start[new], start[last] + length
 
 
-def repeated_ranges(docs: DataFrame, length: int = 100, batch_bytes: int = 1 << 19) -> DataFrame:
-    """Byte ranges to remove: ``doc_id``, ``start``, ``end``; they may overlap."""
+def later_strings(surroundings: DataFrame, length: int) -> DataFrame:
+    """Strings of ``length`` bytes in ``surroundings`` with an earlier copy: ``doc_id``, ``start``, ``end``."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = tx.pc.binary_length(batch["body"]).to_numpy().astype(np.int64)
+            data = np.frombuffer(b"".join(batch["body"].to_pylist()), np.uint8)
+            n = sizes - length + 1
+            body = np.repeat(np.arange(len(n)), n)
+            inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            at = (np.cumsum(sizes) - sizes)[body] + inside
+            string = tx.span_hashes(data, at, at + length).view(np.int64)
+            start = (batch["first"].to_numpy()[body] + inside).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(body)), pa.array(string), batch["doc_id"].take(pa.array(body)), pa.array(start)], ["key", "string", "doc_id", "start"])
+
+    strings = surroundings.mapInArrow(hashed, "key long, string long, doc_id long, start int")
+    # Copies are combined before they are exchanged, so a string in every document is no burden to one task.
+    earliest = strings.groupBy("key", "string").agg(F.min(F.struct("doc_id", "start")).alias("origin"))
+    return strings.join(earliest, ["key", "string"]).where(F.struct("doc_id", "start") > F.col("origin")).select("doc_id", "start", (F.col("start") + length).alias("end"))
+
+
+def repeated_ranges(docs: DataFrame, length: int = 100, batch_bytes: int = 1 << 19, crowded_bytes: int = 1 << 22) -> DataFrame:
+    """Byte ranges to remove: ``doc_id``, ``start``, ``end``; they may overlap.
+
+    Anchors with more than ``crowded_bytes`` of different surroundings are not compared in one task.
+    """
     spark = docs.sparkSession
 
     def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,12 +199,22 @@ def repeated_ranges(docs: DataFrame, length: int = 100, batch_bytes: int = 1 <<
 
     ends = found.where("NOT repeat").select("doc_id", "first", "last", "key").distinct()
     body = F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("last") - F.col("first") + length)
-    surroundings = docs.select("doc_id", "text").join(ends, "doc_id").select("key", "doc_id", "first", body.alias("body"))
-    closer = surroundings.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc_id long, start int, end int")
-    return found.where("repeat").select("doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("end")).union(closer)
-
-
-def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    surroundings = lambda ends: docs.select("doc_id", "text").join(ends, "doc_id").select("key", "doc_id", "first", body.alias("body"))
+    whole = found.where("repeat").select("doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    path = new_work_dir(spark, "crowded")
+    ends.groupBy("key").agg(F.sum(F.col("last") - F.col("first") + length).alias("size")).where(F.col("size") > crowded_bytes).select("key").write.parquet(path)
+    crowded = spark.read.schema("key long").parquet(path)
+    if not crowded.isEmpty():
+        # At most one key for each crowded_bytes of the corpus.
+        path = new_work_dir(spark, "surroundings")
+        surroundings(ends.join(F.broadcast(crowded), "key", "left_semi")).write.parquet(path)
+        whole = whole.union(later_strings(spark.read.parquet(path), length))
+        ends = ends.join(F.broadcast(crowded), "key", "left_anti")
+    closer = surroundings(ends).repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc_id long, start int, end int")
+    return whole.union(closer)
+
+
+def without_repeats(docs: DataFrame, length: int = 100, crowded_bytes: int = 1 << 22) -> DataFrame:
     """Per row: ``doc_id``, ``kept`` (the bytes that stay), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     Texts are taken as UTF-8, so a cut may fall inside a character.  NULL and empty texts, and texts shorter than
@@ -200,5 +235,5 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             kept, sizes, removed, spans = zip(*out, strict=True) if out else [[]] * 4
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(kept, pa.binary()), *[pa.array(x, pa.int64()) for x in (sizes, removed, spans)]], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    ranges = repeated_ranges(docs.where("doc_id IS NOT NULL"), length).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    ranges = repeated_ranges(docs.where("doc_id IS NOT NULL"), length, crowded_bytes=crowded_bytes).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     return docs.select("doc_id", "text").join(ranges, "doc_id", "left").mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

@@ -70,11 +70,12 @@ def test_token_ids_equal_those_of_whole_texts(spark, small_dir):
         start += len(ids)
 
 
-def test_repeated_strings_go_as_by_brute_force(spark):
+@pytest.mark.parametrize("crowded_bytes", [1 << 22, 300, 0])
+def test_repeated_strings_go_as_by_brute_force(spark, crowded_bytes):
     shared = _words(40, 5)
     texts = [None, "", "short", shared + "A", "b" + shared, _words(30, 6) + shared[10:150] + "é", "z" * 350, _words(30, 6)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: bytes(r.kept) for r in substrings.without_repeats(docs).collect()}
+    got = {r.doc_id: bytes(r.kept) for r in substrings.without_repeats(docs, crowded_bytes=crowded_bytes).collect()}
     seen = set()
     for i, text in enumerate(texts):
         body = (text or "").encode()
