@@ -108,12 +108,12 @@ def find_items(data: np.ndarray, offsets: np.ndarray, index: Index) -> list[tupl
     # Bands twice the width of the budget, each half covered by the next, hold all diagonals of a copy together.
     for offset in (0, 1):
         band = (shift + offset * width) // (2 * width)
-        order = np.lexsort((band, item))
-        key_item, key_band = item[order], band[order]
-        first = np.flatnonzero(np.append(True, (key_item[1:] != key_item[:-1]) | (key_band[1:] != key_band[:-1])))
+        order = np.lexsort((band, row, item))
+        key_item, key_row, key_band = item[order], row[order], band[order]
+        first = np.flatnonzero(np.append(True, (key_item[1:] != key_item[:-1]) | (key_row[1:] != key_row[:-1]) | (key_band[1:] != key_band[:-1])))
         count = np.diff(np.append(first, len(order)))
         for f in first[count >= need[key_item[first]]]:
-            i, r = int(key_item[f]), int(row[order[f]])
+            i, r = int(key_item[f]), int(key_row[f])
             start = int(key_band[f]) * 2 * int(width[order[f]]) - offset * int(width[order[f]]) - (1 << 20)
             begin = max(int(offsets[r]), start - int(index.budgets[i]))
             end = min(int(offsets[r + 1]), start + 2 * int(width[order[f]]) + len(index.items[i]) + int(index.budgets[i]))

@@ -7,11 +7,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadpulse.llm import contamination, licences, mixing, neardup, quality, queries, sharding, substrings, toxicity, warc
+from roadpulse.llm import contamination, licences, mixing, neardup, quality, queries, sharding, substrings, texts, toxicity, warc
 
 SCHEMA = "doc_id long, text string, lang string, source string, slot string"
 
@@ -162,6 +163,14 @@ def test_leaks_with_edits(spark, odd):
     assert contamination.find_leaks(docs, bench.limit(0)).count() == 0 and contamination.without_leaks(odd, bench).count() == odd.count()
 
 
+def test_leaks_do_not_depend_on_the_text_before():
+    item = _words(20, 9)
+    index = contamination.build_index([(7, item)], 0.08)
+    for size in range(200, 250):
+        data, offsets = texts.flat(pa.array([_words(40, 8)[:size] + item[:10], item + " end"]))
+        assert contamination.find_items(data, offsets, index) == [(1, 0, 0, len(item))]
+
+
 def test_quality_measures(spark, odd):
     text = "a b c d e\nx a b c d e\n\n#1\nx a b c d e\n é"
     docs = spark.createDataFrame([(1, text, "en"), (2, None, "en"), (3, "", None)], "doc_id long, text string, lang string")
