@@ -11,10 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import contamination, licences, mixing, neardup, quality, sharding, substrings, tokens, toxicity, warc
+from roadpulse.llm import clusters, contamination, licences, mixing, neardup, packing, quality, sharding, substrings, tokens, toxicity, warc
 from roadpulse.session import new_work_dir, table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +87,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     judged = quality.judge_quality(docs)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of 16 centroids for every embedding, with the spread of its cluster and of all."""
+    assigned, centroids = clusters.cluster_vectors(_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    total = centroids.agg(F.sum("inertia").alias("total"))
+    summary = centroids.join(F.broadcast(total)).select("cluster", F.col("inertia").alias("cluster_inertia"), F.col("total").alias("inertia"), digest)
+    return assigned.join(F.broadcast(summary), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every piece of every tokenised document lies in training windows of 4096 ids."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER_FILE)
+    packed = packing.pack_documents(_table(spark, data_dir, "documents"), model)
+    length = (F.octet_length("ids") / 4).cast("long").alias("length")
+    return packed.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -9,11 +9,14 @@ ids of earlier parts, and ``part_start`` ids of its own.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
+import sys
 import zlib
 from collections.abc import Iterator
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ _SOLID = np.zeros(256, bool)
 _SOLID[0x21:0x7F] = True
 _SOLID[0xC3:0xE1] = True  # Latin letters up to scripts before U+1000; white space beyond ASCII lies elsewhere
 
+# How word-end models cut a text into words.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LETTER, _STOP = np.zeros(256, bool), np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 _STOP[list(b".,;:!?#$%&*")] = True
@@ -38,13 +43,23 @@ def splits_at_spaces(model: str) -> bool:
     """Whether a space before anything but white space always begins a new piece of text,
     and so does a punctuation mark after a letter.
 
-    That holds for byte-level models as they are usually saved: the ids of a
+    That holds for byte-level models as they are usually saved, and for those
+    that take words by ``WORD_PATTERN`` and drop white space: the ids of a
     text are then those of its pieces in a row.
     """
     spec = json.loads(model)
-    step = spec.get("pre_tokenizer") or {}
-    plain = step.get("type") == "ByteLevel" and not step.get("add_prefix_space") and step.get("use_regex", True)
-    return plain and not spec.get("normalizer") and not any(" " in t["content"] or t.get("lstrip") or t.get("rstrip") for t in spec.get("added_tokens", []))
+    if any(" " in t["content"] or t.get("lstrip") or t.get("rstrip") for t in spec.get("added_tokens", [])):
+        return False
+    step, change = spec.get("pre_tokenizer") or {}, spec.get("normalizer")
+    if step.get("type") == "ByteLevel":
+        return not change and not step.get("add_prefix_space") and step.get("use_regex", True)
+    cuts, changes = step.get("pretokenizers", []), (change or {}).get("normalizers", [])
+    return (
+        [c["type"] for c in cuts] == ["Split", "ByteLevel"]
+        and cuts[0]["pattern"].get("Regex") == WORD_PATTERN
+        and not cuts[1].get("add_prefix_space")
+        and all(c["type"] in ("NFC", "Lowercase") or c.get("pattern") == {"Regex": r"\s+"} for c in changes)
+    )
 
 
 class Encoder:
@@ -116,6 +131,18 @@ class Encoder:
         return ids, np.diff(np.append(0, ends_out)[of_piece])
 
 
+def shared_encoder(model: str) -> Encoder:
+    """The encoder of this process for ``model``, so that tasks in one Python worker share the pieces they met.
+
+    It is kept apart from this module, of which every task gets a new copy.
+    """
+    kept = sys.modules.setdefault("_roadpulse_encoders", ModuleType("_roadpulse_encoders")).__dict__
+    key = hashlib.sha256(model.encode()).hexdigest()
+    if key not in kept:
+        kept[key] = Encoder(model)
+    return kept[key]
+
+
 def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID, stripe_bytes: int = 64 << 20) -> None:
     """Tokenise every whole text and write the ids, each document closed by ``end_id``.
 
@@ -128,7 +155,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        encoder, part, done = Encoder(model.value), TaskContext.get().partitionId(), 0
+        encoder, part, done = shared_encoder(model.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in tx.slices(batch, "text", 2 << 20):
                 ids, sizes = encoder.encode(piece["text"])
