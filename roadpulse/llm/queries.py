@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm import clusters, contamination, licences, mixing, neardup, packing, quality, sharding, substrings, tokens, toxicity, warc
@@ -93,8 +93,8 @@ def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest of 16 centroids for every embedding, with the spread of its cluster and of all."""
     assigned, centroids = clusters.cluster_vectors(_table(spark, data_dir, "embeddings"))
     digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
-    total = centroids.agg(F.sum("inertia").alias("total"))
-    summary = centroids.join(F.broadcast(total)).select("cluster", F.col("inertia").alias("cluster_inertia"), F.col("total").alias("inertia"), digest)
+    total = F.sum("inertia").over(Window.partitionBy(F.lit(0)))  # over the 16 centroids
+    summary = centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), total.alias("inertia"), digest)
     return assigned.join(F.broadcast(summary), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
 
 
