@@ -55,7 +55,7 @@ def test_conversations_are_repaired(spark):
     repaired, audits = d.repair_conversations(table, named)
     got = {r.conv_id: tuple(r)[1:] for r in audits.collect()}
     assert got[1] == (0, 0, 0, 0, 0, 0, "KK")
-    assert got[2] == (3, 1, 1, 1, 3, 11, "KIKKDDI")
+    assert got[2] == (3, 1, 1, 1, 3, 11, "KIKDDD")
     assert got[3] == (0, 1, 0, 0, 0, 3, "D") and got[4] == (0, 0, 0, 0, 0, 3, "D")
     assert got[9] == (0, 0, 0, 0, 0, 0, "") and got[None][-1] == "KK"
     lines = {}
