@@ -125,15 +125,16 @@ class SpeedTraining:
     artefact: str | None
 
 
-def _model_row(spark: SparkSession, model_id: str, features, lr_model, scaler, settings, indexer_id) -> DataFrame:
+def model_row(spark: SparkSession, model_id: str, features, weights, intercept, scaler_std, settings, indexer_id) -> DataFrame:
+    """One saved-model row of fitted parameters."""
     row = [
         (
             model_id,
             "speed_kmh",
             list(features),
-            [float(w) for w in lr_model.coefficients.toArray()],
-            float(lr_model.intercept),
-            [float(s) for s in scaler.stddev],
+            [float(w) for w in weights],
+            float(intercept),
+            [float(s) for s in scaler_std],
             indexer_id,
             "keep",
             float(settings.reg_param),
@@ -192,15 +193,24 @@ def train_speed_model(
         metrics = metrics.select(
             "split", F.col("rows").cast("bigint"), "rmse", "mae", "r2"
         )
-        model_row = _model_row(spark, f"spd-{version or 'unsaved'}", features, lr_model, scaler, settings, indexer_id)
+        fitted = model_row(
+            spark,
+            f"spd-{version or 'unsaved'}",
+            features,
+            lr_model.coefficients.toArray(),
+            lr_model.intercept,
+            scaler.stddev,
+            settings,
+            indexer_id,
+        )
         if folder:
-            save_table(model_row, f"{folder}/speed_model")
+            save_table(fitted, f"{folder}/speed_model")
             PipelineModel(stages=[lr_model]).write().save(f"{folder}/pipeline")
             write_manifest(spark, folder, version, "speed_model", features=",".join(features))
         # The two metric rows are the job's report; keep them before the cached inputs are released.
         result = spark.createDataFrame(metrics.collect(), metrics.schema)
         assembled.unpersist()
-        return SpeedTraining(result, model_row, folder)
+        return SpeedTraining(result, fitted, folder)
     finally:
         complete.unpersist()
 

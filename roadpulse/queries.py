@@ -24,7 +24,7 @@ from roadpulse.operators.features import (
     scaler_table,
 )
 from roadpulse.schema import TYPED_COLUMNS
-from roadpulse.plans import classifier, jobs, training
+from roadpulse.plans import classifier, jobs, online, training, tuning
 from roadpulse.session import new_work_dir, table_path, tune_session
 from roadpulse.sources import read_category_index, read_messages, read_raw_readings, read_series_points, read_speed_models
 from roadpulse.streaming import delivery
@@ -444,6 +444,24 @@ def speed_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, feature_name string, weight double")
 
 
+def speed_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of nine penalty settings on days left out of the fit; the best setting's model is saved."""
+    return tuning.tune_speed_model(_raw(spark, data_dir), new_work_dir(spark, "tuned-speed-model")).errors
+
+
+def online_speed_model(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """The speed model refitted after each day of readings, from stored daily statistics; every day's model is saved."""
+    out = new_work_dir(spark, "online-speed-model")
+    row = _models(spark, data_dir).where(F.col("model_id") == model_id).first()
+    model = scoring.load_speed_model(_models(spark, data_dir), model_id)
+    settings = training.RegressionSettings(row["reg_param"], row["elastic_net_param"], row["max_iter"])
+    store = online.DailyStatistics(out)
+    store.add(_complete(spark, data_dir), model, _category_index(spark, data_dir), load=0)
+    fits = online.fit_each_day(spark, store, settings)
+    online.save_daily_models(spark, fits, model, settings, f"{out}/speed_models")
+    return online.daily_fit_table(spark, fits)
+
+
 def train_congestion_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the multinomial congestion classifier; accuracy on both splits."""
     artefacts = new_work_dir(spark, "congestion-model")
