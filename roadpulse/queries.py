@@ -23,12 +23,13 @@ from roadpulse.operators.features import (
     minmax_table,
     scaler_table,
 )
-from roadpulse.schema import TYPED_COLUMNS
+from roadpulse.schema import POINT_FIELDS, POINT_KEY, TYPED_COLUMNS
 from roadpulse.plans import classifier, jobs, online, training, tuning
 from roadpulse.session import new_work_dir, table_path, tune_session
 from roadpulse.sources import read_category_index, read_messages, read_raw_readings, read_series_points, read_speed_models
 from roadpulse.streaming import delivery
 from roadpulse.streaming import jobs as sjobs
+from roadpulse.streaming.dated import DatedTable
 from roadpulse.streaming.source import message_stream
 
 DEFAULT_INDEXER = "idx-20240228"
@@ -400,10 +401,12 @@ def point_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the bucket merged with the points of the scored messages; returns it."""
+    """Merge the points of the scored messages into the bucket, rewriting only the dates they touch; returns the bucket."""
+    old = read_series_points(spark, table_path(data_dir, "series_points")).select(*POINT_KEY, *POINT_FIELDS)
+    bucket = DatedTable(new_work_dir(spark, "bucket"), old.schema, seed=old)
     new = points.encode_points(_scored_records(spark, data_dir), with_ingest_time=True)
-    merged = points.upsert_points(read_series_points(spark, table_path(data_dir, "series_points")), new)
-    return _written(spark, merged, "bucket")
+    bucket.update(_written(spark, new, "new-points"), points.upsert_points)
+    return bucket.read(spark)
 
 
 def bucket_rescoring(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
@@ -613,7 +616,7 @@ def stream_point_bucket(spark: SparkSession, data_dir: str, model_id: str = DEFA
     job = sjobs.scoring_stream(
         _stream(spark, data_dir), model, _category_index(spark, data_dir), out, f"{out}/checkpoint"
     ).wait()
-    return points.newest_fields(sjobs.read_points(spark, job))
+    return sjobs.read_bucket(spark, job)
 
 
 def point_sink_delivery(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:

@@ -3,8 +3,8 @@
 Every job keeps a checkpoint, so a restart resumes from the last committed
 micro-batch.  Stateless jobs use Spark's exactly-once file sink.  Stateful
 jobs run a streaming aggregation in update mode and hand each micro-batch's
-changed rows to a :class:`BatchLog`; the final table is the newest row per
-key.  No job uses a watermark: late readings count however
+changed rows to a :class:`BatchLog`; the result table is the newest row per
+key, read from the log's last snapshot and the batches after it.  No job uses a watermark: late readings count however
 late they are, so state is kept per key (reading identity, window, vehicle,
 or vehicle-and-bucket), which grows with the distinct keys, not the
 records.  On a cluster, run stateful jobs with the RocksDB state store.
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse.functions import finite, floor_to_micros, utc_date
 from roadpulse.functions.payload import decode_messages
 from roadpulse.operators.messages import COORDINATES, ingest_messages, type_decoded
-from roadpulse.operators.points import encode_points, upsert_points
+from roadpulse.operators.points import STAMPED_POINT_SCHEMA, encode_points, newest_stamped, plain_fields, stamp_fields
 from roadpulse.operators.scoring import PreparedModel, SpeedModel
 from roadpulse.streaming.delivery import RECEIPT_SCHEMA_STRUCT
 from roadpulse.operators.sequences import session_segments, sessions_from_segments
@@ -31,6 +31,7 @@ from roadpulse.operators.scoring import duck_model_scores
 from roadpulse.plans.classifier import SavedCongestionModel
 from roadpulse.schema import MEASURES, READING_FIELDS
 from roadpulse.streaming.batchlog import BatchLog
+from roadpulse.streaming.dated import DatedTable
 
 MINUTE_US = 60_000_000
 
@@ -44,9 +45,13 @@ class StreamJob:
     query: StreamingQuery
     output: str
     logs: dict = field(default_factory=dict)
+    kept: list = field(default_factory=list)  # tables cached while the job runs
 
     def wait(self, timeout_s: float | None = None) -> "StreamJob":
         self.query.awaitTermination(timeout_s)
+        if not self.query.isActive:
+            for table in self.kept:
+                table.unpersist()
         if self.query.exception() is not None:
             raise self.query.exception()
         return self
@@ -140,7 +145,7 @@ def dedup_stream(
     firsts = _objects(stream).groupBy(*READING_FIELDS).agg(
         F.min(F.struct("ingest_time", "partition", "offset", "topic")).alias("first")
     )
-    log = BatchLog(f"{output}/firsts", firsts.schema)
+    log = BatchLog(f"{output}/firsts", firsts.schema, list(READING_FIELDS))
     query = _start_logged(firsts, log, checkpoint, trigger, state_partitions=state_partitions)
     return StreamJob(query, output, {"firsts": log})
 
@@ -180,7 +185,7 @@ def congestion_window_stream(
         F.sum(speed).alias("speed_sum"),
         F.count(speed).alias("speed_count"),
     )
-    log = BatchLog(f"{output}/windows", agg.schema)
+    log = BatchLog(f"{output}/windows", agg.schema, ["window_start"])
     query = _start_logged(agg, log, checkpoint, trigger, state_partitions=state_partitions)
     return StreamJob(query, output, {"windows": log})
 
@@ -209,7 +214,7 @@ def speed_quantile_stream(
     agg = rows.groupBy(floor_to_micros(F.col("reading_time"), MINUTE_US).alias("window_start")).agg(
         F.count(F.lit(1)).alias("rows"), F.percentile_approx("speed_kmh", [0.5, 0.95], 1000).alias("q")
     )
-    log = BatchLog(f"{output}/quantiles", agg.schema)
+    log = BatchLog(f"{output}/quantiles", agg.schema, ["window_start"])
     query = _start_logged(agg, log, checkpoint, trigger, state_partitions=state_partitions)
     return StreamJob(query, output, {"quantiles": log})
 
@@ -236,7 +241,7 @@ def lag_window_stream(
         F.sum(F.when(lag > 60, 1).otherwise(0)).cast("bigint").alias("late_records"),
         F.sum(F.when(lag < 0, 1).otherwise(0)).cast("bigint").alias("negative_records"),
     )
-    log = BatchLog(f"{output}/lag", agg.schema)
+    log = BatchLog(f"{output}/lag", agg.schema, ["window_start"])
     query = _start_logged(agg, log, checkpoint, trigger, state_partitions=state_partitions)
     return StreamJob(query, output, {"lag": log})
 
@@ -276,7 +281,7 @@ def model_error_stream(
         F.sum(F.abs(e)).alias("sae"),
         F.sum(e).alias("se"),
     )
-    log = BatchLog(f"{output}/errors", agg.schema)
+    log = BatchLog(f"{output}/errors", agg.schema, ["window_start"])
     query = _start_logged(agg, log, checkpoint, trigger, state_partitions=state_partitions)
     return StreamJob(query, output, {"errors": log})
 
@@ -308,7 +313,7 @@ def latest_position_stream(
     """Per vehicle, the complete reading with the greatest time (ties as in the batch job)."""
     typed = ingest_messages(stream).filter(F.col("complete"))
     agg = typed.groupBy("vehicle_id").agg(F.max(F.struct(*LATEST_ORDER)).alias("r"))
-    log = BatchLog(f"{output}/latest", agg.schema)
+    log = BatchLog(f"{output}/latest", agg.schema, ["vehicle_id"])
     query = _start_logged(agg, log, checkpoint, trigger, state_partitions=state_partitions)
     return StreamJob(query, output, {"latest": log})
 
@@ -334,7 +339,7 @@ def session_stream(
     bridges or splits sessions simply changes the segments it falls in.
     """
     segments = session_segments(_distinct_complete(stream), gap_seconds)
-    log = BatchLog(f"{output}/segments", segments.schema)
+    log = BatchLog(f"{output}/segments", segments.schema, ["vehicle_id", "bucket"])
     query = _start_logged(segments, log, checkpoint, trigger, state_partitions=state_partitions)
     return StreamJob(query, output, {"segments": log})
 
@@ -358,21 +363,28 @@ def scoring_stream(
     trigger: dict = AVAILABLE_NOW,
     deliver=None,
 ) -> StreamJob:
-    """Score every record with a saved speed model, logging scored records per micro-batch.
+    """Score every record with a saved speed model and keep a bucket of its points up to date.
 
     Records are decoded and typed as in batch ingest and scored as in batch
     scoring (the model's parameters and dictionary sizes are read once).
     Each micro-batch is written once to a batch log (idempotent per batch);
     the counts of records read and scored, gathered by observations on that
     write, are stored with its commit, so records dropped as undecodable or
-    invalid are counted without another pass.  Points are the scored
-    records' projection (:func:`read_bucket`).  ``deliver``, when given, is
-    called with each batch's points and id (see
+    invalid are counted without another pass.  The points of the written
+    records are then merged into the ``bucket`` log, of which a micro-batch
+    rewrites only the dates it has points for (:func:`read_bucket`).  Each
+    field keeps the value of its newest record, so neither the order of
+    records nor a repeated micro-batch changes the result.  ``deliver``, when
+    given, is called with each batch's points and id (see
     :mod:`roadpulse.streaming.delivery`) and returns receipts, which are
     logged too.
+
+    The model's dictionaries are read once and kept while the job runs.
     """
     spark = stream.sparkSession
-    prepared = PreparedModel(model, category_index)
+    entries = category_index.where(F.col("indexer_id") == model.indexer_id).persist()
+    prepared = PreparedModel(model, entries)
+    bucket = point_bucket(output)
     typed = type_decoded(decode_messages(stream), keep=(*COORDINATES, "ingest_time", "is_object"))
     logs = {"scored": BatchLog(f"{output}/scored", prepared.score(typed).schema)}
     if deliver is not None:
@@ -380,11 +392,9 @@ def scoring_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         seen, kept = Observation(), Observation()
-        if deliver is not None:
-            batch = batch.persist()
         counts = F.count(F.lit(1)).alias("n"), F.count_if(~F.col("is_object")).alias("undecodable")
         scored = prepared.score(batch.observe(seen, *counts)).observe(kept, F.count(F.lit(1)).alias("n"))
-        logs["scored"].write(
+        written = logs["scored"].write(
             scored,
             batch_id,
             info=lambda: {
@@ -393,13 +403,13 @@ def scoring_stream(
                 "scored": kept.get.get("n", 0),
             },
         )
+        points = encode_points(spark.read.schema(logs["scored"].schema).parquet(written), with_ingest_time=True)
+        bucket.update(stamp_fields(points), lambda old, new: newest_stamped(old.unionByName(new)))
         if deliver is not None:
-            points = encode_points(prepared.score(batch), with_ingest_time=True)
             logs["receipts"].write(deliver(points, batch_id), batch_id)
-            batch.unpersist()
 
     q = _writer(typed, checkpoint, trigger, "append").foreachBatch(write_batch).start()
-    return StreamJob(q, output, logs)
+    return StreamJob(q, output, logs, [entries])
 
 
 def congestion_scoring_stream(
@@ -431,14 +441,14 @@ def read_scored(spark: SparkSession, job: StreamJob) -> DataFrame:
     return job.logs["scored"].read(spark).select(*SCORED_COLUMNS)
 
 
-def read_points(spark: SparkSession, job: StreamJob) -> DataFrame:
-    """Points of every scored record of a scoring job, with record time."""
-    return encode_points(job.logs["scored"].read(spark).drop("batch_id"), with_ingest_time=True)
+def point_bucket(output: str) -> DatedTable:
+    """The bucket of a scoring job: one row per point, each field with the record it comes from."""
+    return DatedTable(f"{output}/bucket", STAMPED_POINT_SCHEMA)
 
 
-def read_bucket(spark: SparkSession, job: StreamJob, bucket: DataFrame) -> DataFrame:
-    """The bucket after upserting every point the scoring job produced."""
-    return upsert_points(bucket, read_points(spark, job))
+def read_bucket(spark: SparkSession, job: StreamJob) -> DataFrame:
+    """The points of a scoring job as its last finished micro-batch left them."""
+    return plain_fields(point_bucket(job.output).read(spark))
 
 
 # --- DuckDB reference SQL (views named after the tables) ---------------------------------

@@ -154,8 +154,7 @@ def test_scoring_stream_counts_drops_and_upserts_points(spark, small_dir, scratc
     assert sum(r["scored"] for r in drops) == sjobs.read_scored(spark, job).count()
     assert sum(r["undecodable"] for r in drops) == q.parse_messages(spark, small_dir).where("NOT is_object").count()
     assert all(r["records_read"] == r["scored"] + r["undecodable"] + r["invalid"] for r in drops)
-    bucket = spark.read.parquet(f"{small_dir}/series_points.parquet")
-    assert rows_of(sjobs.read_bucket(spark, job, bucket).collect()) == rows_of(q.point_upsert(spark, small_dir).collect())
+    assert rows_of(sjobs.read_bucket(spark, job).collect()) == rows_of(duck(small_dir).execute(points.STREAM_POINT_BUCKET_SQL).fetchall())
 
 
 def test_rollups_equal_their_sql(spark, small_dir):
@@ -174,7 +173,8 @@ def test_points_keep_the_newest_value_of_each_field_in_any_order(spark):
     rest = [None] * (len(POINT_FIELDS) - 2)
     rows = [("m", "v", "car", at, 1, 0, 0, 1.0, 5.0, *rest), ("m", "v", "car", at, 2, 0, 1, 2.0, None, *rest)]
     for order in (rows, rows[::-1], rows + rows):
-        (point,) = points.newest_fields(spark.createDataFrame(order, f"{names}, {fields}")).collect()
+        stamped = points.stamp_fields(spark.createDataFrame(order, f"{names}, {fields}"))
+        (point,) = points.plain_fields(points.newest_stamped(stamped)).collect()
         assert (point[POINT_FIELDS[0]], point[POINT_FIELDS[1]]) == (2.0, 5.0)
         assert all(point[f] is None for f in POINT_FIELDS[2:])
 
