@@ -27,7 +27,7 @@ from roadpulse.schema import POINT_FIELDS, POINT_KEY, TYPED_COLUMNS
 from roadpulse.plans import classifier, jobs, online, training, tuning
 from roadpulse.session import new_work_dir, table_path, tune_session
 from roadpulse.sources import read_category_index, read_messages, read_raw_readings, read_series_points, read_speed_models
-from roadpulse.streaming import delivery
+from roadpulse.streaming import delivery, silence
 from roadpulse.streaming import jobs as sjobs
 from roadpulse.streaming.dated import DatedTable
 from roadpulse.streaming.source import message_stream
@@ -559,6 +559,12 @@ def stream_model_error_windows(spark: SparkSession, data_dir: str, model_id: str
     return sjobs.read_model_error_windows(spark, out, job.logs["errors"].schema)
 
 
+def silent_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles that sent nothing new for more than a day, from the stream, and when they returned."""
+    out = new_work_dir(spark, "silent-vehicles")
+    return silence.read_alerts(spark, silence.silence_stream(_stream(spark, data_dir), out, f"{out}/checkpoint").wait())
+
+
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-vehicle sessions from the deduplicated stream."""
     out = new_work_dir(spark, "stream-sessions")
