@@ -4,21 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from roadpulse.schema import READING_FIELDS
 
 _WHOLE_NUMBER = r"^[0-9]+$"
 
 
-def _is_object(text: Column) -> Column:
-    """True for text that is one JSON object and nothing else.
+def _objects(text: Column) -> Column:
+    """An array of one struct: whether ``text`` is one JSON object and nothing else, and its fields as texts.
 
-    Inside brackets the text must be an array with exactly one element, which
+    Inside brackets the text must be an array with exactly one object, which
     rules out trailing text and further objects that a JSON reader would ignore.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    items = F.from_json(wrapped, "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.json_object_keys(text).isNotNull() & F.coalesce(F.size(items) == 1, F.lit(False))
+    wrapped = F.concat(F.lit("["), F.coalesce(text, F.lit("")), F.lit("]"))
+    schema = ArrayType(StructType([StructField(k, StringType()) for k in (*READING_FIELDS, "ts")]))
+    items = F.from_json(wrapped, schema, {"allowSingleQuotes": "false"})
+
+    def single(found: Column) -> Column:
+        fields = F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+        return F.struct(fields.isNotNull().alias("is_object"), fields.alias("_fields"))
+
+    # The lambda names the parsed array, so that it is parsed once.
+    return F.transform(F.array(items), single)
 
 
 def decode_messages(records: DataFrame, carry: dict[str, Column] | None = None) -> DataFrame:
@@ -31,25 +39,23 @@ def decode_messages(records: DataFrame, carry: dict[str, Column] | None = None)
     NULL.  All texts are NULL when the value is not an object.  ``carry`` adds
     named columns computed from the record.
 
-    The fields come from ``json_tuple``, a generator: its outputs are plain
-    columns, so filters and projections downstream never copy the JSON parse
-    into their own expressions (as they would with a struct from ``from_json``).
+    The fields come from a generator: its outputs are plain columns, so
+    filters and projections downstream never copy the JSON parse into their
+    own expressions.
     """
     text = F.col("value").cast("string")
     carry = carry or {}
-    keys = [*READING_FIELDS, "ts"]
     parsed = records.select(
         "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("ingest_time"),
-        _is_object(text).alias("is_object"),
         *[c.alias(n) for n, c in carry.items()],
-        F.json_tuple(text, *keys).alias(*[f"_j_{k}" for k in keys]),
+        F.inline(_objects(text)),
     )
-    fields = [F.when(F.col("is_object"), F.nullif(F.col(f"_j_{f}"), F.lit(""))).alias(f) for f in READING_FIELDS]
-    ts = F.col("_j_ts")
-    send_ts = F.when(F.col("is_object") & ts.rlike(_WHOLE_NUMBER), ts.try_cast("bigint")).alias("send_ts")
+    fields = [F.nullif(F.col("_fields")[f], F.lit("")).alias(f) for f in READING_FIELDS]
+    ts = F.col("_fields")["ts"]
+    send_ts = F.when(ts.rlike(_WHOLE_NUMBER), ts.try_cast("bigint")).alias("send_ts")
     return parsed.select("topic", "partition", "offset", "ingest_time", "is_object", *fields, send_ts, *carry)
 
 
