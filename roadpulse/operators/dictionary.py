@@ -118,7 +118,8 @@ def lookup_index(
 
     Indexes rank labels by frequency, so the first ``BROADCAST_LABELS`` cover
     the hot ones.  They are broadcast; only rows they do not settle are
-    looked up in the rest of a larger dictionary by a shuffled join.
+    looked up in the rest of a larger dictionary by a shuffled join.  ``df``
+    is then read twice, so it should be a table or cached.
     """
     if handle_invalid not in HANDLE_INVALID:
         raise ValueError(f"handle_invalid must be one of {HANDLE_INVALID}")
@@ -128,19 +129,13 @@ def lookup_index(
     head = F.broadcast(entries.filter(F.col(index) < BROADCAST_LABELS))
     joined = df.withColumn(key, source).join(head, F.col(key) == F.col(label), "left")
     if n > BROADCAST_LABELS:
-        rest = entries.filter(F.col(index) >= BROADCAST_LABELS).select(
-            F.col(label).alias("_rest_label"), F.col(index).alias("_rest_index"), F.lit(0).cast("bigint").alias("_rest_spread")
-        )
+        rest = entries.filter(F.col(index) >= BROADCAST_LABELS).select(F.col(label).alias("_rest_label"), F.col(index).alias("_rest_index"))
         is_open = F.col(index).isNull() & F.col(key).isNotNull()
-        # Settled rows match nothing; their spread keeps them from meeting in one task.
-        spread = F.when(is_open, F.lit(0)).otherwise(F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(4096)))
-        joined = (
-            joined.withColumn("_open_key", F.when(is_open, F.col(key)))
-            .withColumn("_spread", spread.cast("bigint"))
-            .join(rest, (F.col("_open_key") == F.col("_rest_label")) & (F.col("_spread") == F.col("_rest_spread")), "left")
-            .withColumn(index, F.coalesce(index, "_rest_index"))
-            .drop("_open_key", "_spread", "_rest_label", "_rest_index", "_rest_spread")
-        )
+        # A stream stays whole, as its state would be kept twice otherwise; its micro-batches are small.
+        whole = df.isStreaming
+        looked_up = (joined if whole else joined.filter(is_open)).join(rest, F.col(key) == F.col("_rest_label"), "left")
+        looked_up = looked_up.withColumn(index, F.coalesce(index, "_rest_index")).drop("_rest_label", "_rest_index")
+        joined = looked_up if whole else joined.filter(~is_open).unionByName(looked_up)
     found = F.col(f"_{output}_index")
     if handle_invalid == "keep":
         value = F.coalesce(found, F.lit(n))

@@ -109,10 +109,17 @@ class ScoringReport:
         return self.readings - self.scored
 
 
-def score_to_table(typed: DataFrame, model: SpeedModel, category_index: DataFrame, table: str) -> ScoringReport:
-    """Score typed readings with a saved model into a new table, counting readings dropped as invalid."""
+def score_to_table(typed: DataFrame, model: SpeedModel, category_index: DataFrame, folder: str) -> ScoringReport:
+    """Score typed readings with a saved model into ``folder``/scores, and count those dropped for invalid features.
+
+    The counts come from the same pass and are stored in ``folder``/report.
+    """
     seen = Observation("readings_in")
     kept = Observation("readings_scored")
     scored = score_speed(typed.observe(seen, F.count(F.lit(1)).alias("n")), model, category_index)
-    scored.observe(kept, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(table)
-    return ScoringReport(int(seen.get["n"]), int(kept.get["n"]))
+    scored.observe(kept, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(f"{folder}/scores")
+    report = ScoringReport(int(seen.get["n"]), int(kept.get["n"]))
+    counts = [(model.model_id, report.readings, report.scored, report.dropped)]
+    table = typed.sparkSession.createDataFrame(counts, "model_id string, readings bigint, scored bigint, dropped bigint")
+    table.coalesce(1).write.mode("errorifexists").json(f"{folder}/report")
+    return report

@@ -326,9 +326,11 @@ def _category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_speed_scoring(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
-    """Predicted speed of every usable reading under a saved model."""
+    """Store the predicted speed of every usable reading under a saved model, and how many were dropped; returns the predictions."""
+    out = new_work_dir(spark, "speed-scores")
     model = scoring.load_speed_model(_models(spark, data_dir), model_id)
-    return scoring.score_speed(_typed_columns(spark, data_dir), model, _category_index(spark, data_dir))
+    jobs.score_to_table(_typed_columns(spark, data_dir), model, _category_index(spark, data_dir), out)
+    return spark.read.parquet(f"{out}/scores")
 
 
 def scoring_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:

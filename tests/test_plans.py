@@ -1,6 +1,7 @@
 """Plan checks: the hot paths stay in the JVM and read only the columns they need."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadpulse import queries as q
 from roadpulse.operators import dictionary
@@ -14,7 +15,7 @@ def _plan(df):
 
 @pytest.mark.parametrize(
     "query",
-    [q.readings_typed, q.drop_incomplete, q.batch_speed_scoring, q.messages_typed, q.encode_points, q.point_line_protocol],
+    [q.readings_typed, q.drop_incomplete, q.model_features, q.messages_typed, q.encode_points, q.point_line_protocol],
     ids=lambda f: f.__name__,
 )
 def test_no_python_evaluation_in_hot_paths(spark, small_dir, query):
@@ -40,3 +41,19 @@ def test_large_dictionaries_are_looked_up_without_a_shuffle_by_hot_labels(spark,
     assert rows_of(applied.collect()) == want
     plan = applied._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning(vehicle_type" not in plan
+
+
+def test_only_readings_with_rare_labels_are_shuffled(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(dictionary, "BROADCAST_LABELS", 5)
+    # Made up: one label in 1000 is beyond the first five.
+    labels = spark.createDataFrame([("id", f"v{i}", i) for i in range(40)], "input_col string, label string, label_index int")
+    rows = spark.range(20_000).select(F.when(F.col("id") % 1000 == 0, "v30").otherwise("v1").alias("id"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = dictionary.lookup_index(rows, labels, "id", F.col("id"), "n")
+        assert {(r.n, r["count"]) for r in found.groupBy("n").count().collect()} == {(1.0, 19_980), (30.0, 20)}
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "isnull" in plan and "Union" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -4,6 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from roadpulse import queries as q
+from roadpulse.operators import scoring
 from roadpulse.operators.prepare import reading_rejects, type_readings
 from roadpulse.plans import jobs
 from roadpulse.schema import READING_FIELDS
@@ -47,3 +49,12 @@ def test_ingest_writes_typed_rows_and_quarantine_once(spark, small_dir, scratch)
     assert report.quarantined == quarantine.count() == report.rows_read - report.complete
     assert rows_of(typed.collect()) == rows_of(type_readings(raw).collect())
     assert rows_of(quarantine.collect()) == rows_of(reading_rejects(raw).collect())
+
+
+def test_dropped_readings_are_counted(spark, small_dir, scratch):
+    model = scoring.load_speed_model(q._models(spark, small_dir), "spd-20240229-a")
+    typed = q.readings_typed(spark, small_dir)
+    report = jobs.score_to_table(typed, model, q._category_index(spark, small_dir), f"{scratch}/run")
+    stored = spark.read.json(f"{scratch}/run/report").first()
+    assert (stored.readings, stored.scored, stored.dropped) == (report.readings, report.scored, report.dropped)
+    assert stored.readings == typed.count() and stored.scored == spark.read.parquet(f"{scratch}/run/scores").count() < stored.readings
