@@ -47,15 +47,15 @@ def label_frequencies(df: DataFrame, inputs: dict[str, Column]) -> DataFrame:
     )
 
 
-def rank_labels(freq: DataFrame) -> DataFrame:
-    """Dense ``label_index`` per input_col by falling frequency, then ascending label.
+def rank_labels(freq: DataFrame, first_by: tuple[str, ...] = ()) -> DataFrame:
+    """Dense ``label_index`` per input_col by the columns ``first_by``, falling frequency, then ascending label.
 
     The sorted ranges are checkpointed so positions are stable, then each
     row's index is its partition's offset plus its position in the partition.
     """
     spark = freq.sparkSession
     checkpoint_root(spark)
-    order = [F.col("input_col"), F.col("frequency").desc(), F.col("label")]
+    order = [F.col("input_col"), *map(F.col, first_by), F.col("frequency").desc(), F.col("label")]
     # No fixed partition count: adaptive execution may merge neighbouring
     # ranges, which keeps them in order.
     ordered = (
@@ -63,6 +63,7 @@ def rank_labels(freq: DataFrame) -> DataFrame:
         .sortWithinPartitions(*order)
         .select(
             "input_col",
+            *first_by,
             "label",
             "frequency",
             F.spark_partition_id().alias("_pid"),
@@ -79,6 +80,7 @@ def rank_labels(freq: DataFrame) -> DataFrame:
         "label",
         (F.col("_off") + F.col("_pos") - F.col("_first")).cast("int").alias("label_index"),
         "frequency",
+        *first_by,
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions import format_batch_time, format_stream_time, parse_reading_time, parse_reading_time_lenient
-from roadpulse.operators import aggregates, approx, drift, jams, messages, points, prepare, sampling, scoring, sequences
+from roadpulse.operators import aggregates, approx, confidence, drift, hourly, jams, messages, points, prepare, sampling, scoring, sequences
 from roadpulse.operators.dictionary import fit_dictionaries, indexer_entries_for, lookup_index, unseen_labels
 from roadpulse.operators.features import (
     DEFAULT_FEATURES,
@@ -24,7 +24,7 @@ from roadpulse.operators.features import (
     scaler_table,
 )
 from roadpulse.schema import POINT_FIELDS, POINT_KEY, TYPED_COLUMNS
-from roadpulse.plans import classifier, jobs, online, training, tuning
+from roadpulse.plans import classifier, growing, jobs, online, training, tuning
 from roadpulse.session import new_work_dir, table_path, tune_session
 from roadpulse.sources import read_category_index, read_messages, read_raw_readings, read_series_points, read_speed_models
 from roadpulse.streaming import delivery, silence
@@ -208,6 +208,12 @@ def approx_speed_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFr
     return approx.speed_quantiles_by_type(_complete(spark, data_dir))
 
 
+def rolling_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and top speeds per class over the last 24 hours, hour by hour, from stored hourly sketches."""
+    sketches = _written(spark, hourly.hourly_sketches(_complete(spark, data_dir)), "hourly-speeds")
+    return hourly.rolling_quantiles(sketches)
+
+
 def approx_distinct_vehicles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and approximate distinct vehicles per clock hour."""
     return approx.distinct_vehicles_by_hour(_typed_columns(spark, data_dir))
@@ -238,6 +244,14 @@ def index_apply(spark: SparkSession, data_dir: str, indexer_id: str = DEFAULT_IN
     return out.select("reading_time", "vehicle_id", "vehicle_type", "id_num", "type_num")
 
 
+def index_update(spark: SparkSession, data_dir: str, indexer_id: str = DEFAULT_INDEXER) -> DataFrame:
+    """A saved dictionary extended by the vehicles and classes of later readings; indexes given before never change."""
+    known = _entries(spark, data_dir, indexer_id).where(F.col("input_col").isin("id", "type"))
+    dictionary = growing.GrowingDictionary(new_work_dir(spark, "dictionary"), known)
+    dictionary.update(_complete(spark, data_dir), load=0)
+    return dictionary.entries(spark)
+
+
 def assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered feature lists of readings whose default features are present."""
     return assemble_features(_typed_columns(spark, data_dir), DEFAULT_FEATURES)
@@ -355,6 +369,12 @@ def speed_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.model_evaluation(_all_model_scores(spark, data_dir), _models(spark, data_dir))
 
 
+def speed_model_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """rmse and mae of every saved model with 95% intervals, to tell real differences from chance."""
+    ids = [m.model_id for m in scoring.load_all_speed_models(_models(spark, data_dir))]
+    return confidence.error_confidence(_all_model_scores(spark, data_dir), ids)
+
+
 def congestion_accuracy_of_speed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model judged as a congestion detector (prediction below 15 km/h)."""
     scored = _all_model_scores(spark, data_dir)
