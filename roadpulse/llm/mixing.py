@@ -45,7 +45,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max
     before = F.coalesce(F.sum(limit).over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     share = (F.sum("source_size").over(everything) - before) / F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
     shared = ranked.withColumn("share", share)
-    return shared.withColumn("share", F.max("share").over(everything)).select("sid", "source", "source_size", F.least(limit.cast("double"), F.col("share") * F.col("weight")).alias("target"))
+    return shared.withColumn("share", F.max("share").over(everything)).select("sid", *sizes.columns, F.least(limit.cast("double"), F.col("share") * F.col("weight")).alias("target"))
 
 
 def permuted(index: Column, size: Column, key: Column, rounds: int = 16) -> Column:
@@ -84,32 +84,39 @@ def mix_sources(
     ``taken`` is how many of the row's words the mix holds, repeats counted, at
     most ``max_repeats`` times ``size``.  ``docs`` needs ``source``; columns named like
     the results are replaced.  Rows without words take no part and get 0.
-    Repeated rows count one by one.  A NULL source is a source of its own.
+    Repeated rows count one by one.  A NULL source is a source of its own.  An
+    empty table gives an empty result.
+
+    The order of a source's words follows from the rows' contents, so the
+    result does not depend on how the table is divided into files or tasks.
     """
     spark = docs.sparkSession
     results = ("size", "source_size", "target", "taken")
     carried = [c for c in docs.columns if c not in results]
-    # A written table fixes the number of each row, and texts are measured once.
+    # A written table fixes the number of each row, and texts are measured once.  ``place`` orders rows by content alone.
     path = new_work_dir(spark, "mix")
-    docs.select(F.monotonically_increasing_id().alias("id"), size.alias("size"), F.struct(*[f"`{c}`" for c in carried]).alias("row")).write.parquet(path)
+    missing = F.concat(*[F.when(F.col(f"`{c}`").isNull(), "1").otherwise("0") for c in carried])
+    place = F.xxhash64(missing, *[f"`{c}`" for c in carried]).alias("place")
+    docs.select(F.monotonically_increasing_id().alias("id"), place, size.alias("size"), F.struct(*[f"`{c}`" for c in carried]).alias("row")).write.parquet(path)
     rows = spark.read.parquet(path)
-    slim = rows.select("id", "size", F.col("row.source").alias("source"))
+    slim = rows.select("id", "place", "size", F.col("row.source").alias("source"))
 
-    sources = source_targets(slim.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
+    sources = source_targets(slim.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows")), weights, max_repeats)
     n_blocks = F.ceil(F.col("source_size") / block_words)
     due = F.when(F.col("source_size") > 0, F.round(F.col("target") * n_blocks / F.col("source_size"))).otherwise(0).cast("long")
     recipe_path = new_work_dir(spark, "recipe")
     ends = F.sum("due").over(Window.orderBy("sid"))
     sources.withColumn("n_blocks", n_blocks).withColumn("due", due).withColumn("last", ends).withColumn("first", F.col("last") - F.col("due")).write.parquet(recipe_path)
     recipe = spark.read.parquet(recipe_path)
-    slots = recipe.agg(F.max("last")).first()[0] or 0
+    slots, n_rows = (n or 0 for n in recipe.agg(F.max("last"), F.sum("n_rows")).first())
 
     # Where each row's words start in the stream of its source: after all earlier chunks of rows, and earlier rows of its own.
-    known = slim.join(recipe.select("sid", "source"), slim.source.eqNullSafe(recipe.source)).select("id", "size", "sid", F.shiftright("id", 16).alias("chunk"))
+    chunk = F.shiftrightunsigned("place", 64 - bits) if (bits := (n_rows >> 16).bit_length()) else F.lit(0)
+    known = slim.join(recipe.select("sid", "source"), slim.source.eqNullSafe(recipe.source)).select("id", "place", "size", "sid", chunk.alias("chunk"))
     chunks = known.groupBy("sid", "chunk").agg(F.sum("size").alias("n"))
     earlier = Window.partitionBy("sid").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select("sid", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("chunk_start"))
-    inside = Window.partitionBy("sid", "chunk").orderBy("id")
+    inside = Window.partitionBy("sid", "chunk").orderBy("place", "id").rowsBetween(Window.unboundedPreceding, 0)
     start = F.col("chunk_start") + F.sum("size").over(inside) - F.col("size")
     laid = known.where("size > 0").join(chunks, ["sid", "chunk"]).select("id", "sid", "size", start.alias("start"))
 

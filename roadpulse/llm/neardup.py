@@ -7,8 +7,8 @@ a common key.
 
 Pairs are never listed group by group.  First each text is compared with the smallest text under each of its keys;
 that joins large groups of copies at a cost in proportion to their size.  Only where texts under one key are still in
-different components are their signatures compared with each other, and keys with too many such texts are split by
-the keys of a second chunk, in which a pair within the threshold must agree as well.  Every link is confirmed on the
+different components are their signatures compared with each other.  Keys with many such texts are cut into parts, and
+each two parts are compared in a group of their own, so that no task grows with the key.  Every link is confirmed on the
 full sets of shingles: texts with close signatures meet in blocks of bounded size, which yield links and no pairs.
 """
 
@@ -43,6 +43,7 @@ class Settings:
     max_distance: int = 53
     split_above: int = 2000
     block_rows: int = 256
+    block_shingles: int = 1 << 20
 
 
 def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,10 +134,10 @@ def keyed(classes: DataFrame, settings: Settings) -> DataFrame:
 def close_texts(members: DataFrame, settings: Settings) -> DataFrame:
     """Which texts to compare in full: ``block``, ``rep``, ``component`` and ``partners`` within the block.
 
-    ``members`` has ``key``, ``key2`` (NULL unless the key was split), ``rep``, ``component``, ``n_shingles`` and
-    ``signature``.  Texts under one key are partners if they are in different components, their sizes allow the
-    similarity and their signatures are within the threshold; each such pair is found under the first key that the two
-    share.  A block has at most two times ``block_rows`` texts, however many share the key.
+    ``members`` has ``key``, ``low`` and ``high`` (the two parts of the key that are compared), ``part`` (where the text
+    is), ``rep``, ``component``, ``n_shingles`` and ``signature``.  Texts are partners if they are in different
+    components, their sizes allow the similarity and their signatures are within the threshold; each such pair is found
+    under the first key that the two share.  A block has at most two times ``block_rows`` texts, and fewer long ones.
     """
     schema = pa.schema([("block", pa.int64()), ("rep", pa.int64()), ("component", pa.int64()), ("partners", pa.list_(pa.int64()))])
 
@@ -146,23 +147,22 @@ def close_texts(members: DataFrame, settings: Settings) -> DataFrame:
         signature = _signature_matrix(table["signature"].combine_chunks())
         keys = chunk_keys(signature[:, : settings.chunks * ROW]).view(np.int64)
         here = int(np.argmax(keys[0] == table["key"][0].as_py()))
-        later = (here // ROW + 1) * ROW
-        second = table["key2"][0].as_py()
+        low_part, high_part = table["low"][0].as_py(), table["high"][0].as_py()
+        part = table["part"].to_numpy()
+        block_of = np.cumsum(np.maximum(1 / settings.block_rows, size / settings.block_shingles)).astype(int).tolist()
         blocks: dict[tuple[int, int], dict[int, list[int]]] = {}
         for i in range(len(rep) - 1):
             low, high = np.minimum(size[i + 1 :], size[i]), np.maximum(size[i + 1 :], size[i])
-            others = np.flatnonzero((component[i + 1 :] != component[i]) & (100 * low >= settings.similarity * high)) + i + 1
+            apart = (component[i + 1 :] != component[i]) & ((part[i + 1 :] != part[i]) | (low_part == high_part))
+            others = np.flatnonzero(apart & (100 * low >= settings.similarity * high)) + i + 1
             near = others[(signature[others] != signature[i]).sum(axis=1) <= settings.max_distance]
             shared = keys[near] == keys[i]
-            first = shared.argmax(axis=1) == here
-            if second is not None:
-                first &= shared[:, later:].argmax(axis=1) + later == int(np.argmax(keys[0, later:] == second)) + later
-            for j in near[first]:
-                block = blocks.setdefault((i // settings.block_rows, int(j) // settings.block_rows), {})
+            for j in near[shared.argmax(axis=1) == here]:
+                block = blocks.setdefault((block_of[i], block_of[j]), {})
                 block.setdefault(i, []).append(int(rep[j]))
                 block.setdefault(int(j), [])
         rows = [
-            {"block": hash((int(keys[0, here]), second or 0, *at)), "rep": int(rep[i]), "component": int(component[i]), "partners": partners}
+            {"block": hash((int(keys[0, here]), low_part, high_part, *at)), "rep": int(rep[i]), "component": int(component[i]), "partners": partners}
             for at, block in blocks.items()
             for i, partners in block.items()
         ]
@@ -171,19 +171,19 @@ def close_texts(members: DataFrame, settings: Settings) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group: list[pa.RecordBatch] = []
         for batch in batches:
-            keys = batch["part"].to_numpy()
+            keys = batch["task"].to_numpy()
             cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 if b > a:
-                    if group and group[0]["part"][0].as_py() != keys[a]:
+                    if group and group[0]["task"][0].as_py() != keys[a]:
                         yield compare(group)
                         group = []
                     group.append(batch.slice(a, b - a))
         if group:
             yield compare(group)
 
-    parted = members.select(F.xxhash64("key", "key2").alias("part"), "key", "key2", "rep", "component", "n_shingles", "signature")
-    return parted.repartition("part").sortWithinPartitions("part", "rep").mapInArrow(run, "block long, rep long, component long, partners array<long>")
+    parted = members.select(F.xxhash64("key", "low", "high").alias("task"), "key", "low", "high", "part", "rep", "component", "n_shingles", "signature")
+    return parted.repartition("task").sortWithinPartitions("task", "rep").mapInArrow(run, "block long, rep long, component long, partners array<long>")
 
 
 def shingle_sets(docs: DataFrame, named: DataFrame, settings: Settings) -> DataFrame:
@@ -282,10 +282,10 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
     placed = shared.join(joined, shared.rep == joined.node, "left").select("key", "chunk", "rep", F.coalesce("component", "rep").alias("component"))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high")
     members = _saved(placed.join(open_keys.select("key", "n"), "key"), "members")
-    many = members.where(F.col("n") > settings.split_above)
-    second = shared.select("rep", F.col("chunk").alias("chunk2"), F.col("key").alias("key2"))
-    split = many.join(second, "rep").where("chunk2 > chunk").select("key", "key2", "rep", "component")
-    compared = members.where(F.col("n") <= settings.split_above).select("key", F.lit(None).cast("long").alias("key2"), "rep", "component").union(split)
+    parts = F.ceil(F.col("n") / settings.split_above).cast("int")
+    part = F.pmod(F.xxhash64("rep"), parts).cast("int").alias("part")
+    facing = members.select("key", "rep", "component", part, F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    compared = facing.select("key", "rep", "component", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     close = _saved(close_texts(compared.join(classes.select("rep", "n_shingles", "signature"), "rep"), settings), "close")
     more = links_between(close, docs, settings)
     final = connected_components(links.union(more))
