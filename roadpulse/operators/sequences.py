@@ -26,7 +26,8 @@ from roadpulse.operators.prepare import COMPLETE_READINGS_SQL as _COMPLETE
 _MICROS_PER_SECOND = 1_000_000
 
 
-def _bucket(us_col, length_us: int):
+def time_bucket(us_col, length_us: int):
+    """Number of the epoch-aligned stretch of ``length_us`` microseconds that holds a time."""
     return ((us_col - F.pmod(us_col, F.lit(length_us))) / F.lit(length_us)).cast("bigint")
 
 
@@ -41,7 +42,7 @@ def session_segments(complete: DataFrame, gap_seconds: float = 1800) -> DataFram
     us = F.unix_micros("reading_time")
     distance = finite(F.col("distance"))
     speed = finite(F.col("speed_kmh"))
-    return complete.groupBy("vehicle_id", _bucket(us, gap).alias("bucket")).agg(
+    return complete.groupBy("vehicle_id", time_bucket(us, gap).alias("bucket")).agg(
         F.min(us).alias("start_us"),
         F.max(us).alias("end_us"),
         F.count(F.lit(1)).alias("readings"),
@@ -51,9 +52,8 @@ def session_segments(complete: DataFrame, gap_seconds: float = 1800) -> DataFram
     )
 
 
-def sessions_from_segments(segments: DataFrame, gap_seconds: float = 1800) -> DataFrame:
-    """Chain bucket segments into sessions split by silences longer than ``gap``."""
-    gap = int(round(gap_seconds * _MICROS_PER_SECOND))
+def number_sessions(segments: DataFrame, gap_us: int) -> DataFrame:
+    """``segments`` (one row per vehicle and ``gap_us``-long bucket) with ``session``, their vehicle's running number."""
     by_vehicle = Window.partitionBy("vehicle_id").orderBy("bucket")
     prev_bucket = F.lag("bucket").over(by_vehicle)
     prev_end = F.lag("end_us").over(by_vehicle)
@@ -62,15 +62,18 @@ def sessions_from_segments(segments: DataFrame, gap_seconds: float = 1800) -> Da
         F.when(
             prev_bucket.isNull()
             | (prev_bucket != F.col("bucket") - 1)
-            | (F.col("start_us") - prev_end > F.lit(gap)),
+            | (F.col("start_us") - prev_end > F.lit(gap_us)),
             1,
         ).otherwise(0),
     )
-    numbered = starts.withColumn(
-        "_session",
-        F.sum("_new").over(by_vehicle.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-    sessions = numbered.groupBy("vehicle_id", "_session").agg(
+    running = by_vehicle.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return starts.withColumn("session", F.sum("_new").over(running)).drop("_new")
+
+
+def sessions_from_segments(segments: DataFrame, gap_seconds: float = 1800) -> DataFrame:
+    """Chain bucket segments into sessions split by silences longer than ``gap``."""
+    numbered = number_sessions(segments, int(round(gap_seconds * _MICROS_PER_SECOND)))
+    sessions = numbered.groupBy("vehicle_id", "session").agg(
         F.min("start_us").alias("start_us"),
         F.max("end_us").alias("end_us"),
         F.sum("readings").alias("readings"),
@@ -106,7 +109,7 @@ def odometer_regressions(complete: DataFrame, chunk_seconds: float = 3600) -> Da
     per_time = rows.groupBy("vehicle_id", "reading_time").agg(
         F.min("odometer").alias("min_odo"), F.max("odometer").alias("max_odo")
     )
-    per_time = per_time.withColumn("chunk", _bucket(F.unix_micros("reading_time"), chunk))
+    per_time = per_time.withColumn("chunk", time_bucket(F.unix_micros("reading_time"), chunk))
     in_chunk = Window.partitionBy("vehicle_id", "chunk").orderBy("reading_time")
     per_time = per_time.withColumn("prev_in_chunk", F.lag("max_odo").over(in_chunk))
     chunk_last = per_time.groupBy("vehicle_id", "chunk").agg(
