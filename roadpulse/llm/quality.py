@@ -2,9 +2,9 @@
 
 Each language gets two reference histograms, counted over every document that
 carries its tag: character classes, and its most common words.  A document is
-rejected if there is no language to which both of its own histograms lie close
-enough by Jensen-Shannon distance (square root of the divergence to base 2,
-between 0 and 1).  The distance of the words is divided by that of a text
+rejected if one of its own histograms lies too far from that of its language by
+Jensen-Shannon distance (square root of the divergence to base 2, between 0
+and 1).  The distance of the words is divided by that of a text
 without any common word of the language, as common words are only a part of all
 words.  Short texts have noisy histograms, so each comparison has a least
 length below which it passes.  Two plain rules come first: a least number of
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm import texts as tx
+from roadpulse.session import new_work_dir
 
 CLASSES = ("lower", "upper", "digit", "blank", "line end", "punctuation", "symbol", "other letter")
 _CLASS_OF = np.full(256, 6)
@@ -49,7 +50,6 @@ class Rules:
     min_words: int = 10
     max_repeat_percent: int = 20
     common_words: int = 50
-    max_languages: int = 256
     min_class_chars: int = 200
     max_class_distance: float = 0.3
     min_common_words: int = 50
@@ -61,7 +61,6 @@ class Rules:
 class Reference:
     """Of one language: shares of the character classes, hashes of its common words in order, their shares."""
 
-    lang: str
     kinds: np.ndarray
     common: np.ndarray
     share: np.ndarray
@@ -105,12 +104,10 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 )
 
 
-def language_references(docs: DataFrame, rules: Rules = Rules()) -> list[Reference]:
-    """The reference of each language.
+def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The reference of every language tag: ``lang``, ``kinds``, ``common`` and ``share``, as in :class:`Reference`.
 
-    Counts cover every document with a language tag.  The result is small:
-    ``common_words`` rows for each of at most ``max_languages`` languages, the
-    ones with most text.
+    Counts cover every document with a tag.  A language has one row, of ``common_words`` words at most.
     """
     counts = (
         docs.where("lang IS NOT NULL")
@@ -121,21 +118,19 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> list[Referen
     )
     # Spark applies the limit on places before the shuffle too, so no task gathers a whole vocabulary.
     places = Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "key")
-    top = counts.withColumn("place", F.row_number().over(places)).where(F.col("place") <= max(rules.common_words, len(CLASSES) + 1))
-    n_words = F.max(F.when(~F.col("is_word") & (F.col("key") == len(CLASSES)), F.col("n"))).over(Window.partitionBy("lang"))
-    per_language = max(rules.common_words, len(CLASSES) + 1) + len(CLASSES) + 1
-    rows = top.withColumn("n_words", n_words).orderBy(F.desc("n_words"), "lang").limit(rules.max_languages * per_language).collect()
-    out = []
-    for lang in sorted({r.lang for r in rows}):
-        mine = [r for r in rows if r.lang == lang]
-        kinds = np.zeros(len(CLASSES))
-        for r in mine:
-            if not r.is_word and r.key < len(CLASSES):
-                kinds[r.key] = r.n
-        common = sorted((r.key, r.n / r.n_words) for r in mine if r.is_word and r.place <= rules.common_words)
-        if common:
-            out.append(Reference(lang, kinds / kinds.sum(), np.array([k for k, _ in common]), np.array([s for _, s in common])))
-    return out
+    top = counts.withColumn("place", F.row_number().over(places)).where(F.col("place") <= F.when(F.col("is_word"), rules.common_words).otherwise(len(CLASSES) + 1))
+    of_classes = F.sort_array(F.collect_list(F.when(~F.col("is_word"), F.struct("key", "n"))))
+    of_words = F.sort_array(F.collect_list(F.when(F.col("is_word"), F.struct("key", "n"))))
+    rows = top.groupBy("lang").agg(of_classes.alias("classes"), of_words.alias("words")).where(F.size("words") > 0)
+    # The last entry after the classes counts all words.
+    of_kind = F.slice("classes.n", 1, len(CLASSES))
+    total = F.aggregate(of_kind, F.lit(0).cast("long"), lambda a, n: a + n)
+    return rows.select(
+        "lang",
+        F.transform(of_kind, lambda n: n / total).alias("kinds"),
+        F.col("words.key").alias("common"),
+        F.transform("words.n", lambda n: n / F.element_at("classes.n", -1)).alias("share"),
+    )
 
 
 def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -157,8 +152,8 @@ def word_distances(row_of_word: np.ndarray, folded: np.ndarray, n_words: np.ndar
     return js_distance(counts / np.maximum(n_words, 1)[:, None], share) / js_distance(np.eye(n)[-1:], share)
 
 
-def text_stats(texts: pa.Array, tags: pa.Array, references: list[Reference], rules: Rules = Rules()) -> dict[str, np.ndarray]:
-    """The measures of :data:`STATS` for each text; both distances are those of the language that suits it best."""
+def text_stats(texts: pa.Array, tags: pa.Array, references: dict[str, Reference], rules: Rules = Rules()) -> dict[str, np.ndarray]:
+    """The measures of :data:`STATS` for each text; a distance that its language cannot tell is 0."""
     data, offsets = tx.flat(texts)
     starts, ends, at = tx.words(data, offsets)
     n_words = np.diff(at)
@@ -196,21 +191,18 @@ def text_stats(texts: pa.Array, tags: pa.Array, references: list[Reference], rul
     folded = _folded_hashes(data, starts, ends).view(np.int64)
     row_of_word = np.repeat(rows, n_words)
     word_chars = tx.row_sums(solid & ((data & 0xC0) != 0x80), offsets)
-    tag, untagged = np.array(tags.to_pylist(), object), tags.is_null().to_numpy(zero_copy_only=False)
-    by_class, by_words = word_chars >= rules.min_class_chars, n_words >= rules.min_common_words
-    neither = ~by_class & ~by_words  # such texts pass, and both distances choose the language
-    by_class, by_words = by_class | neither, by_words | neither
-    class_distance, word_distance, excess = np.full(len(rows), 1.0), np.full(len(rows), 1.0), np.full(len(rows), np.inf)
-    for reference in references:
-        of_class = js_distance(class_share, reference.kinds)
+    class_distance, word_distance = np.zeros(len(rows)), np.zeros(len(rows))
+    coded = tags.dictionary_encode()
+    code = coded.indices.fill_null(-1).to_numpy(zero_copy_only=False)
+    by_language, words_by_language = np.argsort(code, kind="stable"), np.argsort(code[row_of_word], kind="stable")
+    for k, tag in enumerate(coded.dictionary.to_pylist()):
+        if (reference := references.get(tag)) is None:
+            continue
+        mine = by_language[slice(*np.searchsorted(code, [k, k + 1], sorter=by_language))]
+        class_distance[mine] = js_distance(class_share[mine], reference.kinds)
         if reference.share.sum() >= rules.min_common_share:
-            of_words = word_distances(row_of_word, folded, n_words, reference)
-        else:
-            # Its words tell nothing, which must not let texts of other languages pass.
-            of_words = np.where((tag == reference.lang) | untagged, 0.0, 1.0)
-        far = np.maximum(np.where(by_class, of_class / rules.max_class_distance, 0), np.where(by_words, of_words / rules.max_word_distance, 0))
-        nearer = far < excess
-        class_distance[nearer], word_distance[nearer], excess[nearer] = of_class[nearer], of_words[nearer], far[nearer]
+            spoken = words_by_language[slice(*np.searchsorted(code[row_of_word], [k, k + 1], sorter=words_by_language))]
+            word_distance[mine] = word_distances(np.searchsorted(mine, row_of_word[spoken]), folded[spoken], n_words[mine], reference)
     symbols = np.isin(data, np.frombuffer(b"#*$%&|<>", np.uint8))
     return {
         "n_words": n_words,
@@ -229,25 +221,33 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     ``docs`` needs ``text`` and ``lang``; other columns pass through, and one
     named like a result column is replaced.  NULL, empty and blank texts have
     no words and fail.  Rows are judged one by one, so repeated rows agree.
-    An empty table gives an empty result; without any language tag there is no
-    reference and only the plain rules apply.
+    An empty table gives an empty result.  Rows without a language tag have no
+    reference, so only the plain rules apply to them.
     """
-    references = language_references(docs, rules)
+    path = new_work_dir(docs.sparkSession, "languages")
+    language_references(docs, rules).write.parquet(path)
     names = [part.split()[0] for part in STATS.split(", ")]
     added = {*names, "base_failed", "kept"}
     carried = [c for c in docs.columns if c not in added]
     schema = docs.select(*[f"`{c}`" for c in carried]).schema
+    own = "reference"
+    while own in carried:
+        own += "_"
+    # Spark sends the references to every task only if their table is small.
+    references = docs.sparkSession.read.parquet(path).select("lang", F.struct("kinds", "common", "share").alias(own))
+    referred = docs.select(*[f"`{c}`" for c in carried]).join(references, "lang", "left").select(*[f"`{c}`" for c in carried], own)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in tx.slices(batch, "text"):
-                stats = text_stats(part["text"], part["lang"], references, rules)
-                yield pa.RecordBatch.from_arrays([*part.columns, *[pa.array(stats[n]) for n in names]], [*part.schema.names, *names])
+                first = dict(zip(reversed(part["lang"].to_pylist()), range(part.num_rows - 1, -1, -1), strict=True))
+                found = {tag: part[own][i].as_py() for tag, i in first.items()}
+                known = {tag: Reference(*[np.array(r[c]) for c in ("kinds", "common", "share")]) for tag, r in found.items() if r}
+                stats = text_stats(part["text"], part["lang"], known, rules)
+                yield pa.RecordBatch.from_arrays([*[part[c] for c in carried], *[pa.array(stats[n]) for n in names]], [*carried, *names])
 
-    out = docs.select(*[f"`{c}`" for c in carried]).mapInArrow(measure, ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in schema] + [STATS]))
+    out = referred.mapInArrow(measure, ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in schema] + [STATS]))
     failed = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
-    if not references:
-        return out.withColumn("base_failed", failed).withColumn("kept", ~failed)
     odd_characters = (F.col("word_chars") >= rules.min_class_chars) & (F.col("class_distance") > rules.max_class_distance)
     odd_words = (F.col("n_words") >= rules.min_common_words) & (F.col("word_distance") > rules.max_word_distance)
     return out.withColumn("base_failed", failed).withColumn("kept", ~failed & ~odd_characters & ~odd_words)
