@@ -9,9 +9,11 @@ count.  The score is a logistic function of the summed weights, as such and by l
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -28,17 +30,23 @@ LOOKALIKES = {"а": "a", "в": "b", "с": "c", "е": "e", "н": "h", "і": "i",
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 
 _FOLD = str.maketrans({**LOOKALIKES, **{chr(0xFF41 + i): chr(97 + i) for i in range(26)}})
-_IN_WORD = re.compile(r"[013457@$!]+(?=[a-z])")
+_IN_WORD = re.compile(r"(?<![013457@$!])[013457@$!]++(?=[a-z])")
+# What may be a word with substitutes at its end, such as bo55; an exclamation mark there is punctuation.
+_AT_END = re.compile(r"(?<![a-z])[a-z]++[013457@$]++(?![\w@$])")
 _WORD = re.compile(r"[^\W\d_]+")
 _AS_LETTERS = str.maketrans(SUBSTITUTES)
 
 
 def fold(text: str) -> str:
-    """``text`` in lower case with look-alikes and substitutes as the letters they stand for."""
+    """``text`` in lower case with look-alikes and substitutes as the letters they stand for.
+
+    At the end of a word, digits and signs may stand for themselves too, so both readings are given, a NUL between them.
+    """
     text = text.lower()
     if not text.isascii():
         text = text.translate(_FOLD)
-    return _IN_WORD.sub(lambda m: m[0].translate(_AS_LETTERS), text)
+    text = _IN_WORD.sub(lambda m: m[0].translate(_AS_LETTERS), text)
+    return _AT_END.sub(lambda m: f"{m[0]}\0{m[0].translate(_AS_LETTERS)}", text)
 
 
 @dataclass(frozen=True)
@@ -74,7 +82,12 @@ def matches(text: str, automaton: ahocorasick.Automaton | None) -> list[tuple[in
         if (start and text[start - 1].isalpha()) or (end < len(text) and text[end].isalpha()):
             continue
         (excused if weight is None else hits).append((start, end, weight))
-    return [h for h in hits if not any(a <= h[0] and h[1] <= b for a, b, _ in excused)]
+    if not excused:
+        return hits
+    # A word is excused if an exception that begins no later ends no earlier.
+    begins, ends = zip(*sorted((a, b) for a, b, _ in excused), strict=True)
+    furthest = [0, *accumulate(ends, max)]
+    return [h for h in hits if furthest[bisect_right(begins, h[0])] < h[1]]
 
 
 def _features(text: str, automaton: ahocorasick.Automaton | None) -> tuple[float, float]:
