@@ -26,7 +26,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, equal payloads once, and read the archives back."""
     path = new_work_dir(spark, "archive")
     warc.write_pages(_table(spark, data_dir, "pages"), path)
-    return warc.read_pages(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return warc.read_pages(spark, path, ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

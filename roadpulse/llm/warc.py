@@ -32,6 +32,7 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSource
 SCHEMA = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 _URN = "urn:page:"
 _HEADER = "<4sIBBH2sHII"  # gzip header with one extra field: packed and unpacked size
+_ESCAPED = "Target-URI-Escapes"  # marks an address that was escaped for its line breaks
 _HEADER_FIELDS = {"record_type": "WARC-Type", "url": "WARC-Target-URI", "payload_digest": "WARC-Payload-Digest"}
 
 
@@ -62,7 +63,11 @@ def record(page_id: int | None, url: str | None, payload: bytes, named: str, ref
         "Content-Length": str(len(block)),
     }
     if url is not None:
-        fields["WARC-Target-URI"] = quote(url, safe=":/?#[]@!$&'()*+,;=%-._~")
+        # Addresses are kept letter by letter; only a line break cannot stand in a header.
+        broken = "\r" in url or "\n" in url
+        fields["WARC-Target-URI"] = quote(url) if broken else url
+        if broken:
+            fields[_ESCAPED] = "percent"
     if refers_to is not None:
         fields["WARC-Refers-To"] = f"<{_URN}{refers_to}>"
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -166,7 +171,7 @@ class WarcReader(DataSourceReader):
         number = lambda key: int(m[1]) if (m := re.search(r"(\d+|-\d+)>$", fields.get(key, ""))) else None
         row = {
             "page_id": number("WARC-Record-ID"),
-            "url": unquote(fields["WARC-Target-URI"]) if "WARC-Target-URI" in fields else None,
+            "url": unquote(fields["WARC-Target-URI"]) if _ESCAPED in fields else fields.get("WARC-Target-URI"),
             "record_type": fields["WARC-Type"],
             "refers_to": number("WARC-Refers-To"),
             "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
@@ -174,12 +179,18 @@ class WarcReader(DataSourceReader):
         if any(row[name] not in values for name, values in self.wanted.items()):
             return None
         if "payload" in self.columns or "payload_bytes" in self.columns:
-            rest = head[cut + 4 :] + unpacker.decompress(unpacker.unconsumed_tail)
+            rest = head[cut + 4 :]
+            if "payload" in self.columns:
+                rest += unpacker.decompress(unpacker.unconsumed_tail)
+            # The page's own header states how long the payload is, which then stays packed.
+            while b"\r\n\r\n" not in rest:
+                rest += unpacker.decompress(unpacker.unconsumed_tail, 1024)
             http, _, body = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
             row["payload_bytes"] = int(re.search(rb"Content-Length: (\d+)", http)[1])
-            row["payload"] = body if row["record_type"] == "response" else None
-            if row["payload"] is not None and digest(body) != row["payload_digest"]:
-                raise ValueError(f"the payload of page {row['page_id']} does not match its digest")
+            if "payload" in self.columns and row["record_type"] == "response":
+                row["payload"] = body
+                if digest(body) != row["payload_digest"]:
+                    raise ValueError(f"the payload of page {row['page_id']} does not match its digest")
         return tuple(row.get(c) for c in self.columns)
 
 
@@ -204,7 +215,8 @@ def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None
     """Archive ``page_id``, ``url`` and ``html`` of every row; NULL html is an empty payload.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest ``page_id`` is stored
-    and the others refer to it.  Rows that share that id are all stored, as are equal pages if none has an id.
+    and the others refer to it.  Rows that share that id are all stored, as are equal pages if none has an id.  An empty
+    table makes an archive without records.
     """
     spark = pages.sparkSession
     spark.dataSource.register(WarcSource)
