@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions import format_batch_time, format_stream_time, parse_reading_time, parse_reading_time_lenient
-from roadpulse.operators import aggregates, approx, confidence, drift, hourly, jams, messages, points, prepare, sampling, scoring, sequences, travel
+from roadpulse.operators import aggregates, approx, confidence, drift, forecast, hourly, jams, messages, points, prepare, sampling, scoring, sequences, travel
 from roadpulse.operators.dictionary import fit_dictionaries, indexer_entries_for, lookup_index, unseen_labels
 from roadpulse.operators.features import (
     DEFAULT_FEATURES,
@@ -195,6 +195,11 @@ def traffic_jams(spark: SparkSession, data_dir: str) -> DataFrame:
     return jams.traffic_jams(_complete(spark, data_dir))
 
 
+def congestion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next day's congestion for every map cell and hour, and what would have been forecast for past days."""
+    return forecast.congestion_forecast(_complete(spark, data_dir))
+
+
 def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips between map cells with their usual duration: where traffic comes from and goes to."""
     return travel.trip_flows(_complete(spark, data_dir))
