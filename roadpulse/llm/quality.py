@@ -118,9 +118,9 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     )
     # Spark applies the limit on places before the shuffle too, so no task gathers a whole vocabulary.
     places = Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "key")
-    top = counts.withColumn("place", F.row_number().over(places)).where(F.col("place") <= F.when(F.col("is_word"), rules.common_words).otherwise(len(CLASSES) + 1))
+    top = counts.withColumn("place", F.row_number().over(places)).where(F.col("place") <= max(rules.common_words, len(CLASSES) + 1))
     of_classes = F.sort_array(F.collect_list(F.when(~F.col("is_word"), F.struct("key", "n"))))
-    of_words = F.sort_array(F.collect_list(F.when(F.col("is_word"), F.struct("key", "n"))))
+    of_words = F.sort_array(F.collect_list(F.when(F.col("is_word") & (F.col("place") <= rules.common_words), F.struct("key", "n"))))
     rows = top.groupBy("lang").agg(of_classes.alias("classes"), of_words.alias("words")).where(F.size("words") > 0)
     # The last entry after the classes counts all words.
     of_kind = F.slice("classes.n", 1, len(CLASSES))
