@@ -29,24 +29,34 @@ NOTICES = {
     "MIT": ("Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction."),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "You may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     "GPL": ("This work is licensed under the GNU General Public License, version 3.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation."),
+    "AGPL": ("Licensed under the GNU Affero General Public License, version 3.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation."),
     "LGPL": ("Licensed under the GNU Lesser General Public License, version 2.1.", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License."),
     "BSD": ("Released under the 3-Clause BSD License.", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."),
+    "ISC": ("Released under the ISC License.", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
     "MPL": ("Licensed under the Mozilla Public License, version 2.0.", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     "CC BY": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "CC BY-SA": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     "CC BY-NC": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    "CC BY-ND": ("Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    "CC BY-NC-SA": ("Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    "CC BY-NC-ND": ("Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
 }
 # Titles of licences; they count only where they make up a paragraph, not inside other sentences.
 TITLES = {
     "MIT": ("MIT License", "The MIT License (MIT)"),
     "Apache-2.0": ("Apache License", "Apache License Version 2.0, January 2004"),
     "GPL": ("GNU General Public License", "GNU General Public License Version 3, 29 June 2007"),
+    "AGPL": ("GNU Affero General Public License", "GNU Affero General Public License Version 3, 19 November 2007"),
     "LGPL": ("GNU Lesser General Public License", "GNU Lesser General Public License Version 3, 29 June 2007"),
     "BSD": ("BSD 3-Clause License", "BSD 2-Clause License", "The 3-Clause BSD License"),
+    "ISC": ("ISC License",),
     "MPL": ("Mozilla Public License Version 2.0",),
     "CC BY": ("Creative Commons Attribution 4.0 International",),
     "CC BY-SA": ("Creative Commons Attribution-ShareAlike 4.0 International",),
     "CC BY-NC": ("Creative Commons Attribution-NonCommercial 4.0 International",),
+    "CC BY-ND": ("Creative Commons Attribution-NoDerivatives 4.0 International",),
+    "CC BY-NC-SA": ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International",),
+    "CC BY-NC-ND": ("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International",),
 }
 FAMILIES = ("unknown", *NOTICES)
 # Words too common to tell a notice from other text.
