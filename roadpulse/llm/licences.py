@@ -3,10 +3,10 @@
 A paragraph is a line of text, or a run of lines over which a notice is wrapped.
 A sparse logistic regression on hashed word
 n-grams (one to three words) tells the licence families apart from each other
-and from ordinary text.  It is trained on variants of public notices and on a
-bounded sample of the corpus, which also sets how sure it must be.  A
-prediction counts only if the paragraph also holds most of the word pairs of
-some notice of that family.  All work on the corpus stays in the JVM.
+and from ordinary text.  It is trained on variants of public notices and on
+every line of the corpus that it may have to judge; these also set how sure it
+must be.  A prediction counts only if the paragraph also holds most of the word
+pairs of some notice of that family.  All work on the corpus stays in the JVM.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from functools import reduce
 from operator import or_
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,11 +66,15 @@ MIN_TEMPLATE_SHARE = 0.6
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """A trained classifier and the least probability that counts as a prediction."""
+    """A trained classifier, the least probability that counts as a prediction, and how word runs become features.
+
+    Runs are hashed to ``features`` places, of which the classifier sees those in ``chosen``.
+    """
 
     classifier: LogisticRegressionModel
     threshold: float
     features: int
+    chosen: list[int]
 
 
 def words_of(text: Column) -> Column:
@@ -94,8 +98,12 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")).withColumn("words", words_of(F.col("line"))).where(F.size("words") > 0)
 
 
-def _featured(rows: DataFrame, features: int) -> DataFrame:
-    return HashingTF(numFeatures=features, binary=True, inputCol="runs", outputCol="features").transform(rows.withColumn("runs", word_runs(F.col("words"), 3)))
+def _hashed(rows: DataFrame, features: int) -> DataFrame:
+    return HashingTF(numFeatures=features, binary=True, inputCol="runs", outputCol="hashed").transform(rows.withColumn("runs", word_runs(F.col("words"), 3)))
+
+
+def _featured(rows: DataFrame, features: int, chosen: list[int]) -> DataFrame:
+    return VectorSlicer(inputCol="hashed", outputCol="features", indices=chosen).transform(_hashed(rows, features))
 
 
 def _templates(spark: SparkSession) -> DataFrame:
@@ -140,29 +148,52 @@ def template_share(words: Column, pairs: Column) -> Column:
     return F.size(F.array_intersect(pairs, word_runs(words, 2))) / F.size(pairs)
 
 
-def train(docs: DataFrame, variants: int = 60, sample: int = 2000, features: int = 1 << 14, false_share: float = 0.0005) -> LicenceModel:
-    """Fit the classifier on ``variants`` of each notice with words missing, and lines of about ``sample`` documents.
+def _has_telling_word(min_template_share: float) -> Callable[[Column], Column]:
+    """Whether a text has any of the words without which no notice can be confirmed."""
+    needed = telling_words(min_template_share)
+    return lambda text: F.exists(F.array(F.lower(text)), lambda low: reduce(or_, [F.contains(low, F.lit(w)) for w in needed]))
+
 
-    The threshold is what only ``false_share`` of the sampled lines exceed, one half at least.
+def train(docs: DataFrame, variants: int = 60, features: int = 1 << 14, false_share: float = 0.0005) -> LicenceModel:
+    """Fit the classifier on ``variants`` of each notice with words missing, and on the ordinary lines of all documents.
+
+    Lines without any telling word are never reported, so the classifier need not learn them.  The threshold is what
+    only ``false_share`` of all lines exceed, one half at least.
     """
-    spark = docs.sparkSession
-    templates = _templates(spark)
+    templates = _templates(docs.sparkSession)
+    # Only word runs of notices are features, so that the training rows stay small beside the corpus.
+    notices = _hashed(templates.select(words_of(F.col("notice")).alias("words")), features)
+    chosen = sorted({int(i) for row in notices.select("hashed").collect() for i in row.hashed.indices})
     copies = templates.withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(variants)))).withColumn("all", words_of(F.col("notice")))
     # Later variants miss more words; the first is the notice itself.
     kept = F.filter("all", lambda w, i: F.pmod(F.xxhash64(w, i, "variant"), F.lit(4 * variants)) >= F.col("variant") - 1)
     # Titles are too short to miss words.
     positive = copies.select(F.col("label").cast("double").alias("label"), F.when(F.col("is_title"), F.col("all")).otherwise(kept).alias("words"))
 
-    share = min(1.0, sample / max(1, docs.count()))
-    lines = _paragraphs(docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))).select("words")
-    # Sampled lines that are notices themselves would teach the wrong class.
+    has_word = _has_telling_word(MIN_TEMPLATE_SHARE)
+    lines = _paragraphs(docs.where(has_word(F.col("text")))).where(has_word(F.col("line"))).select("words")
+    # Lines that are notices themselves would teach the wrong class.
     looks_licensed = F.exists(F.col("words"), lambda w: w.startswith("licen") | w.isin("redistribute", "redistribution", "hereby"))
-    ordinary = lines.where(~looks_licensed).select(F.lit(0.0).alias("label"), F.slice("words", 1, 2000).alias("words"))
-    training = _featured(positive.union(ordinary), features).select("label", "features").persist()
-    model = LogisticRegression(maxIter=30, regParam=1e-4, standardization=False, family="multinomial").fit(training)
+    ordinary = lines.where(~looks_licensed).select(F.lit(0.0).alias("label"), "words")
+    # Rows with equal features are one row with their number.
+    training = _featured(positive.union(ordinary), features, chosen).groupBy("label", "features").agg(F.count(F.lit(1)).alias("n")).persist()
+    sizes = {r.is_notice: r.n for r in training.groupBy((F.col("label") > 0).alias("is_notice")).agg(F.sum("n").alias("n")).collect()}
+    # However large the corpus is, its lines weigh as much as the notices.
+    weight = F.col("n") * F.when(F.col("label") > 0, 1.0).otherwise(sizes[True] / sizes.get(False, 1))
+    model = LogisticRegression(maxIter=30, regParam=1e-4, standardization=False, family="multinomial", weightCol="weight").fit(training.withColumn("weight", weight))
+
+    has_text = lambda line: F.lower(line).rlike("[a-z0-9]")
+    allowed = false_share * (docs.agg(F.sum(F.size(F.filter(F.split("text", "\n"), has_text)))).first()[0] or 0)
     surest = F.array_max(F.slice(vector_to_array("probability"), 2, len(FAMILIES)))
-    found = model.transform(training.where("label = 0")).select(surest.alias("p")).approxQuantile("p", [1 - false_share], 0.0001)
-    return LicenceModel(model, max([0.5, *found]), features)
+    found = model.transform(training.where("label = 0")).select((F.ceil(surest * 1000) / 1000).alias("p"), "n").where("p > 0.5")
+    threshold = 0.5
+    for p, n in found.groupBy("p").agg(F.sum("n")).orderBy(F.desc("p")).collect():
+        allowed -= n
+        if allowed < 0:
+            threshold = p
+            break
+    training.unpersist()
+    return LicenceModel(model, threshold, features, chosen)
 
 
 def telling_words(min_template_share: float) -> list[str]:
@@ -188,13 +219,12 @@ def find_licences(docs: DataFrame, model: LicenceModel, min_template_share: floa
     One row for each notice; documents without one have no row. NULL and empty texts have none. Repeated rows repeat
     their notices.
     """
-    needed = telling_words(min_template_share)
     # Text without any of these words cannot be confirmed below, so it need not be classified.
-    has_word = lambda text: F.exists(F.array(F.lower(text)), lambda low: reduce(or_, [F.contains(low, F.lit(w)) for w in needed]))
+    has_word = _has_telling_word(min_template_share)
     told = docs.where(has_word(F.col("text"))).select("doc_id", "text")
     lines = _paragraphs(told).where(has_word(F.col("line"))).select("doc_id", "paragraph", "words")
     candidates = lines.union(_wrapped(told, has_word, min_template_share))
-    scored = model.classifier.transform(_featured(candidates, model.features)).withColumn("chances", vector_to_array("probability"))
+    scored = model.classifier.transform(_featured(candidates, model.features, model.chosen)).withColumn("chances", vector_to_array("probability"))
     likely = scored.where((F.col("prediction") > 0) & (F.array_max("chances") >= model.threshold)).select("doc_id", "paragraph", "words", F.col("prediction").cast("int").alias("label"), F.array_max("chances").alias("probability"))
     families = F.array(*[F.lit(f) for f in FAMILIES])
     # The templates are a fixed handful of rows.

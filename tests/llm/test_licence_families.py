@@ -25,3 +25,12 @@ def test_each_header_gets_its_own_family(spark, small_dir):
     found = licences.find_licences(texts, licences.train(docs))
     assert {names[r.doc_id]: r.family for r in found.collect()} == {name: name for name in HEADERS}
     assert licences.find_licences(texts.limit(0), licences.train(docs, variants=2)).count() == 0
+
+
+def test_one_line_among_many_documents_counts_in_training(spark):
+    # Made up: a rule for jam jars in the words of a notice, the only such line of the corpus.
+    rule = "Use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: wash the jars."
+    jars = spark.createDataFrame([(-1, rule)], "doc_id long, text string")
+    docs = jars.union(spark.range(12_000).selectExpr("id", "concat('We use jar ', id, ' for plums.')"))
+    assert licences.find_licences(jars, licences.train(jars.limit(0), variants=5)).count() == 1
+    assert licences.find_licences(jars, licences.train(docs, variants=5, false_share=0.0)).count() == 0
