@@ -2,16 +2,33 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions import finite
+from roadpulse.operators.dictionary import rank_labels
 from roadpulse.operators.prepare import COMPLETE_READINGS_SQL as _COMPLETE
 from roadpulse.operators.sequences import number_sessions, time_bucket
 from roadpulse.session import new_work_dir
 
-DAY_US = 86_400_000_000
+# Tasks run this module's code; ship it by value so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CELL = ["cell_lat", "cell_lon"]
+CONVOY_FIELDS = ["a", "b", "slots", "cells", "first_slot", "last_slot"]
+# Cell numbers are broadcast up to this many cells.
+BROADCAST_CELLS = 500_000
+# Vehicles are dealt into so many blocks at least, which gives 36 tasks.
+LEAST_BLOCKS = 8
+# Meetings that a task holds at once.
+MOST_MEETINGS = 2_000_000
 
 
 def _located(complete: DataFrame) -> DataFrame:
@@ -45,28 +62,103 @@ def trip_flows(complete: DataFrame, cell_degrees: float = 0.01, gap_seconds: flo
     )
 
 
-def _pairs(visits: DataFrame, block_rows: int) -> DataFrame:
-    """Pairs of vehicles (``vehicle_a`` < ``vehicle_b``) that visit a cell in the same slot, with ``slot`` and cell.
+def _runs(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number and positions ``first``, ``first`` + 1, ... of every run of ``count`` positions, run after run."""
+    run = np.repeat(np.arange(len(count)), count)
+    return run, np.arange(len(run)) + np.repeat(first - np.cumsum(count) + count, count)
+
+
+def _distinct(pair: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair in ascending order, with the number of its distinct values, the least and the greatest."""
+    order = np.lexsort((value, pair))
+    pair, value = pair[order], value[order]
+    first = np.flatnonzero(np.diff(pair, prepend=-1))
+    changes = np.diff(value, prepend=0) != 0
+    changes[first] = True
+    return pair[first], np.add.reduceat(changes, first, dtype=np.int64), value[first], value[np.append(first[1:], len(pair)) - 1]
 
-    The vehicles of a crowded cell and slot are dealt into blocks of about ``block_rows``, and each pair of blocks is
-    a join key of its own, so that many tasks share the work.
-    """
-    place = ["slot", *CELL]
-    sizes = visits.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("blocks"), F.count(F.lit(1)).alias("vehicles"))
-    dealt = visits.join(sizes.where("vehicles > 1"), place).withColumn("block", F.pmod(F.xxhash64("vehicle_id"), F.col("blocks")).cast("int"))
-    left = dealt.select(*place, F.col("vehicle_id").alias("a"), F.col("block").alias("low"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"))
-    right = dealt.select(*place, F.col("vehicle_id").alias("b"), F.explode(F.sequence(F.lit(0), "block")).alias("low"), F.col("block").alias("high"))
-    met = left.join(right, [*place, "low", "high"]).where((F.col("low") < F.col("high")) | (F.col("a") < F.col("b")))
-    return met.select(F.least("a", "b").alias("vehicle_a"), F.greatest("a", "b").alias("vehicle_b"), *place)
 
+def _convoys_of_blocks(low: int, high: int, rows: pa.Table, cells: int, crowd: int, most: int) -> Iterator[pa.RecordBatch]:
+    """Convoys of a vehicle of block ``low`` with one of block ``high``, from all visits of both blocks.
 
-def vehicle_convoys(complete: DataFrame, cell_degrees: float = 0.01, slot_seconds: int = 600, block_rows: int = 1000) -> DataFrame:
+    Vehicles are taken in such portions that about ``most`` meetings are in memory at once.
+    """
+    names = rows["vehicle_id"].combine_chunks().dictionary_encode()
+    vehicles = len(names.dictionary)
+    number = names.indices.to_numpy().astype(np.int64)
+    block = np.empty(vehicles, np.int64)
+    block[number] = rows["block"].to_numpy()
+    places, place = np.unique(pc.list_flatten(rows["places"]).to_numpy(), return_inverse=True)
+    slot, cell = np.divmod(places, cells)
+    visits = np.sort(place * vehicles + np.repeat(number, pc.list_value_length(rows["places"]).to_numpy()))
+    place, vehicle = np.divmod(visits, vehicles)
+
+    busiest = np.full(vehicles, cells)
+    np.minimum.at(busiest, vehicle, cell[place])
+    parked = (np.bincount(place)[place] > crowd) & (cell[place] == busiest[vehicle])
+    by_vehicle = np.flatnonzero(parked)
+    by_vehicle = by_vehicle[np.argsort(vehicle[by_vehicle], kind="stable")]
+    stays = np.bincount(vehicle[by_vehicle], minlength=vehicles)
+    first_stay = np.cumsum(stays) - stays
+
+    def meetings(left: np.ndarray, right: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if not len(left) or not len(right):
+            return
+        first = np.searchsorted(place[right], place[left], "left")
+        count = np.searchsorted(place[right], place[left], "right") - first
+        stays_before = np.append(0, np.cumsum(stays[vehicle[right]]))
+        size = (count * (1 + stays[vehicle[left]])).sum() + (stays_before[first + count] - stays_before[first]).sum()
+        ranges = [(int(vehicle[side].min()), int(vehicle[side].max())) for side in (left, right)]
+        widest = max((0, 1), key=lambda i: ranges[i][1] - ranges[i][0])
+        if size > most and ranges[widest][0] < ranges[widest][1]:
+            side = (left, right)[widest]
+            lower = vehicle[side] <= sum(ranges[widest]) // 2
+            for part in (side[lower], side[~lower]):
+                yield from meetings(part, right) if widest == 0 else meetings(left, part)
+            return
+        run, at = _runs(first, count)
+        a, b, where = vehicle[left][run], vehicle[right][at], place[left][run]
+        if low == high:
+            once = a < b
+            a, b, where = a[once], b[once], where[once]
+        pair = a * vehicles + b
+        if len(by_vehicle):
+            # Where one of them is parked in a crowd, the other is looked up.
+            met = np.unique(pair)
+            for one, other in (np.divmod(met, vehicles), np.divmod(met, vehicles)[::-1]):
+                run, at = _runs(first_stay[one], stays[one])
+                stay = place[by_vehicle[at]]
+                sought = stay * vehicles + other[run]
+                there = visits[np.minimum(np.searchsorted(visits, sought), len(visits) - 1)] == sought
+                pair, where = np.append(pair, met[run[there]]), np.append(where, stay[there])
+        # Most pairs meet once only.
+        order = np.argsort(pair)
+        same = np.diff(pair[order]) == 0
+        again = order[np.append(same, False) | np.append(False, same)] if len(order) else order
+        if not len(again):
+            return
+        pair, where = pair[again], where[again]
+        _, cells_met, _, _ = _distinct(pair, cell[where])
+        pair, slots, first_slot, last_slot = _distinct(pair, slot[where])
+        far = (slots >= 2) & (cells_met >= 2)
+        a, b = np.divmod(pair[far], vehicles)
+        yield pa.RecordBatch.from_arrays([names.dictionary.take(pa.array(a)), names.dictionary.take(pa.array(b)), *map(pa.array, (slots[far], cells_met[far], first_slot[far], last_slot[far]))], CONVOY_FIELDS)
+
+    light = np.flatnonzero(~parked)
+    yield from meetings(light[block[vehicle[light]] == low], light[block[vehicle[light]] == high])
+
+
+def vehicle_convoys(complete: DataFrame, cell_degrees: float = 0.01, slot_seconds: int = 600, block_rows: int = 1000, block_visits: int = 4_000_000) -> DataFrame:
     """Pairs of vehicles that meet in at least two time slots and two map cells.
 
-    Two vehicles meet where both have a reading in the same cell and slot.  A depot where the whole fleet parks would
-    make a pair of any two vehicles, so no pair is looked for in a vehicle's own busiest cell (the one with most visits
-    by all): if two vehicles meet in two cells, the less busy of these is the busiest cell of neither.  What the pairs
-    found this way do in their busiest cells is then looked up, day by day.
+    Two vehicles meet where both have a reading in the same cell and slot.  Most pairs that meet do so once only, and
+    their number grows with the square of the fleet, so meetings are never shuffled: vehicles are dealt into blocks of
+    about ``block_visits`` visits, and one task gets all visits of two blocks and finds their convoys.
+
+    A depot where the whole fleet parks would make a pair of any two vehicles.  Where more than ``block_rows`` vehicles
+    of two blocks are in one cell and slot, no pair is looked for in a vehicle's own busiest cell (the one with most
+    visits by all): if two vehicles meet in two cells, the less busy of these is the busiest cell of neither.  What the
+    pairs found this way do in their busiest cells is then looked up.
     """
     spark = complete.sparkSession
     slot_us = slot_seconds * 1_000_000
@@ -80,39 +172,24 @@ def vehicle_convoys(complete: DataFrame, cell_degrees: float = 0.01, slot_second
     visits.distinct().write.parquet(path)
     visits = spark.read.parquet(path)
 
-    day = F.floor(F.col("slot") * F.lit(slot_us) / F.lit(DAY_US)).alias("day")
-    stays = visits.groupBy("vehicle_id", *CELL, day).agg(F.collect_list("slot").alias("slots"))
-    crowds = visits.groupBy(*CELL).agg(F.count(F.lit(1)).alias("crowd"))
-    cells_of = visits.select("vehicle_id", *CELL).distinct().join(crowds, CELL)
-    busiest = cells_of.groupBy("vehicle_id").agg(F.max(F.struct("crowd", *CELL)).alias("top")).select("vehicle_id", "top.cell_lat", "top.cell_lon")
-
-    path = new_work_dir(spark, "meetings")
-    _pairs(visits.join(busiest, ["vehicle_id", *CELL], "left_anti"), block_rows).write.parquet(path)
-    meetings = spark.read.parquet(path)
-
-    pairs = meetings.select("vehicle_a", "vehicle_b").distinct()
-    both_ways = pairs.select(F.explode(F.array(F.struct(F.col("vehicle_a").alias("vehicle_id"), F.col("vehicle_b").alias("other")), F.struct(F.col("vehicle_b").alias("vehicle_id"), F.col("vehicle_a").alias("other")))).alias("p")).select("p.*")
-    at_top = stays.join(busiest, ["vehicle_id", *CELL])
-    others = stays.select(F.col("vehicle_id").alias("other"), *CELL, "day", F.col("slots").alias("other_slots"))
-    shared = both_ways.join(at_top, "vehicle_id").join(others, ["other", *CELL, "day"])
-    in_busiest = shared.select(
-        F.least("vehicle_id", "other").alias("vehicle_a"),
-        F.greatest("vehicle_id", "other").alias("vehicle_b"),
-        F.explode(F.array_intersect("slots", "other_slots")).alias("slot"),
-        *CELL,
-    )
-    start = lambda slot: F.timestamp_micros(slot * F.lit(slot_us))
-    return (
-        meetings.unionByName(in_busiest)
-        .groupBy("vehicle_a", "vehicle_b")
-        .agg(
-            F.count_distinct("slot").alias("slots"),
-            F.count_distinct(*CELL).alias("cells"),
-            start(F.min("slot")).alias("first_slot"),
-            start(F.max("slot")).alias("last_slot"),
-        )
-        .where("slots >= 2 AND cells >= 2")
-    )
+    # Cells are numbered from the busiest, so a slot and a cell make one number.
+    crowds = visits.groupBy(F.lit("cell").alias("input_col"), F.struct(*CELL).alias("label")).agg(F.count(F.lit(1)).alias("frequency"))
+    numbers = rank_labels(crowds).select("label.*", F.col("label_index").alias("cell"))
+    cells = numbers.count()
+    place = (F.col("slot") * F.lit(cells) + F.col("cell")).alias("place")
+    numbered = visits.join(F.broadcast(numbers) if cells <= BROADCAST_CELLS else numbers, CELL)
+    blocks = max(LEAST_BLOCKS, -(-visits.count() // block_visits))
+    # A vehicle's visits travel in a few arrays, each of about a week.
+    block = F.pmod(F.xxhash64("vehicle_id"), F.lit(blocks)).cast("int").alias("block")
+    dealt = numbered.groupBy("vehicle_id", F.floor(F.col("slot") / 1000)).agg(F.collect_list(place).alias("places")).select("vehicle_id", "places", block, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
+    tasks = dealt.select("vehicle_id", "places", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).groupBy("low", "high")
+
+    def convoys(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _convoys_of_blocks(key[0].as_py(), key[1].as_py(), pa.Table.from_batches(batches), cells, block_rows, MOST_MEETINGS)
+
+    found = tasks.applyInArrow(convoys, "a string, b string, slots long, cells long, first_slot long, last_slot long")
+    start = lambda slot: F.timestamp_micros(F.col(slot) * F.lit(slot_us)).alias(slot)
+    return found.select(F.least("a", "b").alias("vehicle_a"), F.greatest("a", "b").alias("vehicle_b"), "slots", "cells", start("first_slot"), start("last_slot"))
 
 
 # --- DuckDB reference SQL (views named after the tables) ---------------------------------
